@@ -238,3 +238,31 @@ def column_profile(spark: SparkSession, root: str, table: str = "donations") ->
     from ..sources.profile import column_profile as profile
 
     return profile(read_table(spark, root, table))
+
+
+EXPORT_COLUMNS = ["donation_id", "cand_nm", "contbr_occupation", "contb_receipt_amt"]
+
+
+def export_csv(spark: SparkSession, root: str, sep: str = "|", null_text: str = "NULL", header: bool = True,
+               columns: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write chosen donation columns as CSV with the given options and read them back with their types."""
+    from ..sources.delimited import read_csv, write_csv
+
+    cols = columns or EXPORT_COLUMNS
+    d = donations(spark, root).select(*cols)
+    out = out_dir or work_path(spark, "donations_csv")
+    write_csv(d, out, sep, null_text, header)
+    return read_csv(spark, out, d.schema, sep, null_text, header)
+
+
+DONATION_CSV_SCHEMA = (
+    "donation_id bigint, cand_nm string, contbr_occupation string, contbr_st string, "
+    "contb_receipt_amt double, contb_receipt_dt string"
+)
+
+
+def read_donation_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Donation CSV files where '' and 'NA' mean null everywhere and '-' also in contbr_st."""
+    from ..sources.delimited import read_csv_null_tokens
+
+    return read_csv_null_tokens(spark, path, DONATION_CSV_SCHEMA, ["", "NA"], {"contbr_st": ["-"]})
