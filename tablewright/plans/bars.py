@@ -314,3 +314,145 @@ def long_closes(wide: DataFrame) -> DataFrame:
     """The inverse of :func:`wide_closes`: (symbol, day, close) for non-null cells."""
     symbols = [c for c in wide.columns if c != "day"]
     return stack_columns(wide, ["day"], symbols, "symbol", "close")
+
+
+# Reference SQL (DuckDB dialect) for the deterministic bar jobs; tables are views named as in the folder.
+_BARS_CTE = """WITH b AS (
+  SELECT DISTINCT symbol, try_strptime(day, '%d-%m-%Y')::DATE AS day, open, high, low, close, volume FROM daily_bars)"""
+_RETURNS_CTE = _BARS_CTE + """,
+r AS (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY day) AS prev_close FROM b),
+ret AS (SELECT *, close - prev_close AS diff,
+  CASE WHEN prev_close <> 0 THEN (close - prev_close) / prev_close END AS simple_return,
+  CASE WHEN prev_close <> 0 AND close / prev_close > 0 THEN ln(close / prev_close) END AS log_return,
+  CASE WHEN close - prev_close IS NULL THEN NULL ELSE close - prev_close > 0 END AS gain FROM r)"""
+
+DAILY_RETURNS_SQL = _RETURNS_CTE + """
+SELECT symbol, day, close, prev_close, diff, simple_return, log_return, gain FROM ret"""
+
+VOLATILITY_SQL = _RETURNS_CTE + """,
+s AS (SELECT symbol, count(log_return) AS n, avg(log_return) AS m, stddev_pop(log_return) AS sd FROM ret GROUP BY symbol)
+SELECT symbol, n,
+  CASE WHEN n >= 2 THEN m END AS mean_log_return,
+  CASE WHEN n >= 2 THEN sd END AS std_log_return,
+  CASE WHEN n >= 2 AND m <> 0 THEN sd / m / sqrt(1.0 / 252) END AS ratio_annual,
+  CASE WHEN n >= 2 AND m <> 0 THEN sd / m / sqrt(1.0 / 252) * sqrt(1.0 / 12) END AS ratio_monthly,
+  CASE WHEN n >= 2 THEN sd * sqrt(252) END AS annual_vol
+FROM s"""
+
+VWAP_SQL = _BARS_CTE + """
+SELECT symbol, count(*) FILTER (WHERE close IS NOT NULL AND volume IS NOT NULL) AS bars,
+  CASE WHEN sum(volume) FILTER (WHERE close IS NOT NULL AND volume IS NOT NULL) <> 0 THEN
+    sum(close * volume) FILTER (WHERE close IS NOT NULL AND volume IS NOT NULL)
+    / sum(volume) FILTER (WHERE close IS NOT NULL AND volume IS NOT NULL) END AS vwap
+FROM b GROUP BY symbol"""
+
+TWAP_SQL = _BARS_CTE + """,
+n AS (SELECT symbol, close, row_number() OVER (PARTITION BY symbol ORDER BY day) - 1 AS i FROM b WHERE close IS NOT NULL)
+SELECT symbol, count(*) AS bars, CASE WHEN sum(i) > 0 THEN sum(i * close) / sum(i) END AS twap FROM n GROUP BY symbol"""
+
+WEEKDAY_PROFILE_SQL = _BARS_CTE + """,
+g AS (SELECT symbol, (isodow(day) - 1)::INT AS weekday, count(*) AS bars, avg(close) AS mean_close
+      FROM b WHERE close IS NOT NULL GROUP BY ALL)
+SELECT symbol, weekday, bars, mean_close,
+  row_number() OVER (PARTITION BY symbol ORDER BY mean_close DESC, weekday) = 1 AS best,
+  row_number() OVER (PARTITION BY symbol ORDER BY mean_close ASC, weekday) = 1 AS worst
+FROM g"""
+
+WEEKLY_OHLC_SQL = _BARS_CTE + """
+SELECT symbol, date_trunc('week', day)::DATE AS week_start, arg_min_null(open, day) AS open, max(high) AS high,
+  min(low) AS low, arg_max_null(close, day) AS close, sum(volume) AS volume, count(*) AS bars
+FROM b GROUP BY ALL"""
+
+TRUE_RANGE_SQL = _BARS_CTE + """,
+p AS (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY day) AS prev_close FROM b)
+SELECT symbol, day, prev_close,
+  CASE WHEN high IS NOT NULL AND low IS NOT NULL AND prev_close IS NOT NULL
+       THEN greatest(high - low, high - prev_close, prev_close - low) END AS true_range
+FROM p"""
+
+SIMPLE_MOVING_AVERAGE_SQL = _BARS_CTE + """
+SELECT symbol, day, close,
+  CASE WHEN count(close) OVER w = 5 THEN avg(close) OVER w END AS sma
+FROM b WINDOW w AS (PARTITION BY symbol ORDER BY day ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)"""
+
+BOLLINGER_BANDS_SQL = _BARS_CTE + """,
+m AS (SELECT symbol, day, close,
+  CASE WHEN count(close) OVER w = 5 THEN avg(close) OVER w END AS middle,
+  CASE WHEN count(close) OVER w = 5 THEN stddev_pop(close) OVER w END AS dev
+  FROM b WINDOW w AS (PARTITION BY symbol ORDER BY day ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)),
+k AS (SELECT *, middle + 2 * dev AS upper, middle - 2 * dev AS lower,
+  CASE WHEN middle IS NOT NULL THEN middle - 2 * dev < close AND close < middle + 2 * dev END AS inside FROM m)
+SELECT symbol, day, close, middle, upper, lower, inside,
+  (count(*) FILTER (WHERE inside) OVER (PARTITION BY symbol))::DOUBLE
+    / nullif(count(middle) OVER (PARTITION BY symbol), 0) AS inside_share
+FROM k"""
+
+GAIN_DAY_STATS_SQL = _RETURNS_CTE + """
+SELECT symbol, count(*) AS days, count(*) FILTER (WHERE gain) AS up_days,
+  count(*) FILTER (WHERE gain) > 0 AS any_gain, count(*) FILTER (WHERE gain) = count(*) AS all_gain,
+  (count(*) FILTER (WHERE gain))::DOUBLE / count(*) AS up_share
+FROM ret WHERE gain IS NOT NULL GROUP BY symbol"""
+
+DEMEANED_CLOSE_SQL = _BARS_CTE + """
+SELECT symbol, day, close, avg(close) OVER (PARTITION BY symbol) AS symbol_mean,
+  close - avg(close) OVER (PARTITION BY symbol) AS demeaned FROM b"""
+
+CLOSE_RANGE_BY_YEAR_SQL = """
+SELECT symbol, year(try_strptime(day, '%d-%m-%Y'))::INT AS year, count(*) AS bars, max(close) - min(close) AS peak_to_peak
+FROM daily_bars WHERE close IS NOT NULL GROUP BY ALL"""
+
+RETURN_OUTLIERS_SQL = _RETURNS_CTE + """,
+z AS (SELECT symbol, day, log_return,
+  (log_return - avg(log_return) OVER (PARTITION BY symbol)) / stddev_samp(log_return) OVER (PARTITION BY symbol) AS z,
+  stddev_samp(log_return) OVER (PARTITION BY symbol) AS s FROM ret WHERE log_return IS NOT NULL)
+SELECT symbol, day, log_return, z, sign(z) * 3.0 AS clipped FROM z WHERE s IS NOT NULL AND s <> 0 AND abs(z) > 3"""
+
+STACK_BAR_FIELDS_SQL = _BARS_CTE + """
+SELECT symbol, day, field, value FROM (UNPIVOT b ON open, high, low, close, volume INTO NAME field VALUE value)
+WHERE value IS NOT NULL"""
+
+MISSING_TRADING_DAYS_SQL = """WITH b AS (SELECT DISTINCT symbol, try_strptime(day, '%d-%m-%Y')::DATE AS day FROM daily_bars),
+span AS (SELECT symbol, min(day) AS a, max(day) AS z FROM b GROUP BY symbol),
+cal AS (SELECT symbol, unnest(generate_series(a, z, INTERVAL 1 DAY))::DATE AS day FROM span),
+miss AS (SELECT c.symbol, c.day FROM cal c WHERE isodow(c.day) <= 5
+         AND NOT EXISTS (SELECT 1 FROM b WHERE b.symbol = c.symbol AND b.day = c.day))
+SELECT symbol, day, day NOT IN (SELECT day FROM b) AS shared FROM miss"""
+
+MARKET_CORRELATION_SQL = _RETURNS_CTE + """,
+x AS (SELECT symbol, day, simple_return FROM ret WHERE simple_return IS NOT NULL),
+mk AS (SELECT day, avg(simple_return) AS m FROM x GROUP BY day),
+p AS (SELECT x.symbol, year(x.day)::INT AS year, x.simple_return AS r, mk.m FROM x JOIN mk USING (day)),
+g AS (SELECT symbol, year, count(*) AS pairs, corr(r, m) AS c, var_pop(r) AS vr, var_pop(m) AS vm FROM p GROUP BY ALL)
+SELECT symbol, year, pairs, CASE WHEN pairs >= 2 AND vr > 0 AND vm > 0 THEN c END AS corr FROM g"""
+
+UP_DOWN_WALK_SQL = _RETURNS_CTE + """,
+s AS (SELECT symbol, day, CASE WHEN diff > 0 THEN 1 ELSE -1 END AS step FROM ret WHERE diff IS NOT NULL),
+w AS (SELECT symbol, day, sum(step) OVER (PARTITION BY symbol ORDER BY day ROWS UNBOUNDED PRECEDING) AS walk,
+      row_number() OVER (PARTITION BY symbol ORDER BY day) - 1 AS n FROM s)
+SELECT symbol, count(*) AS steps, min(walk)::BIGINT AS walk_min, max(walk)::BIGINT AS walk_max,
+  arg_max(walk, n)::BIGINT AS walk_final, min(n) FILTER (WHERE abs(walk) >= 10)::BIGINT AS crossing_step
+FROM w GROUP BY symbol"""
+
+TREND_LINES_SQL = _BARS_CTE + """,
+t AS (SELECT symbol, close, (row_number() OVER (PARTITION BY symbol ORDER BY day) - 1)::DOUBLE AS t,
+        (high + low + close) / 3 - (high - low) AS sup, (high + low + close) / 3 + (high - low) AS res
+      FROM b WHERE high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL),
+f AS (SELECT *, regr_slope(sup, t) OVER (PARTITION BY symbol) AS ss, regr_intercept(sup, t) OVER (PARTITION BY symbol) AS si,
+        regr_slope(res, t) OVER (PARTITION BY symbol) AS rs, regr_intercept(res, t) OVER (PARTITION BY symbol) AS ri FROM t),
+g AS (SELECT symbol, count(*) AS n, any_value(ss) AS ss, any_value(si) AS si, any_value(rs) AS rs, any_value(ri) AS ri,
+        avg(CASE WHEN ss * t + si < close AND close < rs * t + ri THEN 1.0 ELSE 0.0 END) AS share FROM f GROUP BY symbol)
+SELECT symbol, n,
+  CASE WHEN n >= 2 THEN ss END AS support_slope, CASE WHEN n >= 2 THEN si END AS support_intercept,
+  CASE WHEN n >= 2 THEN rs END AS resistance_slope, CASE WHEN n >= 2 THEN ri END AS resistance_intercept,
+  CASE WHEN n >= 2 THEN share END AS inside_share,
+  CASE WHEN n >= 2 THEN ss * n + si END AS next_support, CASE WHEN n >= 2 THEN rs * n + ri END AS next_resistance
+FROM g"""
+
+WEIGHTED_MOVING_AVERAGE_SQL = _BARS_CTE + """,
+wt AS (SELECT j, exp(-1 + j / 4.0) / (SELECT sum(exp(-1 + k / 4.0)) FROM range(5) r(k)) AS a FROM range(5) r(j)),
+l AS (SELECT symbol, day, close, lag(close, 4) OVER w AS c0, lag(close, 3) OVER w AS c1, lag(close, 2) OVER w AS c2,
+        lag(close, 1) OVER w AS c3, close AS c4 FROM b WINDOW w AS (PARTITION BY symbol ORDER BY day))
+SELECT symbol, day, close,
+  (SELECT a FROM wt WHERE j = 0) * c0 + (SELECT a FROM wt WHERE j = 1) * c1 + (SELECT a FROM wt WHERE j = 2) * c2
+  + (SELECT a FROM wt WHERE j = 3) * c3 + (SELECT a FROM wt WHERE j = 4) * c4 AS ewma
+FROM l"""
