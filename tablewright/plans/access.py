@@ -133,3 +133,27 @@ def hosts_on_both_days(spark: SparkSession, root: str, day_a: str | None = None,
     if day_a is None or day_b is None:
         day_a, day_b = day_span(log)
     return present_in_both(log, "host", "dt", day_a, day_b, "views_a", "views_b")
+
+
+# Reference SQL (DuckDB dialect); the jobs' defaults cover the whole log and write into its last day.
+SCAN_PARTITIONS_SQL = """SELECT host, city, dt FROM access_log
+WHERE dt BETWEEN (SELECT min(dt) FROM access_log) AND (SELECT max(dt) FROM access_log)"""
+
+HOST_REPORT_SQL = """SELECT host AS name, count(*)::INT AS count, (SELECT max(dt) FROM access_log) AS dt
+FROM access_log GROUP BY host"""
+
+HOST_TRAFFIC_SQL = """SELECT coalesce(host, '') AS name, count(*) AS pv,
+  (count(DISTINCT city) + max(CASE WHEN city IS NULL THEN 1 ELSE 0 END))::INT AS citycount,
+  (SELECT max(dt) FROM access_log) AS dt
+FROM access_log GROUP BY 1"""
+
+WRITE_ACCESS_PARTITIONS_SQL = "SELECT host, city, dt FROM access_log"
+
+TOP_HOSTS_PER_DAY_SQL = """WITH c AS (SELECT dt, host, count(*) AS views FROM access_log WHERE host IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY dt ORDER BY views DESC, host) AS rank FROM c)
+SELECT dt, rank::INT AS rank, host, views FROM r WHERE rank <= 10"""
+
+HOSTS_ON_BOTH_DAYS_SQL = """WITH d AS (SELECT min(dt) AS a, max(dt) AS b FROM access_log),
+c AS (SELECT host, count(*) FILTER (WHERE dt = (SELECT a FROM d)) AS views_a, count(*) FILTER (WHERE dt = (SELECT b FROM d)) AS views_b
+      FROM access_log WHERE host IS NOT NULL GROUP BY host)
+SELECT * FROM c WHERE views_a > 0 AND views_b > 0"""

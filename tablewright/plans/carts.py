@@ -110,3 +110,62 @@ def unknown_cart_items(spark: SparkSession, root: str) -> DataFrame:
         F.min("event_ts").alias("first_ts"),
         F.max("event_ts").alias("last_ts"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the cart jobs.
+_LINES_CTE = """WITH ev AS (SELECT DISTINCT ON (event_id) * FROM cart_events WHERE action IN ('add', 'set', 'delete')),
+k AS (SELECT *, max(CASE WHEN action = 'delete' THEN (event_ts, event_id) END) OVER (PARTITION BY user_id, item_id) AS last_del
+      FROM ev),
+a AS (SELECT *, min(CASE WHEN action = 'add' THEN (event_ts, event_id) END) OVER (PARTITION BY user_id, item_id) AS first_add
+      FROM k WHERE last_del IS NULL OR (event_ts, event_id) > last_del),
+l AS (SELECT *, max(CASE WHEN action = 'set' AND num IS NOT NULL THEN (event_ts, event_id, num) END)
+        OVER (PARTITION BY user_id, item_id) AS last_set
+      FROM a WHERE first_add IS NOT NULL AND (event_ts, event_id) >= first_add),
+f AS (SELECT user_id, item_id,
+        (coalesce(any_value(last_set)[3], 0) + count(*) FILTER (WHERE action = 'add' AND (last_set IS NULL
+           OR (event_ts, event_id) > (last_set[1], last_set[2]))))::INT AS num,
+        min(first_add)[1] AS created, max(event_ts) AS updated
+      FROM l GROUP BY user_id, item_id),
+img AS (SELECT id, list_filter(list_transform(string_split(image, ','), lambda t: trim(t)), lambda t: t <> '')[1] AS first_image
+        FROM catalog_items),
+lines AS (SELECT f.user_id, f.item_id, c.title AS item_title, c.price AS item_price, img.first_image AS item_image,
+            f.num, f.created, f.updated
+          FROM f JOIN catalog_items c ON c.id = f.item_id JOIN img ON img.id = f.item_id)"""
+
+CART_STATE_SQL = _LINES_CTE + "\nSELECT * FROM lines"
+
+CART_LISTING_SQL = _LINES_CTE + """
+SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY created DESC, item_id))::INT AS position,
+  item_id, item_title, item_price, item_image, num FROM lines"""
+
+CART_TOTALS_SQL = _LINES_CTE + """
+SELECT user_id, count(*) AS lines, sum(num)::BIGINT AS quantity, sum(item_price * num)::BIGINT AS total_cents,
+  (sum(item_price * num)::DECIMAL(20, 0) / 100)::DECIMAL(20, 2) AS total,
+  CASE WHEN sum(item_price * num) < 0 THEN '-' ELSE '' END
+    || format('{:,}', abs(sum(item_price * num)) // 100) || '.' || lpad((abs(sum(item_price * num)) % 100)::VARCHAR, 2, '0') AS total_text
+FROM lines GROUP BY user_id"""
+
+DROP_DUPLICATE_EVENTS_SQL = "SELECT DISTINCT * FROM cart_events"
+
+REPEATED_EVENTS_SQL = """SELECT event_id, count(*) AS copies, count(*) - 1 AS extra FROM cart_events GROUP BY event_id HAVING count(*) > 1"""
+
+LATEST_ACTION_PER_LINE_SQL = """WITH ev AS (SELECT DISTINCT * FROM cart_events)
+SELECT user_id, item_id, arg_max(event_id, (event_ts, event_id)) AS event_id, arg_max(action, (event_ts, event_id)) AS action,
+  arg_max_null(num, (event_ts, event_id)) AS num, max(event_ts) AS event_ts, count(*) AS events
+FROM ev GROUP BY user_id, item_id"""
+
+USER_ITEM_LISTS_SQL = """SELECT user_id, list_sort(list(DISTINCT item_id)) AS items, count(DISTINCT item_id)::INT AS n_items
+FROM cart_events GROUP BY user_id"""
+
+UNKNOWN_CART_ITEMS_SQL = """SELECT item_id, count(DISTINCT event_id) AS events, count(DISTINCT user_id) AS users,
+  min(event_ts) AS first_ts, max(event_ts) AS last_ts
+FROM cart_events WHERE item_id NOT IN (SELECT id FROM catalog_items) GROUP BY item_id"""
+
+ITEM_FIRST_IMAGE_SQL = """WITH t AS (SELECT id, coalesce(list_filter(list_transform(string_split(image, ','), lambda x: trim(x)), lambda x: x <> ''), []) AS t
+           FROM catalog_items)
+SELECT id, t[1] AS first_image, len(t)::INT AS image_count, array_to_string(t, ',') AS images FROM t"""
+
+ITEM_CATALOG_REPORT_SQL = """SELECT cid, count(*) FILTER (WHERE status = 1) AS on_sale, count(*) FILTER (WHERE status = 2) AS off_shelf,
+  count(*) FILTER (WHERE status = 3) AS deleted, min(price) FILTER (WHERE status = 1) AS min_price,
+  max(price) FILTER (WHERE status = 1) AS max_price, (quantile_cont(price, 0.5) FILTER (WHERE status = 1))::DOUBLE AS median_price
+FROM catalog_items GROUP BY cid"""

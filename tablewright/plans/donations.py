@@ -266,3 +266,105 @@ def read_donation_csv(spark: SparkSession, path: str) -> DataFrame:
     from ..sources.delimited import read_csv_null_tokens
 
     return read_csv_null_tokens(spark, path, DONATION_CSV_SCHEMA, ["", "NA"], {"contbr_st": ["-"]})
+
+
+# Reference SQL (DuckDB dialect) for the deterministic donation jobs.
+_RECODED_CTE = """WITH d AS (
+  SELECT *,
+    CASE WHEN cand_nm IN ('VARNEY, OSWIN', 'CALDER, MIREILLE J.', 'ESKANDARI, NOOR', 'QUILLAN, BEATRIX') THEN 'Democrat'
+         WHEN cand_nm = 'WINSLOW-ABARA, CHIDI' THEN NULL ELSE 'Republican' END AS party,
+    CASE WHEN contbr_occupation IN ('INFORMATION REQUESTED PER BEST EFFORTS', 'INFORMATION REQUESTED',
+                                    'INFORMATION REQUESTED (BEST EFFORTS)') THEN 'NOT PROVIDED'
+         WHEN contbr_occupation = 'C.E.O.' THEN 'CEO' ELSE contbr_occupation END AS occupation,
+    CASE WHEN contbr_employer IN ('INFORMATION REQUESTED PER BEST EFFORTS', 'INFORMATION REQUESTED',
+                                  'INFORMATION REQUESTED (BEST EFFORTS)') THEN 'NOT PROVIDED'
+         WHEN contbr_employer IN ('SELF', 'SELF EMPLOYED') THEN 'SELF-EMPLOYED' ELSE contbr_employer END AS employer
+  FROM donations)"""
+
+PARTY_RECODE_SQL = _RECODED_CTE + """
+SELECT donation_id, cand_nm, party, occupation, employer, contb_receipt_amt FROM d"""
+
+DONATION_REPORT_SQL = _RECODED_CTE + """,
+g AS (SELECT occupation AS contbr_occupation,
+        coalesce(sum(contb_receipt_amt) FILTER (WHERE party = 'Democrat'), 0) AS democrat,
+        coalesce(sum(contb_receipt_amt) FILTER (WHERE party = 'Republican'), 0) AS republican
+      FROM d WHERE contb_receipt_amt > 0 AND party IS NOT NULL AND occupation IS NOT NULL GROUP BY 1)
+SELECT * FROM g WHERE democrat + republican > 2000000"""
+
+TOP_DONOR_OCCUPATIONS_SQL = _RECODED_CTE + """,
+o AS (SELECT cand_nm, 'occupation' AS dimension, occupation AS value, sum(contb_receipt_amt) AS total
+      FROM d WHERE contb_receipt_amt > 0 AND occupation IS NOT NULL GROUP BY ALL),
+e AS (SELECT cand_nm, 'employer' AS dimension, employer AS value, sum(contb_receipt_amt) AS total
+      FROM d WHERE contb_receipt_amt > 0 AND employer IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY cand_nm, dimension ORDER BY total DESC, value) AS rank FROM (FROM o UNION ALL FROM e))
+SELECT cand_nm, dimension, rank::INT AS rank, value, total FROM r
+WHERE (dimension = 'occupation' AND rank <= 7) OR (dimension = 'employer' AND rank <= 10)"""
+
+DONATION_SIZE_BUCKETS_SQL = """WITH e(lo, hi) AS (VALUES (0, 1), (1, 10), (10, 100), (100, 1000), (1000, 10000),
+    (10000, 100000), (100000, 1000000), (1000000, 10000000)),
+b AS (SELECT '(' || e.lo || ', ' || e.hi || ']' AS bucket, e.lo::DOUBLE AS lower, d.cand_nm, d.contb_receipt_amt AS amt
+      FROM donations d JOIN e ON d.contb_receipt_amt > e.lo AND d.contb_receipt_amt <= e.hi
+      WHERE d.cand_nm IN ('VARNEY, OSWIN', 'CALDER, MIREILLE J.') AND d.contb_receipt_amt > 0),
+g AS (SELECT bucket, lower, cand_nm, count(*) AS donations, sum(amt) AS total FROM b GROUP BY ALL)
+SELECT *, total / sum(total) OVER (PARTITION BY bucket) AS share FROM g"""
+
+STATE_SHARES_SQL = """WITH s AS (
+  SELECT contbr_st,
+    coalesce(sum(contb_receipt_amt) FILTER (WHERE cand_nm = 'VARNEY, OSWIN'), 0) AS a,
+    coalesce(sum(contb_receipt_amt) FILTER (WHERE cand_nm = 'CALDER, MIREILLE J.'), 0) AS b
+  FROM donations WHERE cand_nm IN ('VARNEY, OSWIN', 'CALDER, MIREILLE J.') AND contb_receipt_amt > 0 AND contbr_st IS NOT NULL
+  GROUP BY contbr_st),
+k AS (SELECT *, a + b AS state_total FROM s WHERE a + b > 100000)
+SELECT contbr_st, 'VARNEY, OSWIN' AS cand_nm, a AS total, state_total, a / state_total AS share FROM k
+UNION ALL
+SELECT contbr_st, 'CALDER, MIREILLE J.', b, state_total, b / state_total FROM k"""
+
+STATE_PARTY_CROSSTAB_SQL = _RECODED_CTE + """,
+f AS (SELECT * FROM d WHERE party IS NOT NULL AND contbr_st IS NOT NULL)
+SELECT contbr_st, count(*) FILTER (WHERE party = 'Democrat') AS democrat, count(*) FILTER (WHERE party = 'Republican') AS republican,
+  count(*) AS all_parties FROM f GROUP BY contbr_st
+UNION ALL
+SELECT 'All', count(*) FILTER (WHERE party = 'Democrat'), count(*) FILTER (WHERE party = 'Republican'), count(*) FROM f"""
+
+AMOUNT_DESCRIBE_SQL = """
+SELECT cand_nm, count(contb_receipt_amt) AS count, avg(contb_receipt_amt) AS mean, stddev_samp(contb_receipt_amt) AS std,
+  min(contb_receipt_amt) AS min, quantile_cont(contb_receipt_amt, 0.25) AS q25, quantile_cont(contb_receipt_amt, 0.5) AS q50,
+  quantile_cont(contb_receipt_amt, 0.75) AS q75, max(contb_receipt_amt) AS max
+FROM donations WHERE contb_receipt_amt > 0 GROUP BY cand_nm"""
+
+OCCUPATION_COUNTS_SQL = _RECODED_CTE + """,
+c AS (SELECT occupation, count(*) AS donations FROM d WHERE occupation IS NOT NULL GROUP BY occupation)
+SELECT (row_number() OVER (ORDER BY donations DESC, occupation))::INT AS rank, occupation, donations
+FROM c ORDER BY donations DESC, occupation LIMIT 10"""
+
+AMOUNT_DECILE_BINS_SQL = """WITH p AS (SELECT * FROM donations WHERE contb_receipt_amt > 0),
+e AS (SELECT cand_nm, quantile_cont(contb_receipt_amt, [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]) AS e
+      FROM p GROUP BY cand_nm),
+b AS (SELECT p.cand_nm, p.contb_receipt_amt AS amt, e.e,
+        len(list_filter(e.e[2:10], lambda x: x < p.contb_receipt_amt))::INT AS bin FROM p JOIN e USING (cand_nm))
+SELECT cand_nm, bin, any_value(e)[bin + 1] AS lower, any_value(e)[bin + 2] AS upper, count(*) AS donations, sum(amt) AS total
+FROM b GROUP BY cand_nm, bin"""
+
+REFUND_REPORT_SQL = """WITH d AS (SELECT *, try_strptime(contb_receipt_dt, '%d-%b-%y')::DATE AS dd FROM donations)
+SELECT cand_nm, date_trunc('month', dd)::DATE AS month,
+  coalesce(sum(contb_receipt_amt) FILTER (WHERE contb_receipt_amt > 0), 0) AS gross,
+  coalesce(sum(contb_receipt_amt) FILTER (WHERE contb_receipt_amt < 0), 0) AS refunds,
+  coalesce(sum(contb_receipt_amt) FILTER (WHERE contb_receipt_amt > 0), 0)
+    + coalesce(sum(contb_receipt_amt) FILTER (WHERE contb_receipt_amt < 0), 0) AS net,
+  count(*) FILTER (WHERE contb_receipt_amt < 0) AS refund_rows
+FROM d WHERE dd IS NOT NULL GROUP BY ALL"""
+
+AMOUNT_GLOBAL_STATS_SQL = """
+SELECT count(*) AS rows, sum(contb_receipt_amt) AS total, avg(contb_receipt_amt) AS mean, min(contb_receipt_amt) AS min,
+  max(contb_receipt_amt) AS max, max(contb_receipt_amt) - min(contb_receipt_amt) AS range,
+  (max(contb_receipt_amt) + min(contb_receipt_amt)) / 2 AS mid_range, var_pop(contb_receipt_amt) AS var_pop,
+  stddev_pop(contb_receipt_amt) AS std_pop, count(*) FILTER (WHERE contb_receipt_amt > 0) AS positive,
+  coalesce(bool_or(contb_receipt_amt < 0), false) AS any_refund, coalesce(bool_and(contb_receipt_amt > 0), true) AS all_positive
+FROM donations"""
+
+DONATION_VS_RECIPIENT_MEAN_SQL = """WITH m AS (SELECT cand_nm, avg(contb_receipt_amt) AS mean_contb_receipt_amt FROM donations GROUP BY cand_nm)
+SELECT donation_id, cand_nm, contb_receipt_amt, mean_contb_receipt_amt,
+  CASE WHEN mean_contb_receipt_amt <> 0 THEN contb_receipt_amt / mean_contb_receipt_amt END AS ratio
+FROM donations LEFT JOIN m USING (cand_nm)"""
+
+EXPORT_CSV_SQL = "SELECT donation_id, cand_nm, contbr_occupation, contb_receipt_amt FROM donations"

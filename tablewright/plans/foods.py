@@ -139,3 +139,44 @@ def food_group_summary(spark: SparkSession, root: str) -> DataFrame:
     )
     return agg.select("food_group", "foods", "with_maker", (F.col("with_maker") / F.col("foods")).alias("maker_share"),
                       "mean_nutrients", "mean_portions")
+
+
+# Reference SQL (DuckDB dialect) for the food jobs.
+_NUTRIENTS_CTE = """WITH n AS (SELECT id, u.value, u.units, u.description AS nutrient, u."group" AS nutgroup
+                FROM foods, unnest(nutrients) AS t(u)),
+dn AS (SELECT DISTINCT * FROM n)"""
+
+NUTRIENT_MEDIANS_SQL = _NUTRIENTS_CTE + """
+SELECT nutrient, food_group, count(value) AS values, median(value) AS median
+FROM dn FULL JOIN (SELECT id, food_group FROM foods) f USING (id)
+GROUP BY nutrient, food_group HAVING count(value) > 0"""
+
+RICHEST_FOOD_PER_NUTRIENT_SQL = _NUTRIENTS_CTE + """,
+j AS (SELECT dn.*, f.description AS food FROM dn LEFT JOIN foods f USING (id) WHERE value IS NOT NULL)
+SELECT nutgroup, nutrient, max(value) AS max_value, arg_max(id, (value, -id)) AS max_id,
+  left(arg_max(food, (value, -id)), 50) AS max_food, min(value) AS min_value, arg_min(id, (value, id)) AS min_id,
+  arg_min(food, (value, id)) AS min_food
+FROM j GROUP BY nutgroup, nutrient"""
+
+DUPLICATE_NUTRIENTS_SQL = _NUTRIENTS_CTE + """
+SELECT id, nutrient, nutgroup, units, value, count(*) AS copies, count(*) - 1 AS extra FROM n GROUP BY ALL HAVING count(*) > 1"""
+
+FLATTEN_PORTIONS_SQL = """SELECT id, food_group, (i - 1)::INT AS position, portions[i].amount AS amount, portions[i].unit AS unit,
+  portions[i].grams AS grams, CASE WHEN portions[i].amount <> 0 THEN portions[i].grams / portions[i].amount END AS grams_per_unit
+FROM foods, range(1, len(portions) + 1) AS r(i)"""
+
+FOOD_TAG_FLAGS_SQL = """SELECT id,
+  list_contains(coalesce(tags, []), 'raw')::INT AS tag_raw, list_contains(coalesce(tags, []), 'cooked')::INT AS tag_cooked,
+  list_contains(coalesce(tags, []), 'frozen')::INT AS tag_frozen, list_contains(coalesce(tags, []), 'canned')::INT AS tag_canned,
+  list_contains(coalesce(tags, []), 'dried')::INT AS tag_dried, list_contains(coalesce(tags, []), 'low fat')::INT AS tag_low_fat,
+  list_contains(coalesce(tags, []), 'organic')::INT AS tag_organic,
+  len(list_distinct(list_filter(coalesce(tags, []), lambda t: t NOT IN ('raw', 'cooked', 'frozen', 'canned', 'dried', 'low fat', 'organic'))))::INT AS other_tags
+FROM foods"""
+
+FOOD_GROUP_SUMMARY_SQL = """SELECT food_group, count(*) AS foods,
+  count(*) FILTER (WHERE manufacturer IS NOT NULL AND trim(manufacturer) <> '') AS with_maker,
+  (count(*) FILTER (WHERE manufacturer IS NOT NULL AND trim(manufacturer) <> ''))::DOUBLE / count(*) AS maker_share,
+  avg(coalesce(len(nutrients), 0)) AS mean_nutrients, avg(coalesce(len(portions), 0)) AS mean_portions
+FROM foods GROUP BY food_group"""
+
+READ_FOOD_JSON_SQL = "SELECT id, description, tags, manufacturer, food_group, portions, nutrients FROM foods"
