@@ -75,3 +75,16 @@ def behavior_wide_job(spark: SparkSession, root: str, ds: str | None = None, hh:
 def behavior_wide_all_slots(spark: SparkSession, root: str) -> DataFrame:
     """The wide-record job over every slot of the behaviour log."""
     return behavior_wide_job(spark, root, all_slots=True)
+
+
+# Reference SQL (DuckDB dialect) for the wide-record job over every slot.
+BEHAVIOR_WIDE_SQL = """WITH t AS (SELECT DISTINCT b.*, r.funnel_rank, try_strptime(b.log_time, '%Y-%m-%d %H:%M:%S') AS ts
+  FROM behavior_log b JOIN type_routes r USING (type)),
+v AS (SELECT * FROM t WHERE ts IS NOT NULL)
+SELECT id,
+  count(*) FILTER (WHERE type = 'win') AS win, count(*) FILTER (WHERE type = 'inview') AS inview,
+  count(*) FILTER (WHERE type = 'click') AS click, count(*) FILTER (WHERE type = 'land') AS land,
+  count(*) FILTER (WHERE type = 'dl_start') AS dl_start, count(*) FILTER (WHERE type = 'dl_finish') AS dl_finish,
+  count(*) FILTER (WHERE type = 'install') AS install, min(ts) AS first_time, max(ts) AS last_time,
+  arg_max(type, (ts, funnel_rank)) AS last_type, ds, hh, mi
+FROM v GROUP BY id, ds, hh, mi"""

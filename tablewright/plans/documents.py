@@ -64,3 +64,10 @@ def bigram_perplexity(spark: SparkSession, root: str, vocab_size: int = VOCAB_SI
     train = pairs.where(F.col("doc_id") % 2 == 0)
     test = pairs.where(F.col("doc_id") % 2 == 1)
     return text.bigram_perplexity(train, test, vocab_size + 1)
+
+
+# Reference SQL (DuckDB dialect) for the e-mail jobs.
+REDACT_EMAILS_SQL = """SELECT doc_id,
+  regexp_replace(text, '([A-Za-z0-9._%+-]+)@([A-Za-z0-9.-]+)\\.([A-Za-z]{2,4})', '[email]', 'g') AS text,
+  coalesce(len(regexp_extract_all(text, '([A-Za-z0-9._%+-]+)@([A-Za-z0-9.-]+)\\.([A-Za-z]{2,4})')), 0)::INT AS emails
+FROM documents"""

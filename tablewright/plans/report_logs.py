@@ -135,3 +135,29 @@ def compact_routed_output(spark: SparkSession, root: str, out_dir: str | None =
     out = out_dir or work_path(spark, "routed_compact")
     write_routed(routed_rows(report_lines(spark, root), type_routes(spark, root)), out)
     return read_routed(spark, out)
+
+
+# Reference SQL (DuckDB dialect) for the report-log jobs.
+_PARSED_CTE = """WITH s AS (SELECT *, string_split(line, chr(9)) AS f FROM report_lines),
+p AS (SELECT *, try_strptime(f[1], '%Y-%m-%d %H:%M:%S') AS ts FROM s WHERE len(f) = 20),
+ok AS (SELECT * FROM p WHERE ts IS NOT NULL AND f[1] = strftime(ts, '%Y-%m-%d %H:%M:%S'))"""
+
+SCAN_TEXT_LOGS_SQL = """SELECT file_path, line_no, line FROM report_lines WHERE regexp_matches(line, '[^\\s\\x1c-\\x1f]')"""
+
+PARSE_LOG_LINES_SQL = _PARSED_CTE + """
+SELECT file_path, line_no, ts AS log_time, f[2] AS ip, f[3] AS type, f[4] AS request_id, f[5] AS idea_id,
+  CASE WHEN regexp_full_match(f[12], '[+-]?[0-9]+') THEN try_cast(f[12] AS BIGINT) END AS price_micros
+FROM ok"""
+
+IDEA_LOOKUP_SQL = _PARSED_CTE + """,
+m AS (SELECT string_split(line, chr(9)) AS f, file_path, line_no FROM idea_mapping),
+lk AS (SELECT f[1] AS key, arg_max(f[2], (file_path, line_no)) AS target FROM m WHERE len(f) = 2 GROUP BY 1)
+SELECT ok.file_path, ok.line_no, ok.f[5] AS idea_id, lk.target FROM ok LEFT JOIN lk ON lk.key = ok.f[5]"""
+
+ROUTE_COUNTERS_SQL = _PARSED_CTE + """
+SELECT ds, hh, mi, r.table_name, ok.f[3] AS type, count(*) AS lines
+FROM ok LEFT JOIN type_routes r ON r.type = ok.f[3] GROUP BY ALL"""
+
+LOG_INGEST_SQL = _PARSED_CTE + """
+SELECT r.table_name, ok.f[1] AS log_time, ok.f[2] AS ip, ok.f[3] AS type, ds, hh, mi
+FROM ok JOIN type_routes r ON r.type = ok.f[3]"""

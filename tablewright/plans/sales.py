@@ -86,3 +86,57 @@ def weekday_sales_pivot(spark: SparkSession, root: str) -> DataFrame:
     return agg.withColumn("label", label).orderBy("_g", "shop_id").select(
         "shop_id", "label", *[f"d{d}" for d in range(7)], "all_days"
     )
+
+
+# Reference SQL (DuckDB dialect) for the deterministic sales jobs.
+FILL_SALES_BY_SHOP_MEAN_SQL = """SELECT shop_id, day_no, sales, avg(sales) OVER (PARTITION BY shop_id) AS shop_mean,
+  coalesce(sales, avg(sales) OVER (PARTITION BY shop_id), 0.0) AS filled_sales FROM shop_sales"""
+
+SCALE_SALES_SQL = """WITH s AS (SELECT min(sales) AS mn, max(sales) AS mx, avg(sales) AS mean, stddev_samp(sales) AS sd,
+    max(abs(sales)) AS m FROM shop_sales)
+SELECT shop_id, day_no, sales,
+  CASE WHEN mx <> mn THEN (sales - mn) / (mx - mn) END AS minmax,
+  CASE WHEN sd <> 0 THEN (sales - mean) / sd END AS zscore,
+  CASE WHEN m <> 0 THEN sales / pow(10, ceil(log10(m))) END AS decimal
+FROM shop_sales, s"""
+
+TOP_SALES_DAYS_SQL = """WITH r AS (SELECT *, row_number() OVER (PARTITION BY shop_id ORDER BY sales DESC, day_no) AS rank
+  FROM shop_sales WHERE sales IS NOT NULL)
+SELECT shop_id, rank::INT AS rank, day_no, sales FROM r WHERE rank <= 5"""
+
+SAMPLE_ROWS_SQL = """SELECT shop_id, day_no, sales, md5('42|' || shop_id || '|' || day_no) AS draw_hash
+FROM shop_sales ORDER BY draw_hash LIMIT 1000"""
+
+SAMPLE_PER_SHOP_SQL = """WITH h AS (SELECT *, row_number() OVER (PARTITION BY shop_id ORDER BY md5('42|' || shop_id || '|' || day_no)) AS pick
+  FROM shop_sales)
+SELECT shop_id, pick::INT AS pick, day_no, sales FROM h WHERE pick <= 3"""
+
+SHUFFLE_ROWS_SQL = """SELECT (row_number() OVER (ORDER BY md5('42|' || shop_id || '|' || day_no)) - 1)::BIGINT AS position,
+  shop_id, day_no, sales FROM shop_sales"""
+
+BOOTSTRAP_ROWS_SQL = """WITH n AS (SELECT *, row_number() OVER (ORDER BY shop_id, day_no) - 1 AS pos FROM shop_sales),
+d AS (SELECT j::INT AS draw, (('0x' || substr(md5('42|' || j), 1, 15))::UBIGINT % (SELECT count(*) FROM shop_sales))::BIGINT AS pos
+      FROM range(1000) r(j))
+SELECT d.draw, n.shop_id, n.day_no, n.sales FROM d JOIN n USING (pos)"""
+
+SALES_ORDER_STATISTIC_SQL = """WITH v AS (SELECT sales, row_number() OVER (ORDER BY sales) - 1 AS i FROM shop_sales WHERE sales IS NOT NULL),
+n AS (SELECT count(*) AS n FROM v)
+SELECT n, (SELECT sales FROM v WHERE i = least(floor(0.9 * n), n - 1)) AS value,
+  ((SELECT sales FROM v WHERE i = (n - 1) // 2) + (SELECT sales FROM v WHERE i = n // 2)) / 2 AS median FROM n"""
+
+SALES_BUCKET_STATS_SQL = """WITH s AS (SELECT min(sales) AS lo, max(sales) AS hi FROM shop_sales),
+e AS (SELECT lo, hi, (hi - lo) / 4 AS w FROM s),
+b AS (SELECT sales, len(list_filter([lo + 1 * w, lo + 2 * w, lo + 3 * w], lambda x: x < sales))::INT AS bin, lo, w
+      FROM shop_sales, e WHERE sales IS NOT NULL)
+SELECT bin, lo + bin * w AS lower, lo + (bin + 1) * w AS upper, min(sales) AS min, max(sales) AS max, count(*) AS count,
+  avg(sales) AS mean FROM b GROUP BY bin, lo, w"""
+
+WEEKDAY_SALES_PIVOT_SQL = """WITH s AS (SELECT *, day_no % 7 AS dow FROM shop_sales WHERE sales IS NOT NULL)
+SELECT shop_id, shop_id::VARCHAR AS label,
+  avg(sales) FILTER (WHERE dow = 0) AS d0, avg(sales) FILTER (WHERE dow = 1) AS d1, avg(sales) FILTER (WHERE dow = 2) AS d2,
+  avg(sales) FILTER (WHERE dow = 3) AS d3, avg(sales) FILTER (WHERE dow = 4) AS d4, avg(sales) FILTER (WHERE dow = 5) AS d5,
+  avg(sales) FILTER (WHERE dow = 6) AS d6, avg(sales) AS all_days FROM s GROUP BY shop_id
+UNION ALL
+SELECT NULL, 'All', avg(sales) FILTER (WHERE dow = 0), avg(sales) FILTER (WHERE dow = 1), avg(sales) FILTER (WHERE dow = 2),
+  avg(sales) FILTER (WHERE dow = 3), avg(sales) FILTER (WHERE dow = 4), avg(sales) FILTER (WHERE dow = 5),
+  avg(sales) FILTER (WHERE dow = 6), avg(sales) FROM s"""
