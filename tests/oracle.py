@@ -35,12 +35,10 @@ def _norm(v, digits: int):
         return round(float(v), digits)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, dict):
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.asDict().items()))
     if isinstance(v, bool):
         return v
     return v
