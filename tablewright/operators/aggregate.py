@@ -65,3 +65,64 @@ def share_of_group(df: DataFrame, by: list[str], value: str, name: str = "share"
 
     total = F.sum(value).over(Window.partitionBy(*by))
     return df.withColumn(name, F.try_divide(F.col(value), total))
+
+
+def value_counts(df: DataFrame, col: str, n: int | None = None) -> DataFrame:
+    """Frequencies of ``col`` in descending order (ties by value), nulls dropped; top ``n`` when given."""
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("count"))
+    ordered = counts.orderBy(F.desc("count"), F.asc(col))
+    return ordered.limit(n) if n else ordered
+
+
+def multi_agg(df: DataFrame, by: list[str], spec: dict[str, list[str]]) -> DataFrame:
+    """Several named aggregates per column, named ``<col>_<agg>`` (std and var are sample statistics)."""
+    names = {"mean": "avg", "std": "stddev_samp", "var": "var_samp", "size": "count"}
+    aggs = [getattr(F, names.get(a, a))(c).alias(f"{c}_{a}") for c, fns in spec.items() for a in fns]
+    return df.groupBy(*by).agg(*aggs)
+
+
+def weighted_mean(df: DataFrame, by: list[str], x: str, w: str, name: str = "weighted_mean") -> DataFrame:
+    """sum(w * x) / sum(w) per group over rows where both are non-null; null when the weights sum to 0."""
+    ok = F.col(x).isNotNull() & F.col(w).isNotNull()
+    return df.groupBy(*by).agg(
+        F.try_divide(F.sum(F.when(ok, F.col(w) * F.col(x))), F.sum(F.when(ok, F.col(w)))).alias(name)
+    )
+
+
+def extreme_rows(df: DataFrame, by: list[str], value: str, tie: str, fields: list[str], largest: bool = True) -> DataFrame:
+    """Per group, the row holding the largest (or smallest) ``value``; ties go to the smallest ``tie``."""
+    order = F.struct(F.col(value), (-F.col(tie)) if largest else F.col(tie))
+    pick = F.max_by if largest else F.min_by
+    rows = df.where(F.col(value).isNotNull())
+    return rows.groupBy(*by).agg(*[pick(F.col(f), order).alias(f) for f in fields], (F.max if largest else F.min)(value).alias(value))
+
+
+def collect_by_key(df: DataFrame, key: str, value: str, name: str = "values") -> DataFrame:
+    """Key to the sorted list of its values (built map-side, merged after the shuffle)."""
+    return df.groupBy(key).agg(F.array_sort(F.collect_list(value)).alias(name))
+
+
+def crosstab(df: DataFrame, rows: list[str], col: str, values: list, total: str = "All") -> DataFrame:
+    """Row counts by ``rows`` x ``col`` (fixed column values) with an ``All`` column and an ``All`` row.
+
+    Empty cells are 0; margins are counted from the raw rows by a rollup.
+    """
+    cells = [F.count_if(F.col(col) == v).alias(str(v)) for v in values]
+    agg = df.rollup(*rows).agg(*cells, F.count("*").alias(total), F.grouping_id().alias("_g"))
+    full = (1 << len(rows)) - 1
+    kept = agg.where((F.col("_g") == 0) | (F.col("_g") == full))
+    labelled = kept.select(
+        *[F.when(F.col("_g") == full, F.lit(total)).otherwise(F.col(r).cast("string")).alias(r) for r in rows],
+        *[str(v) for v in values], total, "_g",
+    )
+    return labelled.orderBy("_g", *rows).drop("_g")
+
+
+def column_group_agg(df: DataFrame, keys: list[str], groups: dict[str, list[str]], how: str = "sum") -> DataFrame:
+    """Per row, the sum (or count) of non-null values across each named group of columns."""
+    out = []
+    for name, cols in groups.items():
+        arr = F.array_compact(F.array(*[F.col(c).cast("double") for c in cols]))
+        expr = F.size(arr) if how == "count" else F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
+        out.append(expr.alias(name))
+    return df.select(*keys, *out)

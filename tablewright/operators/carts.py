@@ -66,10 +66,12 @@ def fold_cart_lines(events: DataFrame, owner: str = "user_id", item: str = "item
 def cart_lines(events: DataFrame, items: DataFrame) -> DataFrame:
     """Current cart lines with item details; redelivered copies of an event id count once.
 
-    Lines of items missing from the catalogue never exist (their adds are ignored),
-    which the inner join expresses.
+    Copies of an event are identical rows, so a whole-row distinct removes them
+    with a hash aggregate that combines copies map-side (a heavily redelivered
+    event never lands whole in one task). Lines of items missing from the
+    catalogue never exist (their adds are ignored), which the inner join expresses.
     """
-    distinct_events = events.dropDuplicates(["event_id"])
+    distinct_events = events.dropDuplicates()
     lines = fold_cart_lines(distinct_events)
     return lines.join(item_details(items), "item_id").select(
         "user_id", "item_id", "item_title", "item_price", "item_image", "num", "created", "updated"

@@ -16,8 +16,9 @@ def fill_by_group_mean(df: DataFrame, by: list[str], value: str, default: float)
 
     The group means are a grouped aggregate joined back, so a large group is not one task.
     """
-    means = df.groupBy(*by).agg(F.avg(value).alias("_group_mean"))
-    out = df.join(means, by, "left")
+    from .joins import join_group_stats
+
+    out = join_group_stats(df, by, [value], "avg", "_mean_").withColumnRenamed("_mean_" + value, "_group_mean")
     return out.withColumn("filled_" + value, F.coalesce(F.col(value), F.col("_group_mean"), F.lit(float(default))))
 
 
@@ -82,3 +83,81 @@ def interpolate_gaps(df: DataFrame, by: list[str], pos: str, value: str, observe
     return out.withColumn("repaired", F.when(F.col("_obs"), F.col(value)).otherwise(interp)).withColumn(
         "filled", ~F.col("_obs")
     ).drop("_obs", "_pts", "_x0")
+
+
+def nested_choice(conditions: list[tuple[Column, Column]], default: Column) -> Column:
+    """First matching condition wins (a nested two-way choice), else ``default``."""
+    out = None
+    for cond, value in conditions:
+        out = F.when(cond, value) if out is None else out.when(cond, value)
+    return out.otherwise(default) if out is not None else default
+
+
+def outlier_rows(df: DataFrame, cols: list[str], k: float, any_col: bool = True) -> DataFrame:
+    """Rows where any (or every) of ``cols`` exceeds ``k`` in magnitude."""
+    arr = F.array(*[F.col(c).cast("double") for c in cols])
+    test = F.exists if any_col else F.forall
+    return df.where(test(arr, lambda x: F.abs(x) > k))
+
+
+def clip_magnitude(c: Column, k: float) -> Column:
+    """Values beyond +-k capped at sign * k; null stays null."""
+    return F.when(F.abs(c) > k, F.signum(c) * k).otherwise(c)
+
+
+def columns_by_type(df: DataFrame) -> dict[str, list[str]]:
+    """Column names grouped by their short type name, from the schema only."""
+    out: dict[str, list[str]] = {}
+    for f in df.schema.fields:
+        out.setdefault(f.dataType.simpleString(), []).append(f.name)
+    return out
+
+
+def map_values(c: Column, mapping: dict, unknown: str = "pass") -> Column:
+    """Dictionary recode: unknown keys pass through (``pass``), become null (``null``) or fail (``raise``)."""
+    m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
+    hit = F.try_element_at(m, c)
+    found = F.array_contains(F.map_keys(m), c)
+    if unknown == "null":
+        return hit
+    if unknown == "raise":
+        return F.when(c.isNull() | found, hit).otherwise(F.raise_error(F.concat(F.lit("unknown key: "), c.cast("string"))))
+    return F.when(found, hit).otherwise(c)
+
+
+def replace_values(c: Column, mapping: dict) -> Column:
+    """Replace sentinel values all at once (each value is mapped from the original, not chained)."""
+    out = None
+    for old, new in mapping.items():
+        cond = c.isNull() if old is None else c == old
+        out = F.when(cond, F.lit(new)) if out is None else out.when(cond, F.lit(new))
+    return out.otherwise(c) if out is not None else c
+
+
+def bin_by_edges(c: Column, edges: list[float], labels: list[str] | None = None, right: bool = True) -> Column:
+    """Bin by given edges, (a, b] when ``right`` else [a, b); values outside are null.
+
+    Returns the label when given, else the 0-based bin number.
+    """
+    out = None
+    for i, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
+        cond = (c > a) & (c <= b) if right else (c >= a) & (c < b)
+        value = F.lit(labels[i]) if labels else F.lit(i)
+        out = F.when(cond, value) if out is None else out.when(cond, value)
+    return out
+
+
+def quantile_bins(df: DataFrame, by: list[str], value: str, q: int, name: str = "bin") -> DataFrame:
+    """Bins at the exact interpolated q-quantiles of each group; bin i holds (e_i, e_(i+1)], bin 0 also e_0.
+
+    Ties never split (unlike ``ntile``); the edges table has one row per group.
+    """
+    ps = [i / q for i in range(q + 1)]
+    pct = F.percentile(value, F.array(*[F.lit(p) for p in ps])).alias("_e")
+    v = F.col(value)
+    if by:
+        joined = df.join(df.where(v.isNotNull()).groupBy(*by).agg(pct), by, "left")
+    else:
+        found = df.where(v.isNotNull()).agg(pct).first()["_e"]
+        joined = df.withColumn("_e", F.array(*[F.lit(e) for e in found]) if found else F.lit(None).cast("array<double>"))
+    return joined.withColumn(name, F.when(v.isNotNull(), F.size(F.filter(F.slice("_e", 2, q - 1), lambda e: e < v)))).drop("_e")

@@ -120,3 +120,15 @@ def least_squares(df: DataFrame, vec: str, target: str, intercept: bool = True)
     r11, rhs = r[:width, :width], r[:width, width]
     coef = np.linalg.pinv(r11) @ rhs
     return coef, rows
+
+
+def matrix_multiply(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Sparse or dense product of (i, k, value) and (k, j, value) tables: join on k, sum by (i, j)."""
+    left = a.select(F.col("i"), F.col("j").alias("k"), F.col("value").alias("_a"))
+    right = b.select(F.col("i").alias("k"), F.col("j"), F.col("value").alias("_b"))
+    return left.join(right, "k").groupBy("i", "j").agg(F.sum(F.col("_a") * F.col("_b")).alias("value"))
+
+
+def embedding_lookup(ids: DataFrame, id_col: str, table: DataFrame, key: str, vec: str) -> DataFrame:
+    """Each id with its vector from an embedding table (a join; unknown ids get null)."""
+    return ids.join(table.select(F.col(key).alias(id_col), vec), id_col, "left")

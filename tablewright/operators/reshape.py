@@ -64,3 +64,18 @@ def flatten_array(df: DataFrame, ids: list[str], array_col: str, position: str |
         exploded = df.select(*ids, F.posexplode(array_col).alias(position, "_e"))
         return exploded.select(*ids, F.col(position).cast("int").alias(position), "_e.*")
     return df.select(*ids, F.explode(array_col).alias("_e")).select(*ids, "_e.*")
+
+
+def transpose(df: DataFrame, key: str, max_rows: int = 1000) -> DataFrame:
+    """Swap rows and columns of a small table: one row per original column, one column per key value.
+
+    The key values become column names, so the row count is bounded by ``max_rows``.
+    """
+    values = [r[0] for r in df.select(key).limit(max_rows + 1).collect()]
+    if len(values) > max_rows:
+        raise ValueError(f"transpose: more than {max_rows} rows")
+    cols = [c for c in df.columns if c != key]
+    long = df.select(F.col(key).cast("string").alias(key), *[F.col(c).cast("double").alias(c) for c in cols]).unpivot(
+        [key], cols, "column", "value"
+    )
+    return long.groupBy("column").pivot(key, [str(v) for v in values]).agg(F.first("value"))

@@ -56,8 +56,13 @@ def cart_json_export(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def distinct_events(spark: SparkSession, root: str) -> DataFrame:
+    """One row per event id; redelivered copies are identical rows, removed by a whole-row distinct."""
+    return events(spark, root).dropDuplicates()
+
+
 def drop_duplicate_events(spark: SparkSession, root: str) -> DataFrame:
-    return events(spark, root).dropDuplicates(["event_id"])
+    return distinct_events(spark, root)
 
 
 def repeated_events(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +74,7 @@ def repeated_events(spark: SparkSession, root: str) -> DataFrame:
 def latest_action_per_line(spark: SparkSession, root: str) -> DataFrame:
     from ..operators.sets import latest_per_key
 
-    ev = events(spark, root).dropDuplicates(["event_id"])
+    ev = distinct_events(spark, root)
     latest = latest_per_key(ev, ["user_id", "item_id"], ["event_ts", "event_id"], ["event_id", "action", "num", "event_ts"])
     return latest.select("user_id", "item_id", "event_id", "action", "num", "event_ts", F.col("_rows").alias("events"))
 
@@ -102,7 +107,7 @@ def item_catalog_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unknown_cart_items(spark: SparkSession, root: str) -> DataFrame:
-    ev = events(spark, root).dropDuplicates(["event_id"])
+    ev = distinct_events(spark, root)
     missing = ev.join(items(spark, root).select(F.col("id").alias("item_id")), "item_id", "left_anti")
     return missing.groupBy("item_id").agg(
         F.count("*").alias("events"),
