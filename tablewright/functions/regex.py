@@ -9,14 +9,27 @@ from pyspark.sql import functions as F
 EMAIL_PATTERN = r"(?i)([A-Z0-9._%+-]+)@([A-Z0-9.-]+)\.([A-Z]{2,4})"
 
 
-def redact(c: Column, pattern: str, token: str) -> Column:
+def _guarded(c: Column, must_contain: str | None, hit: Column, miss: Column) -> Column:
+    """``hit`` only for texts holding ``must_contain`` (a literal every match includes), else ``miss``.
+
+    A substring test is far cheaper than running the regular expression over
+    long texts that cannot match.
+    """
+    if must_contain is None:
+        return hit
+    return F.when(F.instr(c, must_contain) > 0, hit).otherwise(miss)
+
+
+def redact(c: Column, pattern: str, token: str, must_contain: str | None = None) -> Column:
     """Replace every non-overlapping match, left to right, with ``token``."""
-    return F.regexp_replace(c, pattern, token.replace("\\", "\\\\").replace("$", "\\$"))
+    replaced = F.regexp_replace(c, pattern, token.replace("\\", "\\\\").replace("$", "\\$"))
+    return _guarded(c, must_contain, replaced, c)
 
 
-def count_matches(c: Column, pattern: str) -> Column:
+def count_matches(c: Column, pattern: str, must_contain: str | None = None) -> Column:
     """Number of non-overlapping matches; 0 for null text."""
-    return F.coalesce(F.regexp_count(c, F.lit(pattern)), F.lit(0)).cast("int")
+    counted = F.coalesce(F.regexp_count(c, F.lit(pattern)), F.lit(0)).cast("int")
+    return F.coalesce(_guarded(c, must_contain, counted, F.lit(0)), F.lit(0))
 
 
 def match_offsets(text_col: str, matches_col: str) -> Column:

@@ -61,6 +61,24 @@ def lm_windows(stream: DataFrame, lanes: int, steps_len: int) -> DataFrame:
     )
 
 
+def word_pairs(docs: DataFrame, key: str, text: str, vocab: DataFrame, size: int) -> DataFrame:
+    """Consecutive word pairs of each document as token ids (a, b).
+
+    Pairs are formed inside each row by zipping the word array with its own tail,
+    so no document is regrouped by a shuffle; ids come from joins with the
+    ``size``-row vocabulary (broadcast when its measured size allows).
+    """
+    words = docs.select(key, split_ws(F.col(text)).alias("_w"))
+    pairs = words.select(key, F.explode(F.arrays_zip(F.col("_w"), F.slice("_w", 2, 1 << 30))).alias("_p")).where(
+        F.col("_p._w").isNotNull() & F.col("_p.1").isNotNull()
+    )
+    pairs = pairs.select(key, F.col("_p._w").alias("_a"), F.col("_p.1").alias("_b"))
+    va = vocab.select(F.col("word").alias("_a"), F.col("token_id").alias("a"))
+    vb = vocab.select(F.col("word").alias("_b"), F.col("token_id").alias("b"))
+    out = pairs.join(va, "_a", "left").join(vb, "_b", "left")
+    return out.select(key, F.coalesce("a", F.lit(size)).cast("int").alias("a"), F.coalesce("b", F.lit(size)).cast("int").alias("b"))
+
+
 def bigrams(tokens: DataFrame, key: str) -> DataFrame:
     """Consecutive token pairs (a, b) within each document."""
     w = Window.partitionBy(key).orderBy("position")

@@ -20,14 +20,14 @@ def redact_emails(spark: SparkSession, root: str, token: str = "[email]") -> Dat
     d = documents(spark, root)
     return d.select(
         "doc_id",
-        regex.redact(F.col("text"), regex.EMAIL_PATTERN, token).alias("text"),
-        regex.count_matches(F.col("text"), regex.EMAIL_PATTERN).alias("emails"),
+        regex.redact(F.col("text"), regex.EMAIL_PATTERN, token, must_contain="@").alias("text"),
+        regex.count_matches(F.col("text"), regex.EMAIL_PATTERN, must_contain="@").alias("emails"),
     )
 
 
 def extract_emails(spark: SparkSession, root: str) -> DataFrame:
     """Every address in text order with its 0-based character offset and its three parts."""
-    d = documents(spark, root).where(F.col("text").rlike(regex.EMAIL_PATTERN))
+    d = documents(spark, root).where((F.instr("text", "@") > 0) & F.col("text").rlike(regex.EMAIL_PATTERN))
     p = F.lit(regex.EMAIL_PATTERN)
     d = d.select(
         "doc_id", "text",
@@ -60,7 +60,9 @@ def sequence_windows(spark: SparkSession, root: str, lanes: int = 20, steps_len:
 
 def bigram_perplexity(spark: SparkSession, root: str, vocab_size: int = VOCAB_SIZE) -> DataFrame:
     """Bigram model on even doc ids, perplexity on odd doc ids (add-one smoothing over V + 1 ids)."""
-    pairs = text.bigrams(tokens(spark, root, vocab_size), "doc_id")
+    docs = documents(spark, root)
+    vocab = text.vocabulary(text.word_occurrences(docs, "doc_id", "text"), vocab_size)
+    pairs = text.word_pairs(docs, "doc_id", "text", vocab, vocab_size)
     train = pairs.where(F.col("doc_id") % 2 == 0)
     test = pairs.where(F.col("doc_id") % 2 == 1)
     return text.bigram_perplexity(train, test, vocab_size + 1)
