@@ -19,3 +19,13 @@ def slot_parts(ts: Column, minutes: int = 5) -> tuple[Column, Column, Column]:
     """(ds, hh, mi) partition texts of the slot holding ``ts``."""
     mi = F.lpad((F.minute(ts) - F.minute(ts) % minutes).cast("string"), 2, "0")
     return F.date_format(ts, "yyyy-MM-dd"), F.date_format(ts, "HH"), mi
+
+
+def quarter_end(year: Column, quarter: Column) -> Column:
+    """The last day of a calendar quarter (a quarterly period as a date)."""
+    return F.last_day(F.make_date(year, quarter * 3, F.lit(1)))
+
+
+def slot_timestamp(ds: Column, hh: Column, mi: Column) -> Column:
+    """Partition keys ds, hh, mi as the slot's start time."""
+    return F.to_timestamp(F.concat_ws(" ", ds, F.concat_ws(":", hh, mi, F.lit("00"))), "yyyy-MM-dd HH:mm:ss")

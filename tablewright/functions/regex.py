@@ -46,3 +46,21 @@ def match_offsets(text_col: str, matches_col: str) -> Column:
                   'starts', array_append(acc.starts, locate(m, {text_col}, acc.pos) - 1))).starts,
               s -> s)"""
     )
+
+
+def regex_groups(c: Column, pattern: str, names: list[str]) -> Column:
+    """The first match's numbered groups as a struct with the given field names; null fields when no match."""
+    found = c.rlike(pattern)
+    return F.struct(*[F.when(found, F.regexp_extract(c, pattern, i + 1)).alias(n) for i, n in enumerate(names)])
+
+
+def first_match(c: Column, pattern: str) -> Column:
+    """(match, start, end) of the first match, 0-based offsets; null when there is no match."""
+    m = F.regexp_substr(c, F.lit(pattern))
+    start = F.regexp_instr(c, F.lit(pattern)) - 1
+    return F.when(m.isNotNull(), F.struct(m.alias("match"), start.alias("start"), (start + F.length(m)).alias("end")))
+
+
+def matches_at_start(c: Column, pattern: str) -> Column:
+    """True when the text matches ``pattern`` at its beginning."""
+    return c.rlike("^(?:" + pattern + ")")

@@ -37,3 +37,26 @@ def split_trim_tokens(c: Column, sep: str = ",") -> Column:
 
 def _quote(sep: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
+
+
+def find_index(c: Column, sub: str) -> Column:
+    """0-based position of the first occurrence of ``sub``, -1 when absent (null for null text)."""
+    return F.instr(c, sub) - 1
+
+
+def count_occurrences(c: Column, sub: str) -> Column:
+    """Non-overlapping occurrences of the literal ``sub`` (0 for null text)."""
+    import re
+
+    return F.coalesce(F.regexp_count(c, F.lit(re.escape(sub).replace("\\ ", " "))), F.lit(0))
+
+
+def first_token(c: Column, sep: str = ",") -> Column:
+    """First token after splitting, trimming and dropping empty tokens; null when there is none."""
+    return F.get(split_trim_tokens(c, sep), 0)
+
+
+def parse_json_or_empty(c: Column, schema: str) -> Column:
+    """Parse JSON text with ``schema`` (an array type); malformed or null text gives an empty array."""
+    parsed = F.from_json(c, schema, {"mode": "PERMISSIVE"})
+    return F.when(parsed.isNull(), F.array().cast(schema)).otherwise(parsed)
