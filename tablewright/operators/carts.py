@@ -6,10 +6,11 @@ or adds 1; ``set`` replaces the quantity of an existing line (a null quantity
 keeps it) and does nothing without a line; ``delete`` removes the line; any
 other action is ignored. A later add after a delete starts a new line.
 
-The fold is expressed without iteration: the current line is what follows the
-last delete, starting at the first add after it; its quantity is the last
-non-null set after that add plus the adds after that set (or the number of
-adds when there is no such set).
+Within a stretch of events the fold needs no iteration: the line is what
+follows the last delete, starting at the first add after it; its quantity is
+the last non-null set after that add plus the adds after that set (or the
+number of adds when there is no such set). Stretches (time slices) compose in
+order, which keeps a busy line from landing whole in one task.
 """
 
 from __future__ import annotations
@@ -33,36 +34,64 @@ def item_details(items: DataFrame) -> DataFrame:
     )
 
 
-def fold_cart_lines(events: DataFrame, owner: str = "user_id", item: str = "item_id") -> DataFrame:
-    """Current lines (owner, item, num, created, updated) from deduplicated events.
+def _slice_summaries(events: DataFrame, keys: list[str]) -> DataFrame:
+    """Per (line, slice): the slice's effect as a state transformation.
 
-    All windows share one partitioning on (owner, item), so the plan has a single
-    exchange after deduplication.
+    ``none_*`` is the line after the slice when it starts without a line (or after
+    the slice's last delete, which makes the input irrelevant); ``some_*`` is how
+    the slice changes an existing line when it holds no delete: the quantity is
+    replaced (``some_has_set``) or increased by ``some_k``, and ``updated`` moves
+    to the last add or set.
     """
-    w = Window.partitionBy(owner, item)
+    w = Window.partitionBy(*keys)
     k = F.struct(F.col("event_ts").alias("ts"), F.col("event_id").alias("id"))
-    ev = events.where(F.col("action").isin(ACTIONS)).withColumn("_k", k)
-    ev = ev.withColumn("_last_del", F.max(F.when(F.col("action") == "delete", F.col("_k"))).over(w))
-    after = ev.where(F.col("_last_del").isNull() | (F.col("_k") > F.col("_last_del")))
-    after = after.withColumn("_first_add", F.min(F.when(F.col("action") == "add", F.col("_k"))).over(w))
-    live = after.where(F.col("_first_add").isNotNull() & (F.col("_k") >= F.col("_first_add")))
-    is_set = (F.col("action") == "set") & F.col("num").isNotNull()
-    live = live.withColumn("_last_set", F.max(F.when(is_set, F.struct(F.col("_k").alias("k"), F.col("num").alias("num")))).over(w))
-    adds_after = F.count(F.when((F.col("action") == "add") & (F.col("_last_set").isNull() | (F.col("_k") > F.col("_last_set.k"))), 1))
-    lines = live.groupBy(owner, item).agg(
-        F.min("_first_add").alias("_first"),
-        F.max("_k").alias("_lastk"),
-        F.first("_last_set").alias("_set"),
-        adds_after.alias("_adds"),
-    )
-    return lines.select(
-        owner, item,
-        (F.coalesce(F.col("_set.num"), F.lit(0)) + F.col("_adds")).cast("int").alias("num"),
-        F.col("_first.ts").alias("created"),
-        F.col("_lastk.ts").alias("updated"),
+    is_add, is_set = F.col("action") == "add", (F.col("action") == "set") & F.col("num").isNotNull()
+    ev = events.withColumn("_k", k).withColumn("_last_del", F.max(F.when(F.col("action") == "delete", F.col("_k"))).over(w))
+    ev = ev.withColumn("_after", F.col("_last_del").isNull() | (F.col("_k") > F.col("_last_del")))
+    ev = ev.withColumn("_first_add", F.min(F.when(F.col("_after") & is_add, F.col("_k"))).over(w))
+    ev = ev.withColumn("_live", F.col("_after") & F.col("_first_add").isNotNull() & (F.col("_k") >= F.col("_first_add")))
+    set_struct = F.struct(F.col("_k").alias("k"), F.col("num").alias("num"))
+    ev = ev.withColumn("_live_set", F.max(F.when(F.col("_live") & is_set, set_struct)).over(w))
+    ev = ev.withColumn("_any_set", F.max(F.when(is_set, set_struct)).over(w))
+    live_adds = F.col("_live") & is_add & (F.col("_live_set").isNull() | (F.col("_k") > F.col("_live_set.k")))
+    all_adds = is_add & (F.col("_any_set").isNull() | (F.col("_k") > F.col("_any_set.k")))
+    return ev.groupBy(*keys).agg(
+        F.bool_or(F.col("action") == "delete").alias("has_delete"),
+        F.bool_or("_live").alias("none_present"),
+        (F.coalesce(F.first("_live_set.num"), F.lit(0)) + F.count(F.when(live_adds, 1))).cast("int").alias("none_num"),
+        F.min(F.when(F.col("_live"), F.col("_k"))).getField("ts").alias("none_created"),
+        F.max(F.when(F.col("_live"), F.col("_k"))).getField("ts").alias("none_updated"),
+        F.first("_any_set").isNotNull().alias("some_has_set"),
+        (F.coalesce(F.first("_any_set.num"), F.lit(0)) + F.count(F.when(all_adds, 1))).cast("int").alias("some_k"),
+        F.max(F.when(F.col("action").isin("add", "set"), F.col("_k"))).getField("ts").alias("some_updated"),
     )
 
 
+_COMPOSE_SQL = """aggregate(_segs,
+  named_struct('present', false, 'num', cast(null as int), 'created', cast(null as timestamp_ntz), 'updated', cast(null as timestamp_ntz)),
+  (acc, s) -> CASE WHEN s.has_delete OR NOT acc.present
+    THEN named_struct('present', s.none_present, 'num', s.none_num, 'created', s.none_created, 'updated', s.none_updated)
+    ELSE named_struct('present', true, 'num', IF(s.some_has_set, s.some_k, acc.num + s.some_k),
+                      'created', acc.created, 'updated', coalesce(s.some_updated, acc.updated)) END)"""
+
+
+def fold_cart_lines(events: DataFrame, owner: str = "user_id", item: str = "item_id", slice_unit: str = "hour") -> DataFrame:
+    """Current lines (owner, item, num, created, updated) from deduplicated events.
+
+    Each line's history is cut into time slices (``slice_unit``); a slice is
+    summarised with windows over (owner, item, slice), and the ordered slice
+    summaries of a line are composed with ``aggregate``. A line with a huge
+    history is therefore spread over many tasks, and only one summary per slice
+    is gathered per line.
+    """
+    ev = events.where(F.col("action").isin(ACTIONS)).withColumn("_slice", F.date_trunc(slice_unit, F.col("event_ts")))
+    seg = _slice_summaries(ev, [owner, item, "_slice"])
+    fields = ["has_delete", "none_present", "none_num", "none_created", "none_updated", "some_has_set", "some_k", "some_updated"]
+    per_line = seg.groupBy(owner, item).agg(F.array_sort(F.collect_list(F.struct("_slice", *fields))).alias("_segs"))
+    folded = per_line.select(owner, item, F.expr(_COMPOSE_SQL).alias("_s")).where("_s.present")
+    return folded.select(owner, item, F.col("_s.num").alias("num"), F.col("_s.created").alias("created"), F.col("_s.updated").alias("updated"))
+
+
 def cart_lines(events: DataFrame, items: DataFrame) -> DataFrame:
     """Current cart lines with item details; redelivered copies of an event id count once.
 

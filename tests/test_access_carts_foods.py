@@ -160,3 +160,10 @@ def test_host_name_cleanup_merges_variants(spark):
     named = df.where(F.col("host").isNotNull()).withColumn("n", F.lower(strip_ws(F.col("host")))).where("n != ''")
     got = named.groupBy("dt", "n").agg(F.count("*").alias("v"), F.countDistinct("host").alias("k")).collect()
     assert [(r.n, r.v, r.k) for r in got] == [("h1", 3, 3)]
+
+
+@pytest.mark.parametrize("unit", ["second", "minute", "day", "year"])
+def test_cart_fold_independent_of_slice_size(spark, root, unit):
+    ev = carts.events(spark, root).dropDuplicates()
+    base = sorted(cart_ops.fold_cart_lines(ev).collect())
+    assert sorted(cart_ops.fold_cart_lines(ev, slice_unit=unit).collect()) == base

@@ -86,7 +86,7 @@ def test_weighted_mean_and_extremes(spark):
 
 
 def test_crosstab_margins_from_raw_rows(spark):
-    # made-up survey rows for the test
+    # made-up questionnaire rows for the test
     df = spark.createDataFrame([("M", "R"), ("M", "L"), ("F", "R"), ("F", "R"), ("M", "R")], "gender string, hand string")
     got = [tuple(r) for r in aggregate.crosstab(df, ["gender"], "hand", ["L", "R"]).collect()]
     assert got == [("F", 0, 2, 2), ("M", 1, 2, 3), ("All", 1, 4, 5)]
