@@ -126,3 +126,20 @@ def column_group_agg(df: DataFrame, keys: list[str], groups: dict[str, list[str]
         expr = F.size(arr) if how == "count" else F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
         out.append(expr.alias(name))
     return df.select(*keys, *out)
+
+
+def pivot_with_margins(df: DataFrame, row: str, col: str, values: list[str], value: str, agg: str = "avg",
+                       total: str = "All", fill: float | None = None) -> DataFrame:
+    """Aggregate ``value`` by ``row`` x ``col`` (fixed column values) with an ``All`` column and row.
+
+    Margins are computed from the raw rows (a rollup), not from the cells; empty
+    cells are null unless ``fill`` is given.
+    """
+    fn = getattr(F, agg)
+    v = F.col(value)
+    cells = [fn(F.when(F.col(col) == c, v)).alias(c) for c in values]
+    agg_df = df.rollup(row).agg(*cells, fn(v).alias(total), F.grouping(row).alias("_g"))
+    out = agg_df.withColumn(row, F.when(F.col("_g") == 1, F.lit(total)).otherwise(F.col(row).cast("string")))
+    if fill is not None:
+        out = out.fillna(fill, subset=values)
+    return out.orderBy("_g", row).drop("_g")

@@ -161,3 +161,14 @@ HOSTS_ON_BOTH_DAYS_SQL = """WITH d AS (SELECT min(dt) AS a, max(dt) AS b FROM ac
 c AS (SELECT host, count(*) FILTER (WHERE dt = (SELECT a FROM d)) AS views_a, count(*) FILTER (WHERE dt = (SELECT b FROM d)) AS views_b
       FROM access_log WHERE host IS NOT NULL GROUP BY host)
 SELECT * FROM c WHERE views_a > 0 AND views_b > 0"""
+
+
+def city_value_counts(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """The ``n`` most visited cities (page views, ties by city code), null cities left out."""
+    from ..operators.aggregate import value_counts
+
+    return value_counts(access_log(spark, root), "city", n).withColumnRenamed("count", "views")
+
+
+CITY_VALUE_COUNTS_SQL = """SELECT city, count(*) AS views FROM access_log WHERE city IS NOT NULL
+GROUP BY city ORDER BY views DESC, city LIMIT 20"""

@@ -368,3 +368,23 @@ SELECT donation_id, cand_nm, contb_receipt_amt, mean_contb_receipt_amt,
 FROM donations LEFT JOIN m USING (cand_nm)"""
 
 EXPORT_CSV_SQL = "SELECT donation_id, cand_nm, contbr_occupation, contb_receipt_amt FROM donations"
+
+
+def amount_by_state_party(spark: SparkSession, root: str) -> DataFrame:
+    """Mean positive donation per state and party, with an 'All' column and row from the raw rows."""
+    from ..operators.aggregate import pivot_with_margins
+
+    d = with_recodes(donations(spark, root)).where(
+        (F.col("contb_receipt_amt") > 0) & F.col("party").isNotNull() & F.col("contbr_st").isNotNull()
+    )
+    return pivot_with_margins(d, "contbr_st", "party", ["Democrat", "Republican"], "contb_receipt_amt")
+
+
+AMOUNT_BY_STATE_PARTY_SQL = _RECODED_CTE + """,
+f AS (SELECT * FROM d WHERE contb_receipt_amt > 0 AND party IS NOT NULL AND contbr_st IS NOT NULL)
+SELECT contbr_st, avg(contb_receipt_amt) FILTER (WHERE party = 'Democrat') AS Democrat,
+  avg(contb_receipt_amt) FILTER (WHERE party = 'Republican') AS Republican, avg(contb_receipt_amt) AS "All"
+FROM f GROUP BY contbr_st
+UNION ALL
+SELECT 'All', avg(contb_receipt_amt) FILTER (WHERE party = 'Democrat'), avg(contb_receipt_amt) FILTER (WHERE party = 'Republican'),
+  avg(contb_receipt_amt) FROM f"""

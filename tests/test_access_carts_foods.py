@@ -167,3 +167,7 @@ def test_cart_fold_independent_of_slice_size(spark, root, unit):
     ev = carts.events(spark, root).dropDuplicates()
     base = sorted(cart_ops.fold_cart_lines(ev).collect())
     assert sorted(cart_ops.fold_cart_lines(ev, slice_unit=unit).collect()) == base
+
+
+def test_city_value_counts(spark, root):
+    compare(access.city_value_counts(spark, root), root, access.CITY_VALUE_COUNTS_SQL)

@@ -53,3 +53,7 @@ def test_null_tokens(spark, tmp_path):
     (tmp_path / "f.csv").write_text('id,occ,st\n1,NA,-\n2,,CA\n3,"x, y",-\n4,-,NA\n')
     got = read_csv_null_tokens(spark, str(tmp_path / "f.csv"), "id bigint, occ string, st string", ["", "NA"], {"st": ["-"]})
     assert sorted(got.collect()) == [(1, None, None), (2, None, "CA"), (3, "x, y", None), (4, "-", None)]
+
+
+def test_amount_by_state_party(spark, root):
+    compare(donations.amount_by_state_party(spark, root), root, donations.AMOUNT_BY_STATE_PARTY_SQL)
