@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from ..functions import regex
 from ..operators import text
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread_small_input
 
 VOCAB_SIZE = 10000
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "documents")
+    """The documents table; text work is CPU-bound, so a few-split input is spread over all cores."""
+    return spread_small_input(read_table(spark, root, "documents"))
 
 
 def redact_emails(spark: SparkSession, root: str, token: str = "[email]") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import logs
 from ..session import work_path
 from ..sources import partitions as parts
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread_small_input
 
 SLOT = ["ds", "hh", "mi"]
 ROUTED_COLUMNS = ["table_name", "log_time", "ip", "type", "ds", "hh", "mi"]
@@ -21,7 +21,8 @@ MAX_RECORDS_PER_FILE = 1_000_000
 
 
 def report_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "report_lines")
+    """Raw report-log lines; parsing is CPU-bound, so a few-split input is spread over all cores."""
+    return spread_small_input(read_table(spark, root, "report_lines"))
 
 
 def type_routes(spark: SparkSession, root: str) -> DataFrame:
