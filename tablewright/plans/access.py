@@ -124,10 +124,15 @@ def approx_city_reach(spark: SparkSession, root: str, rsd: float = 0.02) -> Data
 
 
 def host_name_cleanup(spark: SparkSession, root: str) -> DataFrame:
-    """Page views per (dt, normalised host): outer white space removed, lower-cased."""
+    """Page views per (dt, normalised host): outer white space removed, lower-cased.
+
+    Views are counted per raw (dt, host) first, so the normalisation runs once per
+    distinct raw host and each raw host is one variant of its normalised name.
+    """
     log = access_log(spark, root).where(F.col("host").isNotNull())
-    named = log.withColumn("_name", F.lower(strip_ws(F.col("host")))).where(F.col("_name") != "")
-    agg = named.groupBy("dt", "_name").agg(F.count("*").alias("views"), F.countDistinct("host").cast("int").alias("variants"))
+    per_host = log.groupBy("dt", "host").agg(F.count("*").alias("_views"))
+    named = per_host.withColumn("_name", F.lower(strip_ws(F.col("host")))).where(F.col("_name") != "")
+    agg = named.groupBy("dt", "_name").agg(F.sum("_views").alias("views"), F.count("*").cast("int").alias("variants"))
     return agg.select("dt", F.col("_name").alias("host"), "views", "variants")
 
 
@@ -170,5 +175,9 @@ def city_value_counts(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return value_counts(access_log(spark, root), "city", n).withColumnRenamed("count", "views")
 
 
+HOST_NAME_CLEANUP_SQL = """WITH n AS (SELECT dt, host, lower(regexp_replace(host, '^\\s+|\\s+$', '', 'g')) AS name
+  FROM access_log WHERE host IS NOT NULL)
+SELECT dt, name AS host, count(*) AS views, count(DISTINCT host)::INT AS variants FROM n WHERE name <> '' GROUP BY dt, name"""
+
 CITY_VALUE_COUNTS_SQL = """SELECT city, count(*) AS views FROM access_log WHERE city IS NOT NULL
 GROUP BY city ORDER BY views DESC, city LIMIT 20"""

@@ -12,6 +12,7 @@ ORACLE = {
     (access, "write_access_partitions"): access.WRITE_ACCESS_PARTITIONS_SQL,
     (access, "top_hosts_per_day"): access.TOP_HOSTS_PER_DAY_SQL,
     (access, "hosts_on_both_days"): access.HOSTS_ON_BOTH_DAYS_SQL,
+    (access, "host_name_cleanup"): access.HOST_NAME_CLEANUP_SQL,
     (carts, "cart_state_job"): carts.CART_STATE_SQL,
     (carts, "cart_listing"): carts.CART_LISTING_SQL,
     (carts, "cart_totals"): carts.CART_TOTALS_SQL,
