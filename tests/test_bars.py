@@ -102,14 +102,11 @@ def test_approx_quantiles_within_rank_error(spark, root):
 
 
 def test_pivot_refuses_duplicate_cells(spark):
-    from pyspark.errors import PySparkException
-
     rows = spark.createDataFrame(
         [("A", "2024-01-02", "open", 1.0), ("A", "2024-01-02", "open", 2.0)], "symbol string, day string, field string, value double"
     )
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="more than one value"):
         bars.pivot_bar_fields(rows).collect()
-    assert PySparkException
 
 
 def test_stack_then_pivot_round_trips(spark, root):

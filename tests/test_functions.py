@@ -1,6 +1,5 @@
 """Column helpers and text readers on small inputs built here."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from tablewright.functions import dates, numbers, regex, strings
