@@ -44,8 +44,16 @@ def write_static_partition(df: DataFrame, table_path: str, spec: dict[str, str])
     df.drop(*spec.keys()).write.mode("overwrite").parquet(folder)
 
 
-def write_dynamic_partitions(df: DataFrame, table_path: str, part_cols: list[str]) -> None:
-    """Overwrite only the partitions present in ``df``; other partitions stay as they were."""
+def write_dynamic_partitions(df: DataFrame, table_path: str, part_cols: list[str], cluster: bool = True) -> None:
+    """Overwrite only the partitions present in ``df``; other partitions stay as they were.
+
+    With ``cluster`` the rows are first rebalanced on the partition columns, so
+    each partition folder is written by few tasks (about one file per folder)
+    while adaptive execution still splits an oversized partition into several
+    files instead of one huge task.
+    """
+    if cluster:
+        df = df.hint("rebalance", *part_cols)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
