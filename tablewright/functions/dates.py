@@ -11,7 +11,19 @@ def parse_date(c: Column, fmt: str) -> Column:
 
 
 def parse_timestamp(c: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Text to a timestamp without time zone; null when the text does not match ``fmt``."""
+    """Text to a timestamp without time zone; null when the text does not match ``fmt``.
+
+    The common ``yyyy-MM-dd HH:mm:ss`` layout is built field by field into a
+    zone-free timestamp, so the session's time zone (and its daylight-saving
+    gaps) can never shift a wall-clock time; impossible dates give null.
+    """
+    if fmt == "yyyy-MM-dd HH:mm:ss":
+        ok = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$") & (F.substring(c, 18, 2).cast("int") < 60)
+        def part(start: int, n: int) -> Column:
+            return F.substring(c, start, n).cast("int")
+
+        built = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2).cast("decimal(8,6)"))
+        return F.when(ok, built)
     return F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
 
 

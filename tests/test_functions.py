@@ -74,3 +74,16 @@ def test_csv_columns_by_position(spark, tmp_path):
     got = delimited.read_csv_columns(spark, str(tmp_path / "p.csv"), {1: "day", 3: "close"},
                                      converters={"day": lambda c: F.to_date(c, "dd-MM-yyyy"), "close": lambda c: c.cast("double")})
     assert [(str(r.day), r.close) for r in got.collect()] == [("2024-01-05", 1.5), ("2024-01-06", 2.5)]
+
+
+def test_log_time_parsing_ignores_session_zone(spark):
+    # made-up log times for the test, including one inside a daylight-saving gap
+    texts = ["2024-03-10 02:30:00", "2024-02-30 00:00:00", "2024-03-01 00:04:48 ", "2024-3-01 00:04:48", "2024-03-01 23:59:59", "2024-03-01 23:59:60"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [None if r[0] is None else str(r[0]) for r in df.select(dates.parse_timestamp(F.col("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == ["2024-03-10 02:30:00", None, None, None, "2024-03-01 23:59:59", None]
