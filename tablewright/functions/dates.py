@@ -41,3 +41,20 @@ def quarter_end(year: Column, quarter: Column) -> Column:
 def slot_timestamp(ds: Column, hh: Column, mi: Column) -> Column:
     """Partition keys ds, hh, mi as the slot's start time."""
     return F.to_timestamp(F.concat_ws(" ", ds, F.concat_ws(":", hh, mi, F.lit("00"))), "yyyy-MM-dd HH:mm:ss")
+
+
+def wall_clock_instant(ntz: Column) -> Column:
+    """A zone-free wall-clock timestamp read as a UTC instant (for watermarks and windows).
+
+    Built from the date and time fields, so the session's time zone never applies.
+    """
+    micros = (F.unix_date(F.to_date(ntz)).cast("bigint") * 86_400_000_000
+              + (F.hour(ntz) * 3600 + F.minute(ntz) * 60).cast("bigint") * 1_000_000
+              + (F.second(ntz).cast("bigint") * 1_000_000))
+    return F.timestamp_micros(micros)
+
+
+def instant_wall_clock(instant: Column) -> Column:
+    """The UTC wall clock of an instant as a zone-free timestamp (inverse of :func:`wall_clock_instant`)."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(secs=(F.unix_micros(instant) / F.lit(1_000_000)).cast("decimal(18,6)"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import parse_timestamp
+from ..functions.dates import instant_wall_clock, parse_timestamp, wall_clock_instant
 from ..session import work_path
 from ..sources.tables import read_table
 from . import io
@@ -24,12 +24,12 @@ def earliest_per_slot(records: DataFrame, routes: DataFrame, lateness: str = "1
     a slot is forgotten once the stream is ``lateness`` past it.
     """
     typed = records.join(F.broadcast(routes.select("type", "funnel_rank")), "type")
-    timed = typed.withColumn("ts", parse_timestamp(F.col("log_time")).cast("timestamp")).where(F.col("ts").isNotNull())
+    timed = typed.withColumn("ts", wall_clock_instant(parse_timestamp(F.col("log_time")))).where(F.col("ts").isNotNull())
     best = F.min(F.struct(F.col("ts"), F.col("funnel_rank"), F.col("type"), F.col("ip")))
     agg = timed.withWatermark("ts", lateness).groupBy("id", F.window("ts", "5 minutes")).agg(best.alias("_b"))
     return agg.select(
-        "id", F.col("window.start").cast("timestamp_ntz").alias("slot_start"),
-        F.col("_b.ts").cast("timestamp_ntz").alias("log_time"), F.col("_b.type").alias("type"), F.col("_b.ip").alias("ip"),
+        "id", instant_wall_clock(F.col("window.start")).alias("slot_start"),
+        instant_wall_clock(F.col("_b.ts")).alias("log_time"), F.col("_b.type").alias("type"), F.col("_b.ip").alias("ip"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import slot_parts
+from ..functions.dates import instant_wall_clock, slot_parts, wall_clock_instant
 from ..operators import logs
 from ..session import work_path
 from ..sources.tables import read_table
@@ -52,11 +52,11 @@ COUNTS_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, type stri
 
 def slot_counts(lines: DataFrame, routes: DataFrame, lateness: str = "1 day") -> DataFrame:
     """Routed lines per type and five-minute event-time window; lines up to ``lateness`` late still count."""
-    routed = routed_by_event_time(lines, routes).withColumn("ts", F.col("ts").cast("timestamp"))
+    routed = routed_by_event_time(lines, routes).withColumn("ts", wall_clock_instant(F.col("ts")))
     counts = routed.withWatermark("ts", lateness).groupBy(F.window("ts", "5 minutes"), "type").agg(F.count("*").alias("lines"))
     return counts.select(
-        F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("window.end").cast("timestamp_ntz").alias("window_end"), "type", "lines",
+        instant_wall_clock(F.col("window.start")).alias("window_start"),
+        instant_wall_clock(F.col("window.end")).alias("window_end"), "type", "lines",
     )
 
 

@@ -87,3 +87,21 @@ def test_log_time_parsing_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == ["2024-03-10 02:30:00", None, None, None, "2024-03-01 23:59:59", None]
+
+
+def test_wall_clock_instant_round_trip_in_any_zone(spark):
+    # made-up times for the test, including daylight-saving gap and overlap hours in New York
+    texts = ["2024-03-10 02:30:00", "2024-11-03 01:30:00", "2024-03-01 23:59:59"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        ntz = dates.parse_timestamp(F.col("t"))
+        got = df.select(dates.instant_wall_clock(dates.wall_clock_instant(ntz)).cast("string"), F.unix_seconds(dates.wall_clock_instant(ntz))).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    import calendar
+    import datetime as dt
+
+    assert [r[0] for r in got] == texts
+    assert [r[1] for r in got] == [calendar.timegm(dt.datetime.strptime(t, "%Y-%m-%d %H:%M:%S").timetuple()) for t in texts]
