@@ -33,7 +33,7 @@ def aggregate_udf(fn: Callable[[pd.Series], object], return_type: str) -> Callab
 def grouped_apply(df: DataFrame, by: list[str], fn: Callable, schema: str, *args, **kwargs) -> DataFrame:
     """Apply ``fn(key, group_frame, *args)`` to each group, returning a frame of ``schema``."""
 
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         return fn(key, pdf, *args, **kwargs)
 
     return df.groupBy(*by).applyInPandas(run, schema)
