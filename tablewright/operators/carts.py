@@ -10,7 +10,8 @@ Within a stretch of events the fold needs no iteration: the line is what
 follows the last delete, starting at the first add after it; its quantity is
 the last non-null set after that add plus the adds after that set (or the
 number of adds when there is no such set). Stretches (time slices) compose in
-order, which keeps a busy line from landing whole in one task.
+order, and so do their summaries: seconds merge into hours and hours fold into
+the line, which keeps a busy line from landing whole in one task.
 """
 
 from __future__ import annotations
@@ -67,6 +68,24 @@ def _slice_summaries(events: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+_FIELDS = ["has_delete", "none_present", "none_num", "none_created", "none_updated", "some_has_set", "some_k", "some_updated"]
+
+# Merge ordered slice summaries into the summary of their span (earlier ``a``, later ``s``).
+_MERGE_SQL = """aggregate(_segs,
+  named_struct('has_delete', false, 'none_present', false, 'none_num', cast(null as int),
+               'none_created', cast(null as timestamp_ntz), 'none_updated', cast(null as timestamp_ntz),
+               'some_has_set', false, 'some_k', 0, 'some_updated', cast(null as timestamp_ntz)),
+  (a, s) -> named_struct(
+    'has_delete', a.has_delete OR s.has_delete,
+    'none_present', IF(s.has_delete OR NOT a.none_present, s.none_present, true),
+    'none_num', IF(s.has_delete OR NOT a.none_present, s.none_num, IF(s.some_has_set, s.some_k, a.none_num + s.some_k)),
+    'none_created', IF(s.has_delete OR NOT a.none_present, s.none_created, a.none_created),
+    'none_updated', IF(s.has_delete OR NOT a.none_present, s.none_updated, coalesce(s.some_updated, a.none_updated)),
+    'some_has_set', a.some_has_set OR s.some_has_set,
+    'some_k', IF(s.some_has_set, s.some_k, a.some_k + s.some_k),
+    'some_updated', coalesce(s.some_updated, a.some_updated)))"""
+
+# Apply a line's ordered slice summaries to an absent line; the result is the current line.
 _COMPOSE_SQL = """aggregate(_segs,
   named_struct('present', false, 'num', cast(null as int), 'created', cast(null as timestamp_ntz), 'updated', cast(null as timestamp_ntz)),
   (acc, s) -> CASE WHEN s.has_delete OR NOT acc.present
@@ -75,19 +94,30 @@ _COMPOSE_SQL = """aggregate(_segs,
                       'created', acc.created, 'updated', coalesce(s.some_updated, acc.updated)) END)"""
 
 
-def fold_cart_lines(events: DataFrame, owner: str = "user_id", item: str = "item_id", slice_unit: str = "hour") -> DataFrame:
+def fold_cart_lines(events: DataFrame, owner: str = "user_id", item: str = "item_id",
+                    slice_units: tuple[str, ...] = ("second", "hour")) -> DataFrame:
     """Current lines (owner, item, num, created, updated) from deduplicated events.
 
-    Each line's history is cut into time slices (``slice_unit``); a slice is
-    summarised with windows over (owner, item, slice), and the ordered slice
-    summaries of a line are composed with ``aggregate``. A line with a huge
-    history is therefore spread over many tasks, and only one summary per slice
-    is gathered per line.
+    Each line's history is cut into slices of the finest unit in ``slice_units``
+    and each slice is summarised with windows over (owner, item, slice). Every
+    coarser unit then merges the ordered summaries of its slices, and the line
+    applies its coarsest summaries in order with ``aggregate``. A line with a
+    huge history is thereby spread over many tasks: only the events of one line
+    in one finest slice meet in a task, and each later step gathers one summary
+    per child slice.
     """
-    ev = events.where(F.col("action").isin(ACTIONS)).withColumn("_slice", F.date_trunc(slice_unit, F.col("event_ts")))
+    units = list(slice_units)
+    if not units:
+        raise ValueError("slice_units must name at least one unit")
+    ev = events.where(F.col("action").isin(ACTIONS)).withColumn("_slice", F.date_trunc(units[0], F.col("event_ts")))
     seg = _slice_summaries(ev, [owner, item, "_slice"])
-    fields = ["has_delete", "none_present", "none_num", "none_created", "none_updated", "some_has_set", "some_k", "some_updated"]
-    per_line = seg.groupBy(owner, item).agg(F.array_sort(F.collect_list(F.struct("_slice", *fields))).alias("_segs"))
+    for unit in units[1:]:
+        seg = (seg.withColumn("_parent", F.date_trunc(unit, F.col("_slice")))
+               .groupBy(owner, item, "_parent")
+               .agg(F.array_sort(F.collect_list(F.struct("_slice", *_FIELDS))).alias("_segs"))
+               .select(owner, item, F.col("_parent").alias("_slice"), F.expr(_MERGE_SQL).alias("_m"))
+               .select(owner, item, "_slice", *[F.col("_m." + f).alias(f) for f in _FIELDS]))
+    per_line = seg.groupBy(owner, item).agg(F.array_sort(F.collect_list(F.struct("_slice", *_FIELDS))).alias("_segs"))
     folded = per_line.select(owner, item, F.expr(_COMPOSE_SQL).alias("_s")).where("_s.present")
     return folded.select(owner, item, F.col("_s.num").alias("num"), F.col("_s.created").alias("created"), F.col("_s.updated").alias("updated"))
 

@@ -1,5 +1,6 @@
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.operators import carts as cart_ops
 from tablewright.plans import access, carts, foods
@@ -43,8 +44,15 @@ def test_cart_fold_equals_event_replay(spark, folder):
     import os
 
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    ev = pd.read_parquet(f"{root}/cart_events.parquet").drop_duplicates("event_id").sort_values(["event_ts", "event_id"])
-    known = set(pd.read_parquet(f"{root}/catalog_items.parquet").id)
+    ev = pd.read_parquet(f"{root}/cart_events.parquet")
+    expected = _replay_cart_events(ev, set(pd.read_parquet(f"{root}/catalog_items.parquet").id))
+    got = {(r.user_id, r.item_id): (r.num, pd.Timestamp(r.created), pd.Timestamp(r.updated)) for r in carts.current_lines(spark, root).collect()}
+    assert got == expected
+
+
+def _replay_cart_events(ev, known):
+    """Current lines by applying distinct events one at a time in (time, id) order."""
+    ev = ev.drop_duplicates("event_id").sort_values(["event_ts", "event_id"])
     state = {}
     for r in ev.itertuples():
         key, line = (r.user_id, r.item_id), state.get((r.user_id, r.item_id))
@@ -57,8 +65,32 @@ def test_cart_fold_equals_event_replay(spark, folder):
             line.update(num=line["num"] if pd.isna(r.num) else int(r.num), updated=r.event_ts)
         elif r.action == "delete":
             state.pop(key, None)
-    expected = {k: (v["num"], pd.Timestamp(v["created"]), pd.Timestamp(v["updated"])) for k, v in state.items()}
-    got = {(r.user_id, r.item_id): (r.num, pd.Timestamp(r.created), pd.Timestamp(r.updated)) for r in carts.current_lines(spark, root).collect()}
+    return {k: (v["num"], pd.Timestamp(v["created"]), pd.Timestamp(v["updated"])) for k, v in state.items()}
+
+
+@pytest.mark.parametrize("units", [("second", "hour"), ("second", "minute", "hour"), ("minute",), ("second", "day")])
+def test_cart_fold_random_bursts_equal_replay(spark, units):
+    import numpy as np
+
+    # made-up events for the test: a few lines with dense random histories over two hours
+    rng = np.random.default_rng(7)
+    n = 3000
+    ev = pd.DataFrame({
+        "event_id": rng.permutation(n).astype("int64"),
+        "user_id": rng.integers(1, 3, n).astype("int64"),
+        "item_id": rng.integers(1, 4, n).astype("int64"),
+        "action": rng.choice(["add", "add", "add", "set", "delete", "view"], n),
+        "num": pd.array(np.where(rng.random(n) < 0.2, None, rng.integers(-2, 9, n)), dtype="Int32"),
+        "event_ts": pd.Timestamp("2024-01-01 23:10:00") + pd.to_timedelta(rng.integers(0, 7200, n), unit="s"),
+    })
+    expected = _replay_cart_events(ev, {1, 2, 3})
+    assert len(expected) >= 2
+    rows = [(int(r.event_id), int(r.user_id), int(r.item_id), r.action, None if pd.isna(r.num) else int(r.num), str(r.event_ts))
+            for r in ev.itertuples()]
+    schema = "event_id bigint, user_id bigint, item_id bigint, action string, num int, ts string"
+    events = spark.createDataFrame(rows, schema).withColumn("event_ts", F.to_timestamp_ntz("ts")).drop("ts")
+    got = {(r.user_id, r.item_id): (r.num, pd.Timestamp(r.created), pd.Timestamp(r.updated))
+           for r in cart_ops.fold_cart_lines(events, slice_units=units).collect()}
     assert got == expected
 
 
@@ -163,11 +195,12 @@ def test_host_name_cleanup_merges_variants(spark):
     assert [(r.n, r.v, r.k) for r in got] == [("h1", 3, 3)]
 
 
-@pytest.mark.parametrize("unit", ["second", "minute", "day", "year"])
-def test_cart_fold_independent_of_slice_size(spark, root, unit):
+@pytest.mark.parametrize("units", [("second",), ("minute",), ("hour",), ("day",), ("year",),
+                                   ("minute", "day"), ("second", "minute", "hour", "day", "month")])
+def test_cart_fold_independent_of_slice_size(spark, root, units):
     ev = carts.events(spark, root).dropDuplicates()
     base = sorted(cart_ops.fold_cart_lines(ev).collect())
-    assert sorted(cart_ops.fold_cart_lines(ev, slice_unit=unit).collect()) == base
+    assert sorted(cart_ops.fold_cart_lines(ev, slice_units=units).collect()) == base
 
 
 def test_city_value_counts(spark, root):
