@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.byte_pairs import encode_texts, read_ranks
+from tablewright.llm.byte_pairs import encode_texts, read_file
 from tablewright.llm.decontaminate import remove_contaminated
 from tablewright.llm.line_dedup import drop_shared_lines
 from tablewright.llm.quality_rules import keep_good
@@ -42,7 +42,7 @@ def benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Byte-level BPE tokens in place of the text."""
-    return encode_texts(docs, read_ranks(vocabulary(BYTE_RANKS)))
+    return encode_texts(docs, read_file(vocabulary(BYTE_RANKS)))
 
 
 STAGES = [

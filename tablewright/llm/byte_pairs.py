@@ -91,7 +91,7 @@ def _coder(ranks: bytes) -> BytePairs:
     return BytePairs(ranks)
 
 
-def read_ranks(path: str) -> bytes:
+def read_file(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
 
@@ -99,7 +99,7 @@ def read_ranks(path: str) -> bytes:
 def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
     """``docs`` with ``tokens`` (array of int) in place of ``text``; a null text has no tokens.
 
-    ``ranks`` is the content of a vocabulary file, read once by the caller with ``read_ranks``.
+    ``ranks`` is the content of a vocabulary file, read once by the caller with ``read_file``.
     Other columns pass through; one that is already called ``tokens`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)

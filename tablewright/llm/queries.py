@@ -13,13 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .byte_pairs import decode_tokens, encode_texts, read_ranks
+from .byte_pairs import decode_tokens, encode_texts, read_file
 from .decontaminate import benchmark_overlap
+from .factorisation import learn_quality, score_quality
+from .language import identify, learn_languages
 from .line_dedup import drop_shared_lines
 from .quality_rules import judge_quality
+from .sharding import balanced_shards
 from .simhash import near_copies
+from .token_counts import count_tokens
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def vocabulary(name: str) -> str:
@@ -58,10 +63,44 @@ def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, root: str, ranks: str | None = None) -> DataFrame:
     """Byte-level BPE tokens of every document and the text that they decode to, as counts and digests."""
-    table = read_ranks(ranks or vocabulary(BYTE_RANKS))
+    table = read_file(ranks or vocabulary(BYTE_RANKS))
     coded = decode_tokens(encode_texts(read_table(spark, root, "documents").select("doc_id", "text"), table), table)
     return coded.select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def _fold(folds: int) -> Column:
+    """A fixed share of the documents, by a checksum of the id as text."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the held-out quarter."""
+    docs = read_table(spark, root, "documents").withColumn("held_out", F.coalesce(_fold(4) == 2, F.lit(False)))
+    model = learn_languages(docs.where(~F.col("held_out")))
+    found = identify(docs, model)
+    return found.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that each document is of good quality, by a model that has not seen the held-out third."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "n_chars")
+    labels = read_table(spark, root, "labels").where(_fold(3) != 1).select("doc_id", "quality")
+    machine = learn_quality(docs.join(labels, "doc_id"), "quality", ("n_chars",))
+    scored = score_quality(docs, machine, ("n_chars",))
+    return scored.select("doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def balanced_byte_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in eight shards of near-equal bytes."""
+    dealt = balanced_shards(read_table(spark, root, "documents"), 8)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def piece_counts(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
+    """Token count of every document, and which ones exceed a context of 4,096 tokens."""
+    counted = count_tokens(read_table(spark, root, "documents"), read_file(model or vocabulary(PIECE_MODEL)))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
