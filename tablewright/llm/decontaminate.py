@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import bytetext as bt
+from .suffixes import suffix_array
 
 WINDOW = 10
 BLOCK_BYTES = 8 << 20
@@ -31,35 +32,6 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bt.span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 
 
-def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """Positions in the order of the ``depth`` symbols from them on, by prefix doubling.
-
-    A suffix that ends early comes before those that go on. The rank of a position is the first
-    slot of its group of equals; each round sorts only positions that still have equals.
-    """
-    n = len(symbols)
-    order = np.argsort(symbols)
-    rank, slots, keys = np.zeros(n, np.int64), np.arange(n), symbols[order]
-    width = 1
-    while n:
-        head = np.ones(len(slots), bool)
-        head[1:] = keys[1:] != keys[:-1]
-        rank[order[slots]] = slots[np.maximum.accumulate(np.where(head, np.arange(len(slots)), 0))] + 1
-        alone = head.copy()
-        alone[:-1] &= head[1:]
-        slots = slots[~alone]
-        if width >= depth or not len(slots):
-            break
-        step = min(width, depth - width)
-        at = order[slots]
-        after = np.where(at + step < n, rank[np.minimum(at + step, n - 1)], 0)
-        keys = rank[at] * (n + 1) + after
-        turn = np.argsort(keys)
-        keys, order[slots] = keys[turn], at[turn]
-        width += step
-    return order
-
-
 @dataclass
 class Benchmark:
     """The distinct windows of a block of items, as suffixes of ``symbols``, and the items that hold each."""

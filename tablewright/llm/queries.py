@@ -19,6 +19,7 @@ from .factorisation import learn_quality, score_quality
 from .language import identify, learn_languages
 from .line_dedup import drop_shared_lines
 from .quality_rules import judge_quality
+from .repeats import drop_repeated_passages
 from .sharding import balanced_shards
 from .simhash import near_copies
 from .token_counts import count_tokens
@@ -104,3 +105,9 @@ def piece_counts(spark: SparkSession, root: str, model: str | None = None) -> Da
     """Token count of every document, and which ones exceed a context of 4,096 tokens."""
     counted = count_tokens(read_table(spark, root, "documents"), read_file(model or vocabulary(PIECE_MODEL)))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
+
+
+def repeated_passages_dropped(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document stands earlier in the corpus, and a digest of the rest."""
+    left = drop_repeated_passages(read_table(spark, root, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

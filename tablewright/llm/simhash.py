@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from . import bytetext as bt
 from .components import smallest_reachable
+from .pieces import meet_in_buckets
 
 # The five primes of XXH64.
 P1, P2, P3, P4, P5 = (np.uint64(p) for p in (
@@ -179,11 +180,7 @@ def close_pairs(prints: DataFrame, radius: int = 3, bands: int = 5, piece: int =
     task of their own, so that no task holds a whole large bucket and no link is lost.
     """
     keyed = prints.select("fingerprint").distinct().select("fingerprint", F.explode(F.array(*_band_keys(64, bands, radius))).alias("key")).select("fingerprint", "key.*")
-    large = keyed.groupBy("table", "bits").count().where(F.col("count") > piece).select("table", "bits", F.ceil(F.col("count") / piece).cast("int").alias("pieces"))
-    own = F.pmod(F.xxhash64(F.lit("piece"), "fingerprint"), F.col("pieces")).cast("int")
-    met = keyed.join(large, ["table", "bits"], "left").withColumn("pieces", F.coalesce("pieces", F.lit(1)))
-    met = met.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-    met = met.select("fingerprint", F.xxhash64("table", "bits", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"))
+    met = meet_in_buckets(keyed, ["table", "bits"], F.xxhash64(F.lit("piece"), "fingerprint"), piece).select("fingerprint", "bucket")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left_keys, left_values = np.zeros(0, np.int64), np.zeros(0, np.int64)
