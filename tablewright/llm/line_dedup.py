@@ -11,7 +11,10 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 def line_key(line: Column) -> Column:
     """A line without white space at its ends and with A-Z in lower case."""
-    return F.translate(F.btrim(line, F.lit(WHITE_SPACE)), CAPITALS, CAPITALS.lower())
+    padded = (F.ascii(F.substring(line, 1, 1)) <= 32) | (F.ascii(F.substring(line, -1, 1)) <= 32)
+    bare = F.when(padded, F.btrim(line, F.lit(WHITE_SPACE))).otherwise(line)
+    # On ASCII alone lower() changes A-Z only, and is much the faster of the two.
+    return F.when(F.octet_length(bare) == F.char_length(bare), F.lower(bare)).otherwise(F.translate(bare, CAPITALS, CAPITALS.lower()))
 
 
 def drop_shared_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40, id_col: str = "doc_id") -> DataFrame:
