@@ -106,6 +106,14 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: n
     return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of the ``width`` bytes from each place on, for all places that have so many."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_SYMBOLS[data] * powers(_BASE, len(data)), out=total[1:])
+    n = max(len(data) - width + 1, 0)
+    return mix((total[width:] - total[:n]) * powers(pow(_BASE, -1, 1 << 64), n))
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """Hashes of ``width`` neighbouring values, one for each start that has so many."""
     n = len(hashes) - width + 1

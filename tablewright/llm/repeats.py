@@ -28,6 +28,8 @@ from .suffixes import END, RunLengthIndex
 ANCHOR = 32
 INDEX_BYTES = 2 << 20
 PLACE_BITS = 24
+#: A span is one number while it travels: its start times this, plus the number of starts in it (negative for a settled copy).
+SPAN = 1 << 10
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -45,10 +47,9 @@ def _fragments(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nd
     texts = np.flatnonzero(lasts > offsets[:-1])
     if n <= 0 or not len(texts):
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    at = np.arange(len(data) - ANCHOR + 1)
-    grams = bt.span_hashes(data, at, at + ANCHOR)
+    grams = bt.rolling_hashes(data, ANCHOR)
     low = np.uint64((1 << PLACE_BITS) - 1)
-    place = (_sliding_minimum((grams & ~low) | at.astype(np.uint64), width - ANCHOR + 1) & low).astype(np.int64)
+    place = (_sliding_minimum((grams & ~low) | np.arange(len(grams), dtype=np.uint64), width - ANCHOR + 1) & low).astype(np.int64)
     change = np.zeros(n + 1, np.int64)
     change[offsets[texts]] += 1
     np.add.at(change, lasts[texts], -1)
@@ -79,9 +80,8 @@ def _anchored(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
         again = np.zeros(len(order), bool)
         again[order[1:]] = body[order[1:]] == body[order[:-1]]
         anchor = np.where(again, bt.mix(body + start.astype(np.uint64)), anchor)  # settled rows need no company
-        n = np.where(again, -n, n)
-        columns = [anchor.view(np.int64), body.view(np.int64), doc, start, n.astype(np.int32)]
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["anchor", "body", "id", "start", "n"])
+        columns = [anchor.view(np.int64), body.view(np.int64), doc, start * SPAN + np.where(again, -n, n)]
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["anchor", "body", "id", "span"])
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +95,9 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([*map(pa.array, (anchor, doc, start, np.abs(n))), pa.array(np.full(len(n), copy))], names)
 
     for batch in batches:
-        columns = [batch.column(c).to_numpy() for c in ("anchor", "body", "id", "start", "n")]
+        anchor, body, doc, span = (batch.column(c).to_numpy() for c in ("anchor", "body", "id", "span"))
+        start = (span + SPAN // 2) // SPAN
+        columns = [anchor, body, doc, start, (span - start * SPAN).astype(np.int32)]
         done = columns[4] < 0
         yield rows(columns, done, True)
         columns = [c[~done] for c in columns]
@@ -166,15 +168,17 @@ def drop_repeated_passages(docs: DataFrame, width: int = 100, id_col: str = "doc
     Documents move once, by id. Besides them only hashes move, for one fragment in about 35 bytes.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), "text")
+    unique = rows.where(F.col("id").isNotNull())
     twice = rows.groupBy("id").count().where("count > 1").select("id")
-    unique = rows.where(F.col("id").isNotNull()).join(twice, "id", "left_anti")
-    found = unique.mapInArrow(lambda b: _anchored(b, width), "anchor long, body long, id long, start long, n int")
+    if not twice.isEmpty():  # else no text needs to move for this
+        unique = unique.join(twice, "id", "left_anti")
+    found = unique.mapInArrow(lambda b: _anchored(b, width), "anchor long, body long, id long, span long")
     settled = (
-        found.repartition("anchor").sortWithinPartitions("anchor", "body", "id", "start")
+        found.repartition("anchor").sortWithinPartitions("anchor", "body", "id", "span")
         .mapInArrow(_settle, "anchor long, id long, start long, n int, copy boolean").checkpoint()
     )
 
-    texts = rows.repartition("id")
+    texts = rows.where(F.col("id").isNotNull()).repartition("id")  # both joins below read this one exchange
     wanted = settled.where("not copy").groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("spans"))
     cut = texts.join(wanted, "id").select("id", F.col("text").cast("binary").alias("text"), F.explode("spans").alias("span")).select(
         "span.anchor", "id", "span.start", F.expr(f"substring(text, cast(span.start as int) + 1, span.n + {width - 1})").alias("piece")
@@ -204,5 +208,6 @@ def drop_repeated_passages(docs: DataFrame, width: int = 100, id_col: str = "doc
             counts = [size, n_removed, np.bincount(bt.owners(begins, offsets), minlength=len(size))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), *map(pa.array, counts), kept], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = texts.join(gone, "id", "left").withColumn("spans", F.coalesce("spans", F.array().cast("array<struct<start:long,n:int>>")))
+    joined = texts.join(gone, "id", "left").unionByName(rows.where(F.col("id").isNull()), allowMissingColumns=True)
+    joined = joined.withColumn("spans", F.coalesce("spans", F.array().cast("array<struct<start:long,n:int>>")))
     return joined.mapInArrow(drop, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col)
