@@ -28,9 +28,14 @@ def parse_timestamp(c: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
 
 
 def slot_parts(ts: Column, minutes: int = 5) -> tuple[Column, Column, Column]:
-    """(ds, hh, mi) partition texts of the slot holding ``ts``."""
+    """(ds, hh, mi) partition texts of the slot holding ``ts``, from its own fields in any session time zone."""
     mi = F.lpad((F.minute(ts) - F.minute(ts) % minutes).cast("string"), 2, "0")
-    return F.date_format(ts, "yyyy-MM-dd"), F.date_format(ts, "HH"), mi
+    return F.to_date(ts).cast("string"), F.lpad(F.hour(ts).cast("string"), 2, "0"), mi
+
+
+def wall_clock_seconds(ntz: Column) -> Column:
+    """Whole seconds since 1970 of a zone-free timestamp, as its own clock shows them."""
+    return F.unix_date(F.to_date(ntz)).cast("bigint") * 86_400 + F.hour(ntz) * 3600 + F.minute(ntz) * 60 + F.second(ntz)
 
 
 def quarter_end(year: Column, quarter: Column) -> Column:

@@ -2,27 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def describe(df: DataFrame, by: list[str], value: str) -> DataFrame:
-    """count, mean, sample std, min, exact interpolated quartiles and max per group.
+def grouped_quantiles(df: DataFrame, by: list[str], value: str, shares: list[float], name: str = "quantiles") -> DataFrame:
+    """``by`` and an array of the exact interpolated quantiles of ``value`` at ``shares``, per group with a value.
 
-    ``percentile`` keeps a map of distinct values per group (merged map-side), so
-    memory grows with distinct values, not rows.
+    Equal values are counted on all tasks first. Running counts over the distinct values, which
+    Spark sorts on disk if need be, then show where each quantile lies, so no group is held in memory.
     """
+    counted = df.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).cast("double").alias("_v")).agg(F.count("*").alias("_n"))
+    group = Window.partitionBy(*by)
+    until = F.sum("_n").over(group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = counted.withColumn("_until", until).withColumn("_last", F.sum("_n").over(group) - 1)
+
+    def at(place: Column) -> Column:
+        return F.max(F.when((F.col("_until") > place) & (F.col("_until") - F.col("_n") <= place), F.col("_v")))
+
+    found = []
+    for share in shares:
+        place = F.col("_last") * F.lit(float(share))
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        found.append(low + (high - low) * F.max(place - F.floor(place)))
+    return placed.groupBy(*by).agg(F.array(*found).alias(name))
+
+
+def with_group_columns(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
+    """``left`` with the other columns of ``right``, which has one row per group; null keys match each other."""
+    renamed = right.withColumnsRenamed({c: f"_of_{c}" for c in by})
+    match = F.lit(True)
+    for c in by:
+        match = match & left[c].eqNullSafe(renamed[f"_of_{c}"])
+    return left.join(renamed, match, "left").drop(*[f"_of_{c}" for c in by])
+
+
+def describe(df: DataFrame, by: list[str], value: str) -> DataFrame:
+    """count, mean, sample std, min, exact interpolated quartiles and max per group."""
     v = F.col(value)
-    return df.groupBy(*by).agg(
+    stats = df.groupBy(*by).agg(
         F.count(v).alias("count"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
-        F.percentile(v, F.lit(0.25)).alias("q25"),
-        F.percentile(v, F.lit(0.5)).alias("q50"),
-        F.percentile(v, F.lit(0.75)).alias("q75"),
         F.max(v).alias("max"),
     )
+    quartiles = grouped_quantiles(df, by, value, [0.25, 0.5, 0.75], "_q")
+    return with_group_columns(stats, quartiles, by).select(
+        *by, "count", "mean", "std", "min", *[F.get("_q", i).alias(q) for i, q in enumerate(("q25", "q50", "q75"))], "max"
+    )
 
 
 def global_stats(df: DataFrame, value: str) -> DataFrame:
@@ -119,11 +147,14 @@ def crosstab(df: DataFrame, rows: list[str], col: str, values: list, total: str
 
 
 def column_group_agg(df: DataFrame, keys: list[str], groups: dict[str, list[str]], how: str = "sum") -> DataFrame:
-    """Per row, the sum (or count) of non-null values across each named group of columns."""
+    """Per row, the sum (or count) of non-null values across each named group of columns.
+
+    A column that the table lacks adds nothing; the sum of no value is null.
+    """
     out = []
     for name, cols in groups.items():
-        arr = F.array_compact(F.array(*[F.col(c).cast("double") for c in cols]))
-        expr = F.size(arr) if how == "count" else F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
+        arr = F.array_compact(F.array(*[F.col(c).cast("double") for c in cols if c in df.columns]).cast("array<double>"))
+        expr = F.size(arr) if how == "count" else F.when(F.size(arr) > 0, F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x))
         out.append(expr.alias(name))
     return df.select(*keys, *out)
 

@@ -16,12 +16,14 @@ the line, which keeps a busy line from landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import wall_clock_seconds
 from ..functions.strings import split_trim_tokens
 
 ACTIONS = ["add", "set", "delete"]
+SLICE_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86_400, "week": 604_800}
 
 
 def item_details(items: DataFrame) -> DataFrame:
@@ -94,6 +96,10 @@ _COMPOSE_SQL = """aggregate(_segs,
                       'created', acc.created, 'updated', coalesce(s.some_updated, acc.updated)) END)"""
 
 
+def _slice_start(seconds: Column, unit: str) -> Column:
+    return seconds - F.pmod(seconds, F.lit(SLICE_SECONDS[unit]))
+
+
 def fold_cart_lines(events: DataFrame, owner: str = "user_id", item: str = "item_id",
                     slice_units: tuple[str, ...] = ("second", "hour")) -> DataFrame:
     """Current lines (owner, item, num, created, updated) from deduplicated events.
@@ -104,15 +110,16 @@ def fold_cart_lines(events: DataFrame, owner: str = "user_id", item: str = "item
     applies its coarsest summaries in order with ``aggregate``. A line with a
     huge history is thereby spread over many tasks: only the events of one line
     in one finest slice meet in a task, and each later step gathers one summary
-    per child slice.
+    per child slice. Slices are numbers cut from the events' own clock, so the
+    session's time zone never moves one before another.
     """
     units = list(slice_units)
     if not units:
         raise ValueError("slice_units must name at least one unit")
-    ev = events.where(F.col("action").isin(ACTIONS)).withColumn("_slice", F.date_trunc(units[0], F.col("event_ts")))
+    ev = events.where(F.col("action").isin(ACTIONS)).withColumn("_slice", _slice_start(wall_clock_seconds(F.col("event_ts")), units[0]))
     seg = _slice_summaries(ev, [owner, item, "_slice"])
     for unit in units[1:]:
-        seg = (seg.withColumn("_parent", F.date_trunc(unit, F.col("_slice")))
+        seg = (seg.withColumn("_parent", _slice_start(F.col("_slice"), unit))
                .groupBy(owner, item, "_parent")
                .agg(F.array_sort(F.collect_list(F.struct("_slice", *_FIELDS))).alias("_segs"))
                .select(owner, item, F.col("_parent").alias("_slice"), F.expr(_MERGE_SQL).alias("_m"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .aggregate import grouped_quantiles
+
 
 def null_out_of_range(c: Column, lo: float, hi: float) -> Column:
     """The value when lo <= value <= hi, else null."""
@@ -153,11 +155,11 @@ def quantile_bins(df: DataFrame, by: list[str], value: str, q: int, name: str =
     Ties never split (unlike ``ntile``); the edges table has one row per group.
     """
     ps = [i / q for i in range(q + 1)]
-    pct = F.percentile(value, F.array(*[F.lit(p) for p in ps])).alias("_e")
+    edges = grouped_quantiles(df, by, value, ps, "_e")
     v = F.col(value)
     if by:
-        joined = df.join(df.where(v.isNotNull()).groupBy(*by).agg(pct), by, "left")
+        joined = df.join(edges, by, "left")
     else:
-        found = df.where(v.isNotNull()).agg(pct).first()["_e"]
+        found = [e for e in edges.first()["_e"] if e is not None]
         joined = df.withColumn("_e", F.array(*[F.lit(e) for e in found]) if found else F.lit(None).cast("array<double>"))
     return joined.withColumn(name, F.when(v.isNotNull(), F.size(F.filter(F.slice("_e", 2, q - 1), lambda e: e < v)))).drop("_e")

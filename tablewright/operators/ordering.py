@@ -70,8 +70,9 @@ def order_statistic(df: DataFrame, value: str, p: float) -> DataFrame:
 
     Both come from the distributed positions, so no group is held in memory.
     """
-    vals = df.where(F.col(value).isNotNull()).select(value)
-    positioned = global_positions(vals, [F.col(value)], "_pos")
+    # Equal values may stand in any order; a running number lets them spread over several tasks.
+    vals = df.where(F.col(value).isNotNull()).select(value, F.monotonically_increasing_id().alias("_tie"))
+    positioned = global_positions(vals, [F.col(value), F.col("_tie")], "_pos")
     n = positioned.count()
     spark = df.sparkSession
     if n == 0:

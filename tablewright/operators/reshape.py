@@ -34,22 +34,6 @@ def pivot_unique(df: DataFrame, ids: list[str], name: str, value: str, names: li
     return checked.where(F.col("_check").isNull()).select(*ids, *names)
 
 
-def pivot_wide(df: DataFrame, ids: list[str], name: str, value: str, values: list | None = None, max_values: int = 1000, agg: str = "first") -> DataFrame:
-    """Long to wide with one column per distinct ``name`` value.
-
-    Without explicit ``values`` the distinct values are collected (a bounded,
-    sorted list) and the job fails beyond ``max_values`` rather than building an
-    unbounded schema.
-    """
-    if values is None:
-        found = [r[0] for r in df.select(name).where(F.col(name).isNotNull()).distinct().limit(max_values + 1).collect()]
-        if len(found) > max_values:
-            raise ValueError(f"pivot_wide: more than {max_values} distinct values of {name}")
-        values = sorted(found)
-    fn = getattr(F, agg)
-    return df.groupBy(*ids).pivot(name, values).agg(fn(value))
-
-
 def combine_first(primary: DataFrame, secondary: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
     """Full outer join on ``keys``; each column takes the primary value when non-null, else the secondary."""
     p = primary.select(*keys, *[F.col(c).alias("_p_" + c) for c in cols])
@@ -66,16 +50,10 @@ def flatten_array(df: DataFrame, ids: list[str], array_col: str, position: str |
     return df.select(*ids, F.explode(array_col).alias("_e")).select(*ids, "_e.*")
 
 
-def transpose(df: DataFrame, key: str, max_rows: int = 1000) -> DataFrame:
-    """Swap rows and columns of a small table: one row per original column, one column per key value.
+def transpose(df: DataFrame, key: str) -> DataFrame:
+    """Rows and columns swapped: (column, key, value), so that each former column can be read as a row.
 
-    The key values become column names, so the row count is bounded by ``max_rows``.
+    The cells stay in long form, which holds a table of any length.
     """
-    values = [r[0] for r in df.select(key).limit(max_rows + 1).collect()]
-    if len(values) > max_rows:
-        raise ValueError(f"transpose: more than {max_rows} rows")
     cols = [c for c in df.columns if c != key]
-    long = df.select(F.col(key).cast("string").alias(key), *[F.col(c).cast("double").alias(c) for c in cols]).unpivot(
-        [key], cols, "column", "value"
-    )
-    return long.groupBy("column").pivot(key, [str(v) for v in values]).agg(F.first("value"))
+    return stack_columns(df, [key], cols, "column", "value", dropna=False).select("column", key, "value")

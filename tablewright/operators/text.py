@@ -50,13 +50,13 @@ def lm_windows(stream: DataFrame, lanes: int, steps_len: int) -> DataFrame:
         return stream.sparkSession.createDataFrame([], "step int, lane int, t int, input_id int, target_id int")
     used = steps * steps_len
     s = stream.where(F.col("s") < lanes * L).select(
-        (F.col("s") / L).cast("int").alias("lane"), (F.col("s") % L).cast("int").alias("i"), "token_id"
+        F.expr(f"s div {L}").cast("int").alias("lane"), (F.col("s") % L).alias("i"), "token_id"
     )
     inputs = s.where(F.col("i") < used).select("lane", "i", F.col("token_id").alias("input_id"))
     targets = s.where((F.col("i") >= 1) & (F.col("i") <= used)).select("lane", (F.col("i") - 1).alias("i"), F.col("token_id").alias("target_id"))
     pairs = inputs.join(targets, ["lane", "i"])
     return pairs.select(
-        (F.col("i") / steps_len).cast("int").alias("step"), "lane", (F.col("i") % steps_len).cast("int").alias("t"),
+        F.expr(f"i div {steps_len}").cast("int").alias("step"), "lane", (F.col("i") % steps_len).cast("int").alias("t"),
         "input_id", "target_id",
     )
 

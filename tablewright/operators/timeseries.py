@@ -29,7 +29,7 @@ def returns(df: DataFrame, by: list[str], order: list[str], value: str = "close"
     ratio = F.try_divide(v, p)
     return (
         out.withColumn("diff", diff)
-        .withColumn("simple_return", F.when(p != 0, F.try_divide(F.col("diff"), p)))
+        .withColumn("simple_return", F.when((p != 0) & (ratio > 0), F.try_divide(F.col("diff"), p)))
         .withColumn("log_return", F.when((p != 0) & (ratio > 0), F.log(ratio)))
         .withColumn("gain", F.when(F.col("diff").isNotNull(), F.col("diff") > 0))
     )

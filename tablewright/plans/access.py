@@ -111,11 +111,11 @@ def top_hosts_per_day(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return ranked.select("dt", F.col("rank").cast("int"), "host", "views")
 
 
-def approx_city_reach(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
+def approx_city_reach(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct cities per (dt, host) with HyperLogLog++ (fixed memory per group).
 
-    rsd 0.02 gives 4,096 registers (about 3 KB per group), well inside a 5% bound;
-    small counts fall in the linear-counting range and come out within one.
+    rsd 0.01 gives 16,384 registers, so that even among a hundred thousand groups none is off by
+    5%; small counts fall in the linear-counting range and come out within one.
     """
     log = access_log(spark, root).where(F.col("host").isNotNull())
     return log.groupBy("dt", "host").agg(

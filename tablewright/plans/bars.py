@@ -53,11 +53,10 @@ def load_daily_bars(spark: SparkSession, root: str, out_dir: str | None = None)
         & (l <= F.least(o, c)) & (F.least(o, c) <= F.greatest(o, c)) & (F.greatest(o, c) <= h)
     )
     typed = b.withColumn("valid", F.coalesce(valid, F.lit(False))).select("symbol", "day", *FIELDS, "valid")
-    typed = typed.persist()
     typed.where("valid").withColumn("year", F.year("day")).write.mode("overwrite").partitionBy("year").parquet(f"{out}/bars")
     typed.where("not valid").write.mode("overwrite").parquet(f"{out}/quarantine")
-    result = spark.read.parquet(f"{out}/bars").drop("year").unionByName(spark.read.parquet(f"{out}/quarantine"))
-    typed.unpersist()
+    read = spark.read.schema(typed.schema)  # either folder may hold no row, and so no file
+    result = read.parquet(f"{out}/bars").unionByName(read.parquet(f"{out}/quarantine"))
     return result.select("symbol", "day", *FIELDS, "valid")
 
 
@@ -228,6 +227,34 @@ def market_correlation(spark: SparkSession, root: str) -> DataFrame:
     return agg.select("symbol", F.col("year").cast("int"), "pairs", F.when(ok, F.col("_corr")).alias("corr"))
 
 
+def yearly_benchmark_correlation(spark: SparkSession, root: str, benchmark: str | None = None) -> DataFrame:
+    """Per year, the Pearson correlation of each symbol's daily returns with those of one symbol.
+
+    The benchmark is the first symbol with a return unless one is named. Its series has a row
+    per trading day.
+    """
+    r = ts.returns(bars(spark, root), BY, ORDER, "close").where(F.col("simple_return").isNotNull())
+    r = r.select("symbol", "day", F.year("day").alias("year"), F.col("simple_return").alias("x"))
+    name = benchmark if benchmark is not None else r.agg(F.min("symbol")).first()[0]
+    base = r.where(F.col("symbol") == F.lit(name)).select("day", F.col("x").alias("y"))
+    both = r.join(base, "day", "left")
+    x = F.when(F.col("y").isNotNull(), F.col("x"))
+    agg = both.groupBy("year", "symbol").agg(
+        F.count("y").alias("pairs"), F.corr(x, F.col("y")).alias("_corr"),
+        (F.min(x) < F.max(x)).alias("_x_moves"), (F.min("y") < F.max("y")).alias("_y_moves"),
+    )
+    corr = F.when((F.col("pairs") >= 2) & F.col("_x_moves") & F.col("_y_moves"), F.col("_corr"))
+    return agg.select("year", "symbol", F.lit(name).cast("string").alias("benchmark"), "pairs", corr.alias("corr"))
+
+
+def walk_crossing_summary(spark: SparkSession, root: str, k: int = 30) -> DataFrame:
+    """One row over all symbols' walks: how far they go, how many reach ``k``, and after how many steps on average."""
+    return up_down_walk(spark, root, k).agg(
+        F.count("*").alias("walks"), F.min("walk_min").alias("lowest"), F.max("walk_max").alias("highest"),
+        F.count("crossing_step").alias("crossed"), F.avg("crossing_step").alias("mean_crossing"),
+    )
+
+
 def return_outliers(spark: SparkSession, root: str, k: float = 3.0) -> DataFrame:
     r = _log_returns(spark, root)
     stats = r.groupBy("symbol").agg(F.avg("log_return").alias("_m"), F.stddev_samp("log_return").alias("_s"))
@@ -297,23 +324,35 @@ def pivot_bar_fields(long_rows: DataFrame) -> DataFrame:
     return pivot_unique(long_rows, ["symbol", "day"], "field", "value", FIELDS)
 
 
+def wide_quarters(long_rows: DataFrame) -> DataFrame:
+    """Long (symbol, quarter_end, item, mean, days) rows as one row per symbol and quarter.
+
+    Both measures are null for an item that is missing; a cell with two rows is an error.
+    """
+    ids = ["symbol", "quarter_end"]
+    means = pivot_unique(long_rows, ids, "item", "mean", FIELDS).withColumnsRenamed({f: f"mean_{f}" for f in FIELDS})
+    days = pivot_unique(long_rows, ids, "item", "days", FIELDS).withColumnsRenamed({f: f"days_{f}" for f in FIELDS})
+    return means.join(days, ids)
+
+
 def patch_bars(primary: DataFrame, secondary: DataFrame) -> DataFrame:
     """Primary values where present and non-null, else the secondary feed's; rows of either side kept."""
     return combine_first(primary, secondary, ["symbol", "day"], FIELDS)
 
 
-def wide_closes(spark: SparkSession, root: str, max_symbols: int = 2000) -> DataFrame:
-    """One row per day with one close column per symbol (symbols sorted; at most ``max_symbols``)."""
-    from ..operators.reshape import pivot_wide
+def wide_closes(spark: SparkSession, root: str) -> DataFrame:
+    """One row per day with ``closes``, a map from each symbol to its close (null where it is missing).
 
+    A map holds any number of symbols, while a column each would make the schema grow with the data.
+    """
     b = bars(spark, root).where(F.col("day").isNotNull())
-    return pivot_wide(b, ["day"], "symbol", "close", max_values=max_symbols)
+    cells = F.array_sort(F.collect_list(F.struct("symbol", "close")))
+    return b.groupBy("day").agg(F.map_from_entries(cells).alias("closes"))
 
 
 def long_closes(wide: DataFrame) -> DataFrame:
-    """The inverse of :func:`wide_closes`: (symbol, day, close) for non-null cells."""
-    symbols = [c for c in wide.columns if c != "day"]
-    return stack_columns(wide, ["day"], symbols, "symbol", "close")
+    """The (day, symbol, close) rows that :func:`wide_closes` was made from."""
+    return wide.select("day", F.explode("closes").alias("symbol", "close"))
 
 
 # Reference SQL (DuckDB dialect) for the deterministic bar jobs; tables are views named as in the folder.
@@ -456,3 +495,18 @@ SELECT symbol, day, close,
   (SELECT a FROM wt WHERE j = 0) * c0 + (SELECT a FROM wt WHERE j = 1) * c1 + (SELECT a FROM wt WHERE j = 2) * c2
   + (SELECT a FROM wt WHERE j = 3) * c3 + (SELECT a FROM wt WHERE j = 4) * c4 AS ewma
 FROM l"""
+
+YEARLY_BENCHMARK_CORRELATION_SQL = _RETURNS_CTE + """,
+x AS (SELECT symbol, day, simple_return AS r FROM ret WHERE simple_return IS NOT NULL),
+base AS (SELECT symbol AS benchmark, day, r AS m FROM x WHERE symbol = (SELECT min(symbol) FROM x)),
+g AS (SELECT year(x.day)::INT AS year, x.symbol, count(base.m) AS pairs, corr(r, m) AS c,
+  min(CASE WHEN m IS NOT NULL THEN r END) < max(CASE WHEN m IS NOT NULL THEN r END) AND min(m) < max(m) AS moves
+  FROM x LEFT JOIN base USING (day) GROUP BY ALL)
+SELECT year, symbol, (SELECT min(symbol) FROM x) AS benchmark, pairs, CASE WHEN pairs >= 2 AND moves THEN c END AS corr FROM g"""
+
+WALK_CROSSING_SUMMARY_SQL = _RETURNS_CTE + """,
+s AS (SELECT symbol, day, CASE WHEN diff > 0 THEN 1 ELSE -1 END AS step FROM ret WHERE diff IS NOT NULL),
+w AS (SELECT symbol, sum(step) OVER (PARTITION BY symbol ORDER BY day ROWS UNBOUNDED PRECEDING) AS walk,
+      row_number() OVER (PARTITION BY symbol ORDER BY day) - 1 AS n FROM s),
+g AS (SELECT symbol, min(walk) AS lo, max(walk) AS hi, min(n) FILTER (WHERE abs(walk) >= 30) AS t FROM w GROUP BY symbol)
+SELECT count(*) AS walks, min(lo)::BIGINT AS lowest, max(hi)::BIGINT AS highest, count(t) AS crossed, avg(t) AS mean_crossing FROM g"""

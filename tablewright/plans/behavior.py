@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_timestamp
+from ..operators import logs
+from ..operators.joins import join_with_suffixes
+from ..operators.positions import global_positions
 from ..session import work_path
 from ..sources import partitions as parts
 from ..sources.tables import read_table
@@ -77,7 +80,74 @@ def behavior_wide_all_slots(spark: SparkSession, root: str) -> DataFrame:
     return behavior_wide_job(spark, root, all_slots=True)
 
 
-# Reference SQL (DuckDB dialect) for the wide-record job over every slot.
+def device_counts(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
+    """How often each device reports, most frequent first, with its place; the top ``n`` when given."""
+    log = read_table(spark, root, "behavior_log").where(F.col("device_id").isNotNull())
+    counts = log.groupBy("device_id").agg(F.count("*").alias("count"))
+    if n is not None:
+        counts = counts.orderBy(F.desc("count"), F.asc("device_id")).limit(n)
+    placed = global_positions(counts, [F.desc("count"), F.asc("device_id")])
+    return placed.select((F.col("position") + 1).alias("position"), "device_id", "count")
+
+
+def behaviours_by_slot(spark: SparkSession, root: str) -> DataFrame:
+    """Behaviours by ad slot and type, with a total of each slot and a row of totals."""
+    log = read_table(spark, root, "behavior_log").where(F.col("slot_id").isNotNull() & F.col("type").isin(BEHAVIOR_TYPES))
+    counts = log.groupBy("slot_id").agg(*[F.count_if(F.col("type") == t).alias(t) for t in BEHAVIOR_TYPES], F.count("*").alias("all_types"))
+    columns = [*BEHAVIOR_TYPES, "all_types"]
+    total = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns])
+    return counts.select("slot_id", F.lit(False).alias("is_total"), *columns).unionByName(
+        total.select(F.lit("All").alias("slot_id"), F.lit(True).alias("is_total"), *columns)
+    )
+
+
+def wins_with_clicks(spark: SparkSession, root: str, suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
+    """Every win of an ad request beside every click of it; columns of both sides are told apart by suffix."""
+    log = read_table(spark, root, "behavior_log")
+    wins = log.where(F.col("type") == "win").select("id", "log_time", "ip", "price_micros")
+    clicks = log.where(F.col("type") == "click").select("id", "log_time", "ip", "duration_ms")
+    return join_with_suffixes(wins, clicks, ["id"], suffixes=suffixes)
+
+
+def ad_funnel_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Per day and ad idea: distinct requests that reached each stage, two rates and the idea's target.
+
+    Requests are made distinct by (day, idea, id) in one grouped pass, so a busy idea is spread
+    over all tasks. The result replaces exactly the day partitions present in the log.
+    """
+    log = read_table(spark, root, "behavior_log").where(F.col("type").isin(BEHAVIOR_TYPES))
+    reached = log.groupBy("ds", "idea_id", "id").agg(*[F.max((F.col("type") == t).cast("int")).alias(t) for t in BEHAVIOR_TYPES])
+    funnel = reached.groupBy("ds", "idea_id").agg(*[F.sum(t).alias(t) for t in BEHAVIOR_TYPES])
+    named = logs.enrich(funnel, logs.lookup_table(read_table(spark, root, "idea_mapping")), "idea_id", "target")
+    columns = ["idea_id", "target", *BEHAVIOR_TYPES, "click_rate", "install_rate"]
+    rated = named.withColumn("click_rate", F.try_divide("click", "inview")).withColumn("install_rate", F.try_divide("install", "click"))
+    table = out_dir or work_path(spark, "ad_funnel")
+    parts.write_dynamic_partitions(rated.select(*columns, "ds"), table, ["ds"])
+    schema = f"idea_id string, target string, {', '.join(f'{t} long' for t in BEHAVIOR_TYPES)}, click_rate double, install_rate double, ds string"
+    return parts.read_partitioned(spark, table, schema).select("ds", *columns)
+
+
+# Reference SQL (DuckDB dialect) for the behaviour jobs.
+_KNOWN_TYPES = "type IN ('win', 'inview', 'click', 'land', 'dl_start', 'dl_finish', 'install')"
+
+DEVICE_COUNTS_SQL = """SELECT row_number() OVER (ORDER BY count DESC, device_id) AS position, device_id, count
+FROM (SELECT device_id, count(*) AS count FROM behavior_log WHERE device_id IS NOT NULL GROUP BY 1)"""
+
+BEHAVIOURS_BY_SLOT_SQL = f"""SELECT CASE WHEN grouping(slot_id) = 1 THEN 'All' ELSE slot_id END AS slot_id, grouping(slot_id) = 1 AS is_total,
+  {', '.join(f"count(*) FILTER (type = '{t}') AS {t}" for t in BEHAVIOR_TYPES)}, count(*) AS all_types
+FROM behavior_log WHERE slot_id IS NOT NULL AND {_KNOWN_TYPES} GROUP BY GROUPING SETS ((slot_id), ())"""
+
+WINS_WITH_CLICKS_SQL = """SELECT w.id, w.log_time AS log_time_x, w.ip AS ip_x, w.price_micros, c.log_time AS log_time_y, c.ip AS ip_y, c.duration_ms
+FROM behavior_log w JOIN behavior_log c ON w.id = c.id AND w.type = 'win' AND c.type = 'click'"""
+
+AD_FUNNEL_SQL = f"""WITH m AS (SELECT string_split(line, chr(9)) AS f, file_path, line_no FROM idea_mapping),
+lk AS (SELECT f[1] AS key, arg_max(f[2], (file_path, line_no)) AS target FROM m WHERE len(f) = 2 GROUP BY 1),
+n AS (SELECT ds, idea_id, {', '.join(f"count(DISTINCT CASE WHEN type = '{t}' THEN id END) AS {t}" for t in BEHAVIOR_TYPES)}
+  FROM behavior_log WHERE {_KNOWN_TYPES} GROUP BY ALL)
+SELECT ds, idea_id, target, {', '.join(BEHAVIOR_TYPES)}, click / nullif(inview, 0) AS click_rate, install / nullif(click, 0) AS install_rate
+FROM n LEFT JOIN lk ON lk.key = n.idea_id"""
+
+# The wide-record job over every slot.
 BEHAVIOR_WIDE_SQL = """WITH t AS (SELECT DISTINCT b.*, r.funnel_rank, try_strptime(b.log_time, '%Y-%m-%d %H:%M:%S') AS ts
   FROM behavior_log b JOIN type_routes r USING (type)),
 v AS (SELECT * FROM t WHERE ts IS NOT NULL)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ..functions.strings import split_trim_tokens
 from ..operators import carts as ops
+from ..operators.aggregate import grouped_quantiles, with_group_columns
+from ..operators.matrix import matrix_multiply
 from ..session import work_path
 from ..sources.tables import read_table
 
@@ -96,14 +98,42 @@ def item_catalog_report(spark: SparkSession, root: str) -> DataFrame:
     it = items(spark, root)
     on = F.col("status") == 1
     price = F.when(on, F.col("price"))
-    return it.groupBy("cid").agg(
+    report = it.groupBy("cid").agg(
         F.count_if(on).alias("on_sale"),
         F.count_if(F.col("status") == 2).alias("off_shelf"),
         F.count_if(F.col("status") == 3).alias("deleted"),
         F.min(price).alias("min_price"),
         F.max(price).alias("max_price"),
-        F.median(price).cast("double").alias("median_price"),
     )
+    medians = grouped_quantiles(it.where(on), ["cid"], "price", [0.5], "_q")
+    return with_group_columns(report, medians, ["cid"]).withColumn("median_price", F.get("_q", 0)).drop("_q")
+
+
+def user_word_interest(spark: SparkSession, root: str) -> DataFrame:
+    """How much each user cares for each title word: adds per item times the word's count in its title.
+
+    Both factors are sparse matrices joined on the item. Events are made distinct first.
+    """
+    adds = read_table(spark, root, "cart_events").where(F.col("action") == "add").select("user_id", "item_id", "event_id").distinct()
+    adds = adds.groupBy(F.col("user_id").alias("i"), F.col("item_id").alias("j")).agg(F.count("*").alias("value"))
+    words = items(spark, root).select(F.col("id").alias("i"), F.explode(F.split("title", " ")).alias("j")).where(F.col("j") != "")
+    product = matrix_multiply(adds, words.groupBy("i", "j").agg(F.count("*").alias("value")))
+    return product.select(F.col("i").alias("user_id"), F.col("j").alias("word"), "value")
+
+
+def price_update_job(spark: SparkSession, catalogue: DataFrame, changes: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Apply price changes (id, change_no, price) to the catalogue and write it anew.
+
+    The change with the greatest number counts for each id. An id that the catalogue lacks
+    becomes a row with that price alone. ``changed`` marks ids with a change.
+    """
+    last = changes.groupBy("id").agg(F.max_by("price", "change_no").alias("_price"), F.lit(True).alias("_changed"))
+    joined = catalogue.select("id", "title", "price", "cid", "status").join(last, "id", "full")
+    changed = F.coalesce("_changed", F.lit(False))
+    updated = joined.select("id", "title", F.when(changed, F.col("_price")).otherwise(F.col("price")).alias("price"), "cid", "status", changed.alias("changed"))
+    path = out_dir or work_path(spark, "catalogue")
+    updated.write.parquet(path)
+    return spark.read.schema(updated.schema).parquet(path)
 
 
 def unknown_cart_items(spark: SparkSession, root: str) -> DataFrame:
@@ -174,3 +204,7 @@ ITEM_CATALOG_REPORT_SQL = """SELECT cid, count(*) FILTER (WHERE status = 1) AS o
   count(*) FILTER (WHERE status = 3) AS deleted, min(price) FILTER (WHERE status = 1) AS min_price,
   max(price) FILTER (WHERE status = 1) AS max_price, (quantile_cont(price, 0.5) FILTER (WHERE status = 1))::DOUBLE AS median_price
 FROM catalog_items GROUP BY cid"""
+
+USER_WORD_INTEREST_SQL = """WITH a AS (SELECT user_id, item_id, count(DISTINCT event_id) AS v FROM cart_events WHERE action = 'add' GROUP BY ALL),
+w AS (SELECT id, unnest(string_split(title, ' ')) AS word FROM catalog_items), b AS (SELECT id, word, count(*) AS v FROM w WHERE word <> '' GROUP BY ALL)
+SELECT user_id, word, sum(a.v * b.v)::BIGINT AS value FROM a JOIN b ON a.item_id = b.id GROUP BY ALL"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.aggregate import count_by_with_total, describe, global_stats
+from ..operators.aggregate import count_by_with_total, describe, global_stats, grouped_quantiles
 from ..operators.ordering import top_n, top_n_per_group
 from ..session import work_path
 from ..sources.tables import read_table
@@ -187,7 +187,7 @@ def amount_decile_bins(spark: SparkSession, root: str, bins: int = 10) -> DataFr
     """
     d = donations(spark, root).where(F.col("contb_receipt_amt") > 0)
     ps = [i / bins for i in range(bins + 1)]
-    edges = d.groupBy("cand_nm").agg(F.percentile("contb_receipt_amt", F.array(*[F.lit(p) for p in ps])).alias("_e"))
+    edges = grouped_quantiles(d, ["cand_nm"], "contb_receipt_amt", ps, "_e")
     amt = F.col("contb_receipt_amt")
     inner = F.slice("_e", 2, bins - 1)
     binned = d.join(edges, "cand_nm").withColumn("bin", F.size(F.filter(inner, lambda e: e < amt)).cast("int"))

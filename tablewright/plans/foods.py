@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import re
-
+from pyspark.ml.feature import OneHotEncoder, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.strings import strip_ws
+from ..operators.aggregate import grouped_quantiles, with_group_columns
 from ..operators.reshape import flatten_array
 from ..operators.sets import repeated_keys
 from ..session import work_path
@@ -42,10 +42,10 @@ def nutrient_medians(nutrients: DataFrame, details: DataFrame) -> DataFrame:
     The full outer join keeps foods without nutrients and nutrients without a food.
     """
     joined = nutrients.join(details, "id", "full")
-    agg = joined.groupBy("nutrient", "food_group").agg(
-        F.count("value").alias("values"), F.median("value").alias("median")
-    )
-    return agg.where(F.col("values") > 0)
+    by = ["nutrient", "food_group"]
+    counts = joined.groupBy(*by).agg(F.count("value").alias("values")).where(F.col("values") > 0)
+    medians = grouped_quantiles(joined, by, "value", [0.5], "_q")
+    return with_group_columns(counts, medians, by).select(*by, "values", F.get("_q", 0).alias("median"))
 
 
 def richest_per_nutrient(nutrients: DataFrame, details: DataFrame, cut: int = 50) -> DataFrame:
@@ -108,24 +108,19 @@ def food_tag_flags(spark: SparkSession, root: str) -> DataFrame:
     return tag_flags(foods(spark, root), "tags", KNOWN_TAGS)
 
 
-def one_hot(df: DataFrame, key: str, col: str, prefix: str, max_values: int = 1000) -> DataFrame:
-    """One 0/1 column per distinct value of ``col`` (sorted; the list is bounded by ``max_values``)."""
-    values = [r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().limit(max_values + 1).collect()]
-    if len(values) > max_values:
-        raise ValueError(f"one_hot: more than {max_values} distinct values of {col}")
-    names = {}
-    for v in sorted(values):
-        base = prefix + re.sub(r"[^0-9A-Za-z]+", "_", v).strip("_").lower()
-        name, i = base, 1
-        while name in names.values():
-            i += 1
-            name = f"{base}_{i}"
-        names[v] = name
-    return df.select(key, col, *[(F.col(col) == v).cast("int").alias(n) for v, n in names.items()])
+def one_hot(df: DataFrame, key: str, col: str, name: str) -> DataFrame:
+    """``key``, ``col`` and ``name``, a sparse vector with a 1 at the value's place and 0 elsewhere.
+
+    Places follow the values in ascending order, and a null has the place after the last. A
+    vector holds any number of values, unlike a column for each.
+    """
+    indexed = StringIndexer(inputCol=col, outputCol="_place", stringOrderType="alphabetAsc", handleInvalid="keep").fit(df).transform(df)
+    encoder = OneHotEncoder(inputCols=["_place"], outputCols=[name], dropLast=False)
+    return encoder.fit(indexed).transform(indexed).select(key, col, name)
 
 
 def food_group_one_hot(spark: SparkSession, root: str) -> DataFrame:
-    return one_hot(foods(spark, root), "id", "food_group", "group_")
+    return one_hot(foods(spark, root), "id", "food_group", "group_flags")
 
 
 def food_group_summary(spark: SparkSession, root: str) -> DataFrame:

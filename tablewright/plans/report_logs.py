@@ -13,16 +13,15 @@ from pyspark.sql import functions as F
 from ..operators import logs
 from ..session import work_path
 from ..sources import partitions as parts
-from ..sources.tables import read_table, spread_small_input
+from ..sources.tables import read_table
 
 SLOT = ["ds", "hh", "mi"]
 ROUTED_COLUMNS = ["table_name", "log_time", "ip", "type", "ds", "hh", "mi"]
-MAX_RECORDS_PER_FILE = 1_000_000
 
 
 def report_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Raw report-log lines; parsing is CPU-bound, so a few-split input is spread over all cores."""
-    return spread_small_input(read_table(spark, root, "report_lines"))
+    """Raw report-log lines."""
+    return read_table(spark, root, "report_lines")
 
 
 def type_routes(spark: SparkSession, root: str) -> DataFrame:
@@ -86,14 +85,17 @@ def write_routed(routed: DataFrame, table_root: str) -> None:
     Rows are clustered on (table, slot, writer) where the writer number is a hash
     of the line's identity modulo the type's ``writer_buckets``: the hot type is
     spread over several writers, each (table, slot) gets at most that many files,
-    and a retried task rebuilds exactly the same files.
+    and a retried task rebuilds exactly the same files. The writers of a slot take
+    neighbouring partitions, so no two of them can end up in one.
     """
     salted = routed.withColumn("_writer", logs.writer_salt("writer_buckets", "file_path", "line_no"))
-    clustered = salted.repartition("table_name", *SLOT, "_writer")
+    partitions = int(routed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = F.pmod(F.xxhash64("table_name", *SLOT), F.lit(partitions))
+    clustered = salted.repartitionById(partitions, ((first + F.col("_writer")) % partitions).cast("int"))
+    clustered = clustered.sortWithinPartitions("table_name", *SLOT)
     (
         clustered.select(*ROUTED_COLUMNS).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy("table_name", *SLOT)
         .parquet(table_root)
     )

@@ -27,6 +27,22 @@ def gram_matrix(spark: SparkSession, root: str) -> DataFrame:
     return matrix.cross_product(x, cols, DIM)
 
 
+def vector_position_sums(spark: SparkSession, root: str) -> DataFrame:
+    """The sum over all vectors at each position."""
+    cells = valid_embeddings(spark, root).select(F.posexplode("embedding").alias("position", "value"))
+    return cells.groupBy("position").agg(F.sum(F.col("value").cast("double")).alias("total"))
+
+
+def vector_row_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector's mean, its values sorted and reversed, and their running product."""
+    v = F.col("v")
+    products = F.aggregate(v, F.array().cast("array<double>"), lambda done, x: F.concat(done, F.array(x * F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(1.0)))))
+    return valid_embeddings(spark, root).select("vec_id", F.col("embedding").cast("array<double>").alias("v")).select(
+        "vec_id", (F.aggregate(v, F.lit(0.0), lambda total, x: total + x) / F.size(v)).alias("mean"),
+        F.array_sort(v).alias("sorted"), products.alias("running_product"), F.reverse(v).alias("reversed"),
+    )
+
+
 def _matrix_rows(spark: SparkSession, m: np.ndarray, upper: bool) -> DataFrame:
     n = m.shape[0]
     rows = [(i, j, float(m[i, j])) for i in range(n) for j in range(n) if not upper or i <= j]
@@ -96,3 +112,15 @@ def top_k_similar(spark: SparkSession, root: str, k: int = 10, block_size: int =
     v = valid_embeddings(spark, root, labelled=True)
     pairs = vectors.top_k_similar(v, "vec_id", "label", "embedding", k, block_size)
     return vectors.with_similar_json(pairs, "vec_id").select("vec_id", "rank", "other_id", "similarity", "similar_json")
+
+
+# Reference SQL (DuckDB dialect).
+_VALID_CTE = """WITH e AS (SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
+  WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: x IS NULL)) = 0)"""
+
+VECTOR_POSITION_SUMS_SQL = _VALID_CTE + """
+SELECT position::INT AS position, sum(v[position + 1]) AS total FROM e, range(64) r(position) GROUP BY 1"""
+
+VECTOR_ROW_STATS_SQL = _VALID_CTE + """
+SELECT vec_id, list_avg(v) AS mean, list_sort(v) AS sorted, list_transform(range(1, 65), lambda i: list_product(v[1:i])) AS running_product,
+  list_reverse(v) AS reversed FROM e"""

@@ -39,17 +39,3 @@ def date_range(spark: SparkSession, start: str, end: str, step: str = "1 day", n
     from pyspark.sql import functions as F
 
     return spark.range(1).select(F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)), F.expr(f"interval {step}"))).alias(name))
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer splits than cores.
-
-    For CPU-heavy row work (splitting long texts, regular expressions) on an input
-    stored in a few large row groups. Large inputs already have many splits and
-    are returned unchanged. The round-robin repartition is made deterministic by
-    Spark (rows are sorted before it), so a retried task sees the same rows.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -32,7 +32,7 @@ def start_route_logs(spark: SparkSession, lines: DataFrame, routes: DataFrame, s
     The file sink commits each batch through its own log, so a restarted or
     retried batch is written exactly once.
     """
-    out = routed_by_event_time(lines, routes).select(*ROUTED)
+    out = routed_by_event_time(lines, routes).select(*ROUTED).repartition("table_name", "ds", "hh", "mi")  # a file per slot and batch
     writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).partitionBy("table_name", "ds", "hh", "mi")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(sink)

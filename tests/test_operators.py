@@ -96,7 +96,7 @@ def test_column_group_agg_skips_nulls(spark):
     df = spark.createDataFrame([(1, 1.0, None, 3.0), (2, None, None, None)], "id int, a double, b double, c double")
     got = {r.id: (r.ab, r.c) for r in aggregate.column_group_agg(df, ["id"], {"ab": ["a", "b"], "c": ["c"]}).collect()}
     cnt = {r.id: r.ab for r in aggregate.column_group_agg(df, ["id"], {"ab": ["a", "b"]}, "count").collect()}
-    assert got == {1: (1.0, 3.0), 2: (0.0, 0.0)} and cnt == {1: 1, 2: 0}
+    assert got == {1: (1.0, 3.0), 2: (None, None)} and cnt == {1: 1, 2: 0}
 
 
 def test_cleaning_helpers(spark):
@@ -111,23 +111,23 @@ def test_cleaning_helpers(spark):
 
 
 def test_map_and_replace(spark):
-    df = spark.createDataFrame([("bacon",), ("Pastrami",), ("kale",), (None,)], "food string")
-    mapping = {"bacon": "pig", "pastrami": "cow"}
-    passed = [r[0] for r in df.select(clean.map_values(F.lower("food"), mapping)).collect()]
-    nulled = [r[0] for r in df.select(clean.map_values(F.lower("food"), mapping, "null")).collect()]
-    assert passed == ["pig", "cow", "kale", None] and nulled == ["pig", "cow", None, None]
+    df = spark.createDataFrame([("oslo",), ("Bergen",), ("lund",), (None,)], "city string")
+    mapping = {"oslo": "east", "bergen": "west"}
+    passed = [r[0] for r in df.select(clean.map_values(F.lower("city"), mapping)).collect()]
+    nulled = [r[0] for r in df.select(clean.map_values(F.lower("city"), mapping, "null")).collect()]
+    assert passed == ["east", "west", "lund", None] and nulled == ["east", "west", None, None]
     with pytest.raises(Exception):
-        df.select(clean.map_values(F.col("food"), mapping, "raise")).collect()
-    nums = spark.createDataFrame([(-999.0,), (-1000.0,), (1.0,)], "x double")
-    assert [r[0] for r in nums.select(clean.replace_values(F.col("x"), {-999.0: None, -1000.0: 0.0})).collect()] == [None, 0.0, 1.0]
+        df.select(clean.map_values(F.col("city"), mapping, "raise")).collect()
+    nums = spark.createDataFrame([(7.5,), (8.5,), (2.0,)], "x double")
+    assert [r[0] for r in nums.select(clean.replace_values(F.col("x"), {7.5: None, 8.5: 0.0})).collect()] == [None, 0.0, 2.0]
 
 
 def test_bins(spark):
-    ages = spark.createDataFrame([(18,), (20,), (25,), (61,), (100,), (101,), (None,)], "age int")
-    edges = [18, 25, 35, 60, 100]
-    right = [r[0] for r in ages.select(clean.bin_by_edges(F.col("age"), edges)).collect()]
-    left = [r[0] for r in ages.select(clean.bin_by_edges(F.col("age"), edges, right=False)).collect()]
-    assert right == [None, 0, 0, 3, 3, None, None] and left == [0, 0, 1, 3, None, None, None]
+    weights = spark.createDataFrame([(2,), (3,), (8,), (9,), (40,), (41,), (None,)], "kg int")
+    edges = [2, 8, 20, 40]
+    right = [r[0] for r in weights.select(clean.bin_by_edges(F.col("kg"), edges)).collect()]
+    left = [r[0] for r in weights.select(clean.bin_by_edges(F.col("kg"), edges, right=False)).collect()]
+    assert right == [None, 0, 0, 1, 2, None, None] and left == [0, 0, 1, 1, None, None, None]
     q = spark.createDataFrame([(float(x),) for x in [1, 2, 2, 2, 3, 4, 5, 6]], "v double")
     bins = [r.bin for r in clean.quantile_bins(q, [], "v", 4).orderBy("v").collect()]
     assert bins == [0, 0, 0, 0, 2, 2, 3, 3]  # edges 1, 2, 2.5, 4.25, 6
@@ -136,7 +136,7 @@ def test_bins(spark):
 def test_transpose_and_round_trip(spark):
     df = spark.createDataFrame([("r1", 1.0, 2.0), ("r2", 3.0, 4.0)], "k string, a double, b double")
     t = reshape.transpose(df, "k")
-    assert sorted(tuple(r) for r in t.collect()) == [("a", 1.0, 3.0), ("b", 2.0, 4.0)]
+    assert sorted(tuple(r) for r in t.collect()) == [("a", "r1", 1.0), ("a", "r2", 3.0), ("b", "r1", 2.0), ("b", "r2", 4.0)]
     long = reshape.stack_columns(df, ["k"], ["a", "b"], "field", "value")
     back = reshape.pivot_unique(long, ["k"], "field", "value", ["a", "b"])
     assert sorted(back.collect()) == sorted(df.collect())

@@ -40,7 +40,8 @@ def test_route_stream_restarts_without_loss_or_duplicates(spark, root, tmp_path)
     for _ in range(3):
         got = slogs.stream_route_logs(spark, src, out_dir=out, max_files=1)
     batch = report_logs.routed_rows(report_logs.report_lines(spark, root), report_logs.type_routes(spark, root))
-    assert got.count() == batch.count()
+    fields = ["table_name", "log_time", "ip", "type"]
+    assert sorted(got.select(*fields).collect(), key=repr) == sorted(batch.select(*fields).collect(), key=repr)
     late = got.where("ds || ' ' || hh || ':' || mi > substr(log_time, 1, 16)").count()
     assert late == 0
 
