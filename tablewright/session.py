@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -29,17 +29,21 @@ def build_session(master: str | None = None, app_name: str = "tablewright", conf
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and job outputs.
 
-    The cluster names it in ``spark.checkpoint.dir``; the warehouse folder is the
-    fallback when no checkpoint folder is configured.
+    The cluster names it in ``spark.checkpoint.dir``, or the caller in ``setCheckpointDir``. Where
+    neither is set, as in tests, it is the warehouse folder, which all executors share too.
     """
-    for key in ("spark.checkpoint.dir", "spark.sql.warehouse.dir"):
-        value = spark.conf.get(key, None)
-        if value:
-            return value.rstrip("/")
-    checkpoint = spark.sparkContext.getCheckpointDir()
-    if checkpoint:
-        return checkpoint.rstrip("/")
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir", None)
+    if not found:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    return found.rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read from there, so that what follows survives lost executors."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+    return df.checkpoint()
 
 
 def work_path(spark: SparkSession, name: str) -> str:
