@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
+
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the smallest node reachable) for every node of ``edges`` (a, b).
@@ -14,9 +16,9 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     with very many links are formed on all tasks first. Each round is written to the shared
     checkpoint folder, so a lost executor costs at most one round.
     """
-    both = edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct().checkpoint()
+    both = checkpointed(edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct())
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
-    labels = labels.select("node", F.least("node", "near").alias("component")).checkpoint()
+    labels = checkpointed(labels.select("node", F.least("node", "near").alias("component")))
     while True:
         near = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
         # The label of a node also learns what the node has seen, so whole trees merge at once.
@@ -24,7 +26,8 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
         roots = seen.groupBy(F.col("component").alias("node")).agg(F.min("best").alias("hooked"))
         hooked = seen.join(roots, "node", "left").select("node", "component", F.least("best", F.coalesce("hooked", "best")).alias("best"))
         jump = hooked.select(F.col("node").alias("best"), F.col("best").alias("further"))
-        after = hooked.join(jump, "best", "left").select("node", F.least("best", F.coalesce("further", "best")).alias("next"), "component").checkpoint()
+        after = hooked.join(jump, "best", "left").select("node", F.least("best", F.coalesce("further", "best")).alias("next"), "component")
+        after = checkpointed(after)
         changed = after.where("next <> component").limit(1).count()
         labels = after.select("node", F.col("next").alias("component"))
         if not changed:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
 from . import bytetext as bt
 from .suffixes import suffix_array
 
@@ -165,7 +166,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     pending = None
     for block in _blocks(benchmark, item_col, most):
         if pending is not None:
-            state = state.mapInArrow(search(pending, False), state.schema).checkpoint()
+            state = checkpointed(state.mapInArrow(search(pending, False), state.schema))
             pending.unpersist()
         pending = spark.sparkContext.broadcast(block)
     schema = f"id {kind}, n_words long, n_hit long, longest_run long, first_hit long, items array<string>"

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
 from . import bytetext as bt
 from .pieces import meet_in_buckets
 from .suffixes import END, RunLengthIndex
@@ -173,9 +174,9 @@ def drop_repeated_passages(docs: DataFrame, width: int = 100, id_col: str = "doc
     if not twice.isEmpty():  # else no text needs to move for this
         unique = unique.join(twice, "id", "left_anti")
     found = unique.mapInArrow(lambda b: _anchored(b, width), "anchor long, body long, id long, span long")
-    settled = (
+    settled = checkpointed(
         found.repartition("anchor").sortWithinPartitions("anchor", "body", "id", "span")
-        .mapInArrow(_settle, "anchor long, id long, start long, n int, copy boolean").checkpoint()
+        .mapInArrow(_settle, "anchor long, id long, start long, n int, copy boolean")
     )
 
     texts = rows.where(F.col("id").isNotNull()).repartition("id")  # both joins below read this one exchange

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
+
 #: Bundles of a full size, places that tie bundles on their own, and rows in a run of slots.
 BUNDLES, LANES, RUN = 65_536, 4_096, 100_000
 
@@ -56,20 +58,20 @@ def balanced_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id") ->
     particular order. A group larger than a fair share fills its shard alone.
     """
     text = F.coalesce("text", F.lit(""))
-    slim = docs.select(
+    slim = checkpointed(docs.select(
         F.col(id_col).alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.xxhash64(text).alias("h1"), F.xxhash64(F.lit("second"), text).alias("h2"),
-    ).checkpoint()
+    ))
     groups = slim.groupBy("h1", "h2").agg(F.sum("size").alias("bytes"))
     whole = slim.agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).first()
     full = max(1, (whole.bytes or 0) // BUNDLES)
 
     lane = Window.partitionBy("lane").orderBy("h1", "h2").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     small = F.col("bytes") < full
-    tied = groups.withColumn("lane", F.pmod("h1", F.lit(LANES))).select(
+    tied = checkpointed(groups.withColumn("lane", F.pmod("h1", F.lit(LANES))).select(
         "h1", "h2", "bytes", "lane",
         F.when(small, F.floor((F.sum(F.when(small, F.col("bytes")).otherwise(0)).over(lane) - 1) / full)).otherwise(-F.row_number().over(lane)).cast("long").alias("bundle"),
-    ).checkpoint()
+    ))
 
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [b for b in batches if b.num_rows]
@@ -81,7 +83,8 @@ def balanced_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id") ->
     bundles = tied.groupBy("lane", "bundle").agg(F.sum("bytes").alias("bytes")).repartition(1)
     shard_of = bundles.mapInArrow(divide, "lane long, bundle long, shard int")
     placed = slim.join(tied.join(shard_of, ["lane", "bundle"]).select("h1", "h2", "shard"), ["h1", "h2"])
-    placed = placed.withColumn("run", F.pmod(F.xxhash64("id", "text_crc32"), F.lit(-(-whole.rows // RUN) or 1))).select("id", "size", "text_crc32", "shard", "run").checkpoint()
+    run = F.pmod(F.xxhash64("id", "text_crc32"), F.lit(-(-whole.rows // RUN) or 1))
+    placed = checkpointed(placed.select("id", "size", "text_crc32", "shard", run.alias("run")))
 
     before = Window.partitionBy("shard").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy("shard", "run").count().select("shard", "run", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))

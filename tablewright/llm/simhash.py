@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
 from . import bytetext as bt
 from .components import smallest_reachable
 from .pieces import meet_in_buckets
@@ -212,7 +213,7 @@ def near_copies(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col: str
     space) share the fingerprint zero and are linked like any others. Ids that are null never
     name a component.
     """
-    prints = with_fingerprint(docs, shingle, id_col).select(F.col(id_col).alias("id"), "fingerprint").checkpoint()
+    prints = checkpointed(with_fingerprint(docs, shingle, id_col).select(F.col(id_col).alias("id"), "fingerprint"))
     first = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
     links = close_pairs(prints, radius).distinct()
     for end in ("a", "b"):
