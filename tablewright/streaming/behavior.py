@@ -40,7 +40,7 @@ def stream_dedup(spark: SparkSession, root: str, out_dir: str | None = None, max
     sink = f"{out}/changes"
     query = (
         best.writeStream.outputMode("update").option("checkpointLocation", f"{out}/checkpoint")
-        .foreachBatch(lambda df, batch_id: io.write_change_log(df, batch_id, sink))
+        .foreachBatch(lambda df, batch_id: io.write_change_log(df, batch_id, sink, ["id", "slot_start"]))
         .trigger(availableNow=True).start()
     )
     io.run_to_end(query)

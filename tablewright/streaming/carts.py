@@ -97,7 +97,7 @@ def stream_cart_state(spark: SparkSession, root: str, out_dir: str | None = None
     sink = f"{out}/changes"
     query = (
         cart_line_updates(events).writeStream.outputMode("update").option("checkpointLocation", f"{out}/checkpoint")
-        .foreachBatch(lambda df, batch_id: io.write_change_log(df, batch_id, sink))
+        .foreachBatch(lambda df, batch_id: io.write_change_log(df, batch_id, sink, ["user_id", "item_id"]))
         .trigger(availableNow=True).start()
     )
     io.run_to_end(query)

@@ -31,22 +31,41 @@ def stream_table(spark: SparkSession, root: str, name: str, schema: str, max_fil
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
-def write_change_log(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch of changed rows under ``batch_id=N``.
+COMPACT_EVERY = 16
 
-    A replayed batch overwrites its own folder, so retries never duplicate rows
-    and a later batch never erases an earlier one.
+
+def write_change_log(batch: DataFrame, batch_id: int, path: str, keys: list[str], compact_every: int = COMPACT_EVERY) -> None:
+    """Write one micro-batch of changed rows, and every so often the current rows as a new base.
+
+    Readers need the last base and the changes after it, so neither reading nor the log's
+    live part grows with the number of batches, and no batch rewrites the whole table but each
+    ``compact_every``-th. A replayed batch overwrites its own folder, so retries never duplicate
+    rows and a later batch never erases an earlier one.
     """
-    batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
+    _write_part(batch, batch_id, path, base=False)
+    if (batch_id + 1) % compact_every == 0:
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema)
+        _write_part(latest_rows(batch.sparkSession, path, schema, keys, until=batch_id), batch_id, path, base=True)
+
+
+def _write_part(rows: DataFrame, batch_id: int, path: str, base: bool) -> None:
+    rows.withColumn("base", F.lit(base)).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
-    ).partitionBy("batch_id").parquet(path)
+    ).partitionBy("base", "batch_id").parquet(path)
+
 
+def latest_rows(spark: SparkSession, path: str, schema: str, keys: list[str], until: int | None = None) -> DataFrame:
+    """The current row of every key: its newest version in the last base and the changes after it.
 
-def latest_rows(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
-    """The newest version of every key in a change log (the row of the greatest batch id)."""
-    changes = spark.read.schema(schema + ", batch_id bigint").option("basePath", path).parquet(path)
-    fields = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    return latest_per_key(changes, keys, ["batch_id"], fields).drop("_rows")
+    With ``until``, the rows as they were after that batch.
+    """
+    log = spark.read.schema(schema + ", base boolean, batch_id bigint").option("basePath", path).parquet(path)
+    if until is not None:
+        log = log.where(F.col("batch_id") < until).unionByName(log.where((F.col("batch_id") == until) & ~F.col("base")))
+    start = log.where("base").agg(F.max("batch_id")).first()[0]
+    live = log.where(~F.col("base")) if start is None else log.where((F.col("base") & (F.col("batch_id") == start)) | (~F.col("base") & (F.col("batch_id") > start)))
+    fields = [c for c in live.columns if c not in keys and c not in ("base", "batch_id")]
+    return latest_per_key(live, keys, ["batch_id"], fields).drop("_rows")
 
 
 def run_to_end(query: StreamingQuery) -> None:

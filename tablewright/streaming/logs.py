@@ -68,7 +68,7 @@ def stream_slot_counts(spark: SparkSession, root: str, out_dir: str | None = Non
     sink = f"{out}/changes"
     query = (
         counts.writeStream.outputMode("update").option("checkpointLocation", f"{out}/checkpoint")
-        .foreachBatch(lambda df, batch_id: io.write_change_log(df, batch_id, sink))
+        .foreachBatch(lambda df, batch_id: io.write_change_log(df, batch_id, sink, ["window_start", "type"]))
         .trigger(availableNow=True).start()
     )
     io.run_to_end(query)

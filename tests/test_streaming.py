@@ -5,6 +5,7 @@ import shutil
 from tablewright.plans import behavior, carts, report_logs
 from tablewright.streaming import behavior as sbehavior
 from tablewright.streaming import carts as scarts
+from tablewright.streaming import io
 from tablewright.streaming import logs as slogs
 
 
@@ -68,3 +69,13 @@ def test_dedup_stream_keeps_earliest(spark, root, tmp_path):
         F.min(F.struct("_ts", "funnel_rank", "type")).alias("b"))
     want = best.select("id", F.col("w.start").cast("timestamp_ntz").alias("slot_start"), F.col("b._ts").alias("log_time"), F.col("b.type").alias("type"))
     assert sorted(got.drop("ip").collect()) == sorted(want.collect())
+
+
+def test_change_log_gives_the_current_rows_after_every_batch(spark, tmp_path):
+    schema, path, current = "k long, v string", str(tmp_path / "log"), {}
+    for batch in range(7):
+        changes = {k: f"{batch}-{k}" for k in range(batch % 3, 10, 3)}
+        for _ in range(2 if batch in (3, 4) else 1):  # two batches are replayed
+            io.write_change_log(spark.createDataFrame(list(changes.items()), schema), batch, path, ["k"], compact_every=2)
+        current |= changes
+        assert {r.k: r.v for r in io.latest_rows(spark, path, schema, ["k"]).collect()} == current
