@@ -77,8 +77,8 @@ def _r_of(x: np.ndarray, d: int) -> np.ndarray:
 def tall_r(df: DataFrame, cols: list[str], d: int, fan_in: int = 64) -> np.ndarray:
     """R factor (d x d, upper triangular, non-negative diagonal) with R^T R = X^T X.
 
-    Each partition factors its rows; partial R's are grouped ``fan_in`` at a time,
-    stacked and factored again; the last few are merged on the driver.
+    Each partition factors its rows; partial R's are stacked ``fan_in`` at a time and factored
+    again, level by level, until one level is left for the driver to merge.
     """
 
     def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -89,14 +89,18 @@ def tall_r(df: DataFrame, cols: list[str], d: int, fan_in: int = 64) -> np.ndarr
         yield pd.DataFrame({"row": [list(map(float, r)) for r in stack]})
 
     partial = df.mapInPandas(local, "row array<double>")
-    grouped = partial.withColumn("_g", F.pmod(F.spark_partition_id(), F.lit(fan_in)))
+    stacks = df.rdd.getNumPartitions()
+    level = partial.withColumn("_g", F.spark_partition_id())
 
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
         rows = np.array([np.asarray(r, dtype=np.float64) for r in pdf["row"]]) if len(pdf) else np.zeros((0, d))
         r = _r_of(rows, d)
-        return pd.DataFrame({"row": [list(map(float, x)) for x in r]})
+        return pd.DataFrame({"row": [list(map(float, x)) for x in r], "_g": pdf["_g"].iloc[0]})
 
-    merged = grouped.groupBy("_g").applyInPandas(merge, "row array<double>").collect()
+    while stacks > fan_in:
+        level = level.withColumn("_g", F.floor(F.col("_g") / fan_in).cast("int")).groupBy("_g").applyInPandas(merge, "row array<double>, _g int")
+        stacks = -(-stacks // fan_in)
+    merged = level.collect()
     rows = np.array([r["row"] for r in merged], dtype=np.float64) if merged else np.zeros((0, d))
     r = _r_of(rows, d)
     if r.shape[0] < d:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.strings import split_ws
@@ -61,22 +61,20 @@ def lm_windows(stream: DataFrame, lanes: int, steps_len: int) -> DataFrame:
     )
 
 
-def word_pairs(docs: DataFrame, key: str, text: str, vocab: DataFrame, size: int) -> DataFrame:
-    """Consecutive word pairs of each document as token ids (a, b).
+def pair_counts(docs: DataFrame, text: str, train: Column, vocab: DataFrame, size: int) -> DataFrame:
+    """How often each pair of neighbouring token ids (a, b) occurs in ``train`` documents and in the others.
 
-    Pairs are formed inside each row by zipping the word array with its own tail,
-    so no document is regrouped by a shuffle; ids come from joins with the
-    ``size``-row vocabulary (broadcast when its measured size allows).
+    Pairs are formed inside each row by zipping the word array with its own tail. They are counted
+    as words first, so the documents are read once and only distinct pairs meet the vocabulary.
     """
-    words = docs.select(key, split_ws(F.col(text)).alias("_w"))
-    pairs = words.select(key, F.explode(F.arrays_zip(F.col("_w"), F.slice("_w", 2, 1 << 30))).alias("_p")).where(
-        F.col("_p._w").isNotNull() & F.col("_p.1").isNotNull()
-    )
-    pairs = pairs.select(key, F.col("_p._w").alias("_a"), F.col("_p.1").alias("_b"))
+    words = docs.select(train.alias("_t"), split_ws(F.col(text)).alias("_w"))
+    pairs = words.select("_t", F.explode(F.arrays_zip(F.col("_w"), F.slice("_w", 2, 1 << 30))).alias("_p"))
+    pairs = pairs.select("_t", F.col("_p._w").alias("_a"), F.col("_p.1").alias("_b")).where("_a is not null and _b is not null")
+    counted = pairs.groupBy("_a", "_b").agg(F.count_if("_t").alias("train"), F.count_if(~F.col("_t")).alias("test"))
     va = vocab.select(F.col("word").alias("_a"), F.col("token_id").alias("a"))
     vb = vocab.select(F.col("word").alias("_b"), F.col("token_id").alias("b"))
-    out = pairs.join(va, "_a", "left").join(vb, "_b", "left")
-    return out.select(key, F.coalesce("a", F.lit(size)).cast("int").alias("a"), F.coalesce("b", F.lit(size)).cast("int").alias("b"))
+    ids = [F.coalesce(c, F.lit(size)).cast("int").alias(c) for c in ("a", "b")]
+    return counted.join(va, "_a", "left").join(vb, "_b", "left").groupBy(*ids).agg(F.sum("train").alias("train"), F.sum("test").alias("test"))
 
 
 def bigrams(tokens: DataFrame, key: str) -> DataFrame:
@@ -87,18 +85,11 @@ def bigrams(tokens: DataFrame, key: str) -> DataFrame:
     )
 
 
-def bigram_perplexity(train_pairs: DataFrame, test_pairs: DataFrame, vocab_ids: int) -> DataFrame:
-    """exp(mean -ln p(b | a)) over test pairs, p = (c(a, b) + 1) / (c(a) + vocab_ids).
-
-    Test pairs are counted per (a, b) before joining to the training counts, so
-    the joins see distinct bigrams rather than occurrences.
-    """
-    pair_counts = train_pairs.groupBy("a", "b").agg(F.count("*").alias("_cab"))
-    first_counts = train_pairs.groupBy("a").agg(F.count("*").alias("_ca"))
-    test = test_pairs.groupBy("a", "b").agg(F.count("*").alias("_m"))
-    joined = test.join(pair_counts, ["a", "b"], "left").join(first_counts, "a", "left")
-    p = (F.coalesce("_cab", F.lit(0)) + 1).cast("double") / (F.coalesce("_ca", F.lit(0)) + vocab_ids).cast("double")
-    agg = joined.agg(F.sum("_m").alias("test_pairs"), F.sum(F.col("_m") * -F.log(p)).alias("_nll"))
+def bigram_perplexity(counts: DataFrame, vocab_ids: int) -> DataFrame:
+    """exp(mean -ln p(b | a)) over test pairs, p = (c(a, b) + 1) / (c(a) + vocab_ids) from the training counts."""
+    first = counts.groupBy("a").agg(F.sum("train").alias("_ca"))
+    p = (F.col("train") + 1).cast("double") / (F.col("_ca") + vocab_ids).cast("double")
+    agg = counts.where("test > 0").join(first, "a").agg(F.sum("test").alias("test_pairs"), F.sum(F.col("test") * -F.log(p)).alias("_nll"))
     return agg.select(
         F.coalesce(F.col("test_pairs"), F.lit(0)).cast("bigint").alias("test_pairs"),
         F.when(F.col("test_pairs") > 0, F.exp(F.col("_nll") / F.col("test_pairs"))).alias("perplexity"),

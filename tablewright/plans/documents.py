@@ -63,10 +63,8 @@ def bigram_perplexity(spark: SparkSession, root: str, vocab_size: int = VOCAB_SI
     """Bigram model on even doc ids, perplexity on odd doc ids (add-one smoothing over V + 1 ids)."""
     docs = documents(spark, root)
     vocab = text.vocabulary(text.word_occurrences(docs, "doc_id", "text"), vocab_size)
-    pairs = text.word_pairs(docs, "doc_id", "text", vocab, vocab_size)
-    train = pairs.where(F.col("doc_id") % 2 == 0)
-    test = pairs.where(F.col("doc_id") % 2 == 1)
-    return text.bigram_perplexity(train, test, vocab_size + 1)
+    counts = text.pair_counts(docs, "text", F.col("doc_id") % 2 == 0, vocab, vocab_size)
+    return text.bigram_perplexity(counts, vocab_size + 1)
 
 
 # Reference SQL (DuckDB dialect) for the e-mail jobs.

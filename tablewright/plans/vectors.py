@@ -97,6 +97,7 @@ def train_classifier(spark: SparkSession, root: str, n: int = 100, reg: float =
     model.write().overwrite().save(f"{out}/model")
     scored = model.transform(valid).select(
         "vec_id", F.col("label").cast("int"), vector_to_array("probability").alias("prob")
+    ).withColumn("prob", F.concat("prob", F.array_repeat(F.lit(0.0), CLASSES - F.size("prob")))  # labels above the highest one trained on
     ).withColumn("predicted", vectors.argmax(F.col("prob")))
     scored.write.mode("overwrite").parquet(f"{out}/validation")
     result = spark.read.parquet(f"{out}/validation")

@@ -122,11 +122,15 @@ def test_sequence_windows_small(spark):
 
 
 def test_bigram_perplexity_small(spark):
+    from pyspark.sql import functions as F
+
     from tablewright.operators import text
 
-    # made-up token pairs for the test
-    train = spark.createDataFrame([(1, 2), (1, 2), (2, 3)], "a int, b int")
-    test = spark.createDataFrame([(1, 2), (2, 1)], "a int, b int")
-    r = text.bigram_perplexity(train, test, 5).first()
-    p1, p2 = (2 + 1) / (2 + 5), (0 + 1) / (1 + 5)
-    assert r.test_pairs == 2 and abs(r.perplexity - np.exp(-(np.log(p1) + np.log(p2)) / 2)) < 1e-12
+    # made-up documents for the test: even ids train, odd ids test; "d" is outside the vocabulary
+    docs = spark.createDataFrame([(0, "a b a"), (2, "a b  c"), (1, "a b a d"), (3, "c"), (4, None)], "doc_id long, t string")
+    vocab = spark.createDataFrame([("a", 0), ("b", 1), ("c", 2)], "word string, token_id int")
+    counts = text.pair_counts(docs, "t", F.col("doc_id") % 2 == 0, vocab, 3)
+    assert {(r.a, r.b): (r.train, r.test) for r in counts.collect()} == {(0, 1): (2, 1), (1, 0): (1, 1), (1, 2): (1, 0), (0, 3): (0, 1)}
+    r = text.bigram_perplexity(counts, 4).first()
+    chances = [(2 + 1) / (2 + 4), (1 + 1) / (2 + 4), (0 + 1) / (2 + 4)]
+    assert r.test_pairs == 3 and abs(r.perplexity - np.exp(-np.mean(np.log(chances)))) < 1e-12

@@ -1,5 +1,6 @@
 import numpy as np
 import pandas as pd
+import pytest
 
 from tablewright.operators import matrix, vectors
 from tablewright.plans import vectors as jobs
@@ -80,8 +81,29 @@ def test_similar_json_in_rank_order(spark, root):
 
 def test_classifier_close_to_converged_fit(spark, root):
     rows = jobs.train_classifier(spark, root).collect()
-    assert len(rows) == 100 and all(abs(sum(r.prob) - 1) < 1e-9 for r in rows)
+    assert len(rows) == 100 and all(len(r.prob) == 10 and abs(sum(r.prob) - 1) < 1e-9 for r in rows)
     assert all(r.predicted == int(np.argmax(r.prob)) for r in rows)
+    data = jobs.valid_embeddings(spark, root, labelled=True).orderBy("vec_id").select("embedding", "label").toPandas()
+    x = np.column_stack([np.stack(data.embedding.to_numpy()).astype(float), np.ones(len(data))])
+    target = np.eye(10)[data.label.to_numpy()]
+    weights, speed = np.zeros((65, 10)), np.zeros((65, 10))
+    rate = 2 / np.linalg.norm(x[100:], 2) ** 2 * len(x[100:])
+    for _ in range(4000):  # gradient steps with momentum on the same objective
+        raw = x[100:] @ weights
+        p = np.exp(raw - raw.max(axis=1, keepdims=True))
+        p /= p.sum(axis=1, keepdims=True)
+        speed = 0.9 * speed - 0.1 * rate * (x[100:].T @ (p - target[100:]) / len(p) + 5e-4 * weights)
+        weights += speed
+    converged = np.mean((x[:100] @ weights).argmax(axis=1) != data.label[:100])
+    assert np.mean([r.predicted != r.label for r in rows]) <= converged + 0.05
+
+
+@pytest.mark.parametrize("fan_in", [2, 3, 64])
+def test_tall_r_in_levels(spark, fan_in):
+    x = np.random.default_rng(2).normal(size=(90, 4))
+    df = spark.createDataFrame([(r.tolist(),) for r in x], "v array<double>").repartition(9)
+    r = matrix.tall_r(df, ["v"], 4, fan_in)
+    assert np.allclose(r.T @ r, x.T @ x) and np.allclose(r, np.triu(r))
 
 
 def test_classification_metrics_small(spark):
