@@ -111,16 +111,15 @@ def top_hosts_per_day(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return ranked.select("dt", F.col("rank").cast("int"), "host", "views")
 
 
-def approx_city_reach(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct cities per (dt, host) with HyperLogLog++ (fixed memory per group).
+def approx_city_reach(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct cities per (dt, host) with HyperLogLog sketches.
 
-    rsd 0.01 gives 16,384 registers, so that even among a hundred thousand groups none is off by
-    5%; small counts fall in the linear-counting range and come out within one.
+    A sketch has at most ``2 ** lg_k`` registers, for an error below 1%, so that even among a
+    hundred thousand groups none is off by 5%. It stays a short list while a host has few cities.
     """
     log = access_log(spark, root).where(F.col("host").isNotNull())
-    return log.groupBy("dt", "host").agg(
-        F.approx_count_distinct("city", rsd).cast("bigint").alias("cities"), F.count("*").alias("views")
-    )
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("city", F.lit(lg_k)))
+    return log.groupBy("dt", "host").agg(F.coalesce(sketch, F.lit(0)).cast("bigint").alias("cities"), F.count("*").alias("views"))
 
 
 def host_name_cleanup(spark: SparkSession, root: str) -> DataFrame:
