@@ -268,6 +268,19 @@ def read_donation_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_null_tokens(spark, path, DONATION_CSV_SCHEMA, ["", "NA"], {"contbr_st": ["-"]})
 
 
+def csv_import_job(spark: SparkSession, path: str, skip: tuple[int, ...] = (0, 2, 3), sep: str = ";", quote: str = '"',
+                   line_end: str = "\n", first: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Import donation files that carry comment lines and declare no types.
+
+    The fields are stored as text once; their types are then found from the stored table.
+    """
+    from ..sources.delimited import read_csv_text, with_found_types
+
+    out = out_dir or work_path(spark, "donations_import")
+    read_csv_text(spark, path, sep, quote, line_end, skip, first).write.mode("overwrite").parquet(out)
+    return with_found_types(spark.read.parquet(out))
+
+
 # Reference SQL (DuckDB dialect) for the deterministic donation jobs.
 _RECODED_CTE = """WITH d AS (
   SELECT *,

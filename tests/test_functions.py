@@ -1,5 +1,6 @@
 """Column helpers and text readers on small inputs built here."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablewright.functions import dates, numbers, regex, strings
@@ -105,3 +106,29 @@ def test_wall_clock_instant_round_trip_in_any_zone(spark):
 
     assert [r[0] for r in got] == texts
     assert [r[1] for r in got] == [calendar.timegm(dt.datetime.strptime(t, "%Y-%m-%d %H:%M:%S").timetuple()) for t in texts]
+
+
+@pytest.mark.parametrize(("quote", "line_end"), [('"', "\n"), ("'", "\r\n")])
+def test_csv_text_over_many_splits_of_a_file(spark, tmp_path, quote, line_end):
+    values = [None, "x;y", 'say "hi"', f"two{line_end}lines{line_end}\"", "it's", " lead "]
+    rows = [(i, values[i % 6], i / 2) for i in range(60)]
+
+    def field(value):
+        text = "" if value is None else str(value)
+        return quote + text.replace(quote, quote * 2) + quote if any(c in text for c in f";{quote}\r\n") else text
+
+    for name, part in (("a", rows[:35]), ("b", rows[35:])):
+        lines = ["# it\"s a comment", "id;name;amount", "# two", "# '\"three", *[";".join(map(field, row)) for row in part]]
+        (tmp_path / f"{name}.csv").write_bytes((line_end.join(lines) + line_end).encode())
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        found = delimited.with_found_types(delimited.read_csv_text(spark, str(tmp_path), ";", quote, line_end, (0, 2, 3)))
+        assert found.dtypes == [("id", "bigint"), ("name", "string"), ("amount", "double")]
+        assert sorted(map(tuple, found.collect())) == rows
+        some = delimited.read_csv_text(spark, str(tmp_path), ";", quote, line_end, (0, 2, 3), first=2)
+        assert sorted(int(r.id) for r in some.collect()) == [0, 1, 35, 36]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
