@@ -59,48 +59,52 @@ def score_dense_softmax(df: DataFrame, key: str, vec: str, weights: list[list[fl
     return probs.select(key, argmax(F.col("prob")).alias("predicted"), "prob")
 
 
-def top_k_similar(df: DataFrame, key: str, group: str, vec: str, k: int, block_size: int = 2048, decimals: int = 4) -> DataFrame:
+def _best(query: np.ndarray, other: np.ndarray, similarity: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` largest similarities of each query, ties by the smaller ``other``."""
+    order = np.lexsort((other, -similarity, query))
+    query, other, similarity = query[order], other[order], similarity[order]
+    keep = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[keep], other[keep], similarity[keep]
+
+
+def top_k_similar(df: DataFrame, key: str, group: str, vec: str, k: int, block_size: int = 32_768, decimals: int = 4, step: int = 1024) -> DataFrame:
     """Each vector's ``k`` most similar vectors (dot product, rounded half-up) within its group.
 
-    Exact and bounded: each group is cut into hash blocks of about ``block_size``
-    rows; every (query block, candidate block) pair of a group is one task that
-    multiplies the two blocks with NumPy and keeps only the top ``k`` per query
-    row. A final per-key top ``k`` merges the block results, so no task ever
-    materialises all pairs of a group, and a large group simply has more blocks.
+    Exact and bounded: each group is cut into hash blocks of about ``block_size`` rows, and every two
+    blocks meet in a task of their own. A row is copied once per block of its group, so
+    blocks are as large as a task holds with ease; the products are formed ``step`` rows at a
+    time, and only the best ``k`` of each query leave the task.
     """
     spark = df.sparkSession
     sizes = {r[0]: r[1] for r in df.groupBy(group).count().collect()}
-    blocks = {g: max(1, -(-n // block_size)) for g, n in sizes.items()}
-    nb_map = F.create_map(*[x for g, b in blocks.items() for x in (F.lit(g), F.lit(b))]) if blocks else None
-    if nb_map is None:
+    if not sizes:
         return spark.createDataFrame([], f"{key} bigint, rank int, other_id bigint, similarity double")
-    base = df.select(F.col(key).alias("_id"), F.col(group).alias("_g"), F.col(vec).cast("array<double>").alias("_v"))
-    base = base.withColumn("_nb", nb_map[F.col("_g")]).withColumn("_b", F.pmod(F.xxhash64("_id"), F.col("_nb")).cast("int"))
-    fan = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
+    blocks = F.create_map(*[F.lit(x) for g, n in sizes.items() for x in (g, -(-n // block_size))])
+    base = df.select(F.col(key).alias("_id"), F.col(group).alias("_g"), F.col(vec).alias("_v"), F.element_at(blocks, F.col(group)).alias("_nb"))
+    base = base.withColumn("_b", F.pmod(F.xxhash64("_id"), F.col("_nb")).cast("int"))
+    fan = F.explode(F.sequence(F.lit(0), F.col("_nb").cast("int") - 1))
     queries = base.select("_g", F.col("_b").alias("_qb"), fan.alias("_cb"), F.lit(True).alias("_q"), "_id", "_v")
     cands = base.select("_g", fan.alias("_qb"), F.col("_b").alias("_cb"), F.lit(False).alias("_q"), "_id", "_v")
     scale = 10.0 ** decimals
 
     def block_top(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["_q"]]
-        c = pdf[~pdf["_q"]]
-        if q.empty or c.empty:
-            return pd.DataFrame({"_id": [], "other_id": [], "similarity": []})
-        qv, cv = np.stack(q["_v"].to_numpy()), np.stack(c["_v"].to_numpy())
-        sims = qv @ cv.T
-        sims = np.sign(sims) * np.floor(np.abs(sims) * scale + 0.5) / scale
-        qid, cid = q["_id"].to_numpy(), c["_id"].to_numpy()
-        sims[qid[:, None] == cid[None, :]] = -np.inf
-        take = min(k, len(cid))
-        out_q, out_c, out_s = [], [], []
-        for row in range(len(qid)):
-            s = sims[row]
-            order = np.lexsort((cid, -s))[:take]
-            order = order[np.isfinite(s[order])]
-            out_q.append(np.full(len(order), qid[row]))
-            out_c.append(cid[order])
-            out_s.append(s[order])
-        return pd.DataFrame({"_id": np.concatenate(out_q), "other_id": np.concatenate(out_c), "similarity": np.concatenate(out_s)})
+        sides = [pdf[pdf["_q"]], pdf[~pdf["_q"]]]
+        found = []
+        if not any(side.empty for side in sides):
+            (ids, vectors), (other_ids, others) = [(side["_id"].to_numpy(), np.stack(side["_v"].to_numpy()).astype(np.float64)) for side in sides]
+            for start in range(0, len(ids), step):
+                own, best = ids[start : start + step], []
+                for first in range(0, len(other_ids), 4 * step):
+                    near = other_ids[first : first + 4 * step]
+                    sims = vectors[start : start + step] @ others[first : first + 4 * step].T
+                    sims = np.sign(sims) * np.floor(np.abs(sims) * scale + 0.5) / scale
+                    sims[own[:, None] == near[None, :]] = -np.inf
+                    least = np.partition(sims, -min(k, len(near)), axis=1)[:, -min(k, len(near))]
+                    row, column = np.nonzero((sims >= least[:, None]) & (sims > -np.inf))
+                    best.append(_best(own[row], near[column], sims[row, column], k))
+                found.append(_best(*map(np.concatenate, zip(*best)), k))
+        columns = map(np.concatenate, zip(*found)) if found else ([], [], [])
+        return pd.DataFrame(dict(zip(("_id", "other_id", "similarity"), columns)))
 
     partial = queries.unionByName(cands).groupBy("_g", "_qb", "_cb").applyInPandas(
         block_top, "_id bigint, other_id bigint, similarity double"

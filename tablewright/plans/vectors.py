@@ -108,7 +108,7 @@ def train_classifier(spark: SparkSession, root: str, n: int = 100, reg: float =
     return result.select("vec_id", "label", "predicted", "prob")
 
 
-def top_k_similar(spark: SparkSession, root: str, k: int = 10, block_size: int = 2048) -> DataFrame:
+def top_k_similar(spark: SparkSession, root: str, k: int = 10, block_size: int = 32_768) -> DataFrame:
     """Each vector's ``k`` most similar same-label vectors (rounded dot product), also as a JSON array."""
     v = valid_embeddings(spark, root, labelled=True)
     pairs = vectors.top_k_similar(v, "vec_id", "label", "embedding", k, block_size)
