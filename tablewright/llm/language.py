@@ -76,7 +76,8 @@ class LanguageCodes:
 def learn_languages(examples: DataFrame, per_language: int = 2000) -> LanguageCodes:
     """Fit the classifiers to rows (text, lang), to about ``per_language`` rows of each language.
 
-    The rows are chosen by a hash of the text, so the model is the same for any partitioning.
+    The rows are chosen by a hash of the text, so the model is the same for any partitioning. A
+    text with many copies counts once.
     Rows without a language or text teach nothing.
     """
     examples = examples.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
@@ -85,7 +86,7 @@ def learn_languages(examples: DataFrame, per_language: int = 2000) -> LanguageCo
     if not languages:
         return LanguageCodes([], np.zeros((0, 0)), np.zeros((0, BUCKETS)), np.ones(0), np.ones(0))
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, per_language / counts[lang]))])
-    sample = examples.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.element_at(share, F.col("lang")) * 1_000_000)
+    sample = examples.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.element_at(share, F.col("lang")) * 1_000_000).distinct()
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(languages), BUCKETS), np.int64)

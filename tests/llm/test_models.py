@@ -74,6 +74,15 @@ def test_quality_of_held_out_rows(spark):
     assert factorisation.score_quality(docs, untaught).first().score == 0.5
 
 
+def test_copies_of_a_text_teach_nothing_new(spark):
+    once = spark.createDataFrame([(t, lang, int(lang == "aa")) for t, lang in dict(sentences(60, 6)).items()], "text string, lang string, label int")
+    often = once.union(once.limit(1).crossJoin(spark.range(50)).drop("id"))
+    one, other = (factorisation.learn_quality(x, "label").table for x in (once, often))
+    assert np.array_equal(one, other)
+    one, other = (language.learn_languages(x).weights for x in (once, often))
+    assert np.array_equal(one, other)
+
+
 def test_differencing_balances_better_than_its_largest_gap():
     rng = random.Random(5)
     for n in (0, 1, 3, 50, 400):
