@@ -56,8 +56,7 @@ def load_daily_bars(spark: SparkSession, root: str, out_dir: str | None = None)
     typed.where("valid").withColumn("year", F.year("day")).write.mode("overwrite").partitionBy("year").parquet(f"{out}/bars")
     typed.where("not valid").write.mode("overwrite").parquet(f"{out}/quarantine")
     read = spark.read.schema(typed.schema)  # either folder may hold no row, and so no file
-    result = read.parquet(f"{out}/bars").unionByName(read.parquet(f"{out}/quarantine"))
-    return result.select("symbol", "day", *FIELDS, "valid")
+    return read.parquet(f"{out}/bars").select(*typed.columns).union(read.parquet(f"{out}/quarantine"))
 
 
 def daily_returns(spark: SparkSession, root: str) -> DataFrame:
@@ -365,6 +364,9 @@ ret AS (SELECT *, close - prev_close AS diff,
   CASE WHEN prev_close <> 0 AND close / prev_close > 0 THEN ln(close / prev_close) END AS log_return,
   CASE WHEN close - prev_close IS NULL THEN NULL ELSE close - prev_close > 0 END AS gain FROM r)"""
 
+LOAD_DAILY_BARS_SQL = """SELECT *, coalesce(day IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+    AND volume >= 0 AND low <= least(open, close) AND greatest(open, close) <= high, false) AS valid
+FROM (SELECT symbol, try_strptime(day, '%d-%m-%Y')::DATE AS day, open, high, low, close, volume FROM (SELECT DISTINCT * FROM daily_bars))"""
 DAILY_RETURNS_SQL = _RETURNS_CTE + """
 SELECT symbol, day, close, prev_close, diff, simple_return, log_return, gain FROM ret"""
 

@@ -8,6 +8,7 @@ from tablewright.plans import bars
 from tests.oracle import compare
 
 ORACLE = {
+    "load_daily_bars": bars.LOAD_DAILY_BARS_SQL,
     "daily_returns": bars.DAILY_RETURNS_SQL,
     "volatility": bars.VOLATILITY_SQL,
     "vwap": bars.VWAP_SQL,
