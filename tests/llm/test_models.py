@@ -75,8 +75,8 @@ def test_quality_of_held_out_rows(spark):
 
 
 def test_copies_of_a_text_teach_nothing_new(spark):
-    once = spark.createDataFrame([(t, lang, int(lang == "aa")) for t, lang in dict(sentences(60, 6)).items()], "text string, lang string, label int")
-    often = once.union(once.limit(1).crossJoin(spark.range(50)).drop("id"))
+    rows = [(t, lang, int(lang == "aa")) for t, lang in dict(sentences(60, 6)).items()]
+    once, often = (spark.createDataFrame(x, "text string, lang string, label int") for x in (rows, rows + rows[:1] * 50))
     one, other = (factorisation.learn_quality(x, "label").table for x in (once, often))
     assert np.array_equal(one, other)
     one, other = (language.learn_languages(x).weights for x in (once, often))
