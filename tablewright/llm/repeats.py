@@ -1,7 +1,7 @@
 """Removing long passages that stand earlier in the corpus, byte by byte.
 
 A byte goes if it lies in a string of ``width`` bytes that also starts earlier: in a document with
-a smaller id, or further up in the same one.
+a smaller id, or further up in the same one. Documents that share an id follow one another too.
 
 1. Each such string has an anchor, its 32 bytes with the smallest hash. Neighbouring strings with
    one anchor form a fragment. Equal strings have equal anchors, so only fragments with equal
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ..session import checkpointed
 from . import bytetext as bt
 from .pieces import meet_in_buckets
+from .places import with_places
 from .suffixes import END, RunLengthIndex
 
 ANCHOR = 32
@@ -162,24 +163,22 @@ def _compare(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
 def drop_repeated_passages(docs: DataFrame, width: int = 100, id_col: str = "doc_id", most: int = 5000) -> DataFrame:
     """One row per row of ``docs``: id, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (binary, for a cut may part a character).
 
-    Ids are whole numbers. Rows whose id is null or stands on several rows have no place in the
-    order; they stay whole and are compared with none. Null texts are empty. Strings never reach
-    over the end of a document, and all are judged on the text as it came.
+    Ids are whole numbers. Rows with the same id are ordered by a hash of their text, and rows
+    without an id come after all others, so of equal rows one stays whole. Null texts are empty.
+    Strings never reach over the end of a document, and all are judged on the text as it came.
 
-    Documents move once, by id. Besides them only hashes move, for one fragment in about 35 bytes.
+    Documents move once, by id, and before that once more if ids repeat or are missing. Besides them
+    only hashes move, for one fragment in about 35 bytes.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), "text")
-    unique = rows.where(F.col("id").isNotNull())
-    twice = rows.groupBy("id").count().where("count > 1").select("id")
-    if not twice.isEmpty():  # else no text needs to move for this
-        unique = unique.join(twice, "id", "left_anti")
-    found = unique.mapInArrow(lambda b: _anchored(b, width), "anchor long, body long, id long, span long")
+    placed = with_places(docs.select(F.col(id_col).cast("long").alias("name"), "text"), "name", "id")
+    rows = placed.select("id", "text")  # from here on, the id is the place
+    found = rows.mapInArrow(lambda b: _anchored(b, width), "anchor long, body long, id long, span long")
     settled = checkpointed(
         found.repartition("anchor").sortWithinPartitions("anchor", "body", "id", "span")
         .mapInArrow(_settle, "anchor long, id long, start long, n int, copy boolean")
     )
 
-    texts = rows.where(F.col("id").isNotNull()).repartition("id")  # both joins below read this one exchange
+    texts = rows.repartition("id")  # both joins below read this one exchange
     wanted = settled.where("not copy").groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("spans"))
     cut = texts.join(wanted, "id").select("id", F.col("text").cast("binary").alias("text"), F.explode("spans").alias("span")).select(
         "span.anchor", "id", "span.start", F.expr(f"substring(text, cast(span.start as int) + 1, span.n + {width - 1})").alias("piece")
@@ -189,6 +188,7 @@ def drop_repeated_passages(docs: DataFrame, width: int = 100, id_col: str = "doc
 
     spans = settled.where("copy").select("id", "start", "n").unionByName(shared)
     gone = spans.groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+    named = placed.select("id", "name").join(gone, "id", "left")  # names come separately, so that both joins can share the exchange of texts
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bt.slices(batches):
@@ -207,8 +207,7 @@ def drop_repeated_passages(docs: DataFrame, width: int = 100, id_col: str = "doc
             ends = np.concatenate([[0], np.cumsum(size - n_removed)])
             kept = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(data[~removed])]).cast(pa.binary())
             counts = [size, n_removed, np.bincount(bt.owners(begins, offsets), minlength=len(size))]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *map(pa.array, counts), kept], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column("name"), *map(pa.array, counts), kept], ["name", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = texts.join(gone, "id", "left").unionByName(rows.where(F.col("id").isNull()), allowMissingColumns=True)
-    joined = joined.withColumn("spans", F.coalesce("spans", F.array().cast("array<struct<start:long,n:int>>")))
-    return joined.mapInArrow(drop, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col)
+    joined = texts.join(named, "id").withColumn("spans", F.coalesce("spans", F.array().cast("array<struct<start:long,n:int>>")))
+    return joined.mapInArrow(drop, "name long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("name", id_col)

@@ -52,10 +52,22 @@ def test_passages(spark, most):
     assert sum(x[1] for x in expected.values()) > 1000
 
 
-def test_rows_without_a_place_stay_whole(spark):
+def test_repeated_and_missing_ids_take_part(spark):
     passage = "some words that are long enough to be found again in another document of this small table, surely so"
-    rows = [(None, passage), (1, passage), (2, passage), (2, passage + "!"), (3, passage)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    other = passage[::-1]
+    rows = [(None, passage), (1, passage), (2, passage), (2, passage + "!"), (3, passage), (4, other), (4, other), (5, other), (None, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     out = sorted(((r.doc_id or 0, r.n_removed) for r in drop_repeated_passages(docs).collect()))
-    assert out == [(0, 0), (1, 0), (2, 0), (2, 0), (3, len(passage))]
+    n = len(passage)
+    assert out == [(0, n), (0, n), (1, 0), (2, n), (2, n), (3, n), (4, 0), (4, n), (5, n)]
     assert drop_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_table_loaded_twice_loses_the_second_load(spark):
+    texts = [t for t in brute.made_up_texts(60, 11) if t is None or len(t) < 2500]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    once, twice = ([(r.doc_id, r.n_removed, bytes(r.kept)) for r in drop_repeated_passages(spark.createDataFrame(x, "doc_id long, text string")).collect()] for x in (rows, rows + rows))
+    rest = list(twice)
+    for row in once:
+        rest.remove(row)
+    assert len(rest) == len(rows) and all(len(kept) < 100 for _, _, kept in rest)
