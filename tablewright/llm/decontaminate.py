@@ -173,7 +173,23 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     return state.mapInArrow(search(pending, True), schema).withColumnRenamed("id", id_col)
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` without any benchmark window, in the same columns."""
-    hit = benchmark_overlap(docs, benchmark, id_col).where("n_hit > 0").select(id_col).distinct()
-    return docs.join(hit, id_col, "left_anti").select(*docs.columns)
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, item_col: str = "item_id", most: int = BLOCK_BYTES) -> DataFrame:
+    """The rows of ``docs`` without any benchmark window, in the same columns.
+
+    Each row is judged by its text alone, in the pass that searches it. With several blocks of the
+    benchmark, the rows left travel from pass to pass.
+    """
+    def sift(shared):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in bt.slices(batches):
+                first, hit, _ = find_passages(batch.column("text"), shared.value)
+                yield batch.filter(pa.array(bt.counts_between(hit, first) == 0))
+        return run
+
+    pending = None
+    for block in _blocks(benchmark, item_col, most):
+        if pending is not None:
+            docs = checkpointed(docs.mapInArrow(sift(pending), docs.schema))
+            pending.unpersist()
+        pending = docs.sparkSession.sparkContext.broadcast(block)
+    return docs.mapInArrow(sift(pending), docs.schema)

@@ -139,6 +139,15 @@ def test_benchmark_passages(spark, most):
     assert got == {i: brute.passages(t, named) for i, t in enumerate(texts)}
 
 
+@pytest.mark.parametrize("most", [5, 1 << 20])
+def test_decontamination_goes_by_text(spark, most):
+    rows = [(None, "x a b c"), (None, "clean"), (1, "a b c"), (1, "also clean"), (2, "é ß é"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = decontaminate.remove_contaminated(docs, spark.createDataFrame(ITEMS, "item_id int, text string"), most=most)
+    assert left.schema == docs.schema
+    assert {tuple(r) for r in left.collect()} == {(None, "clean"), (1, "also clean"), (3, None)}
+
+
 def test_decontamination_without_items(spark):
     docs = table(spark, ["a b c", None])
     empty = spark.createDataFrame([], "item_id int, text string")
