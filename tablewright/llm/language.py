@@ -24,11 +24,16 @@ UNKNOWN = "und"
 FOLD = np.where(bt.byte_table(bytes([*range(97, 123), *range(128, 256)])), np.arange(256), 32).astype(np.uint8)[bt.LOWER]
 
 
-def gram_buckets(data: np.ndarray) -> np.ndarray:
-    """The bucket of the four-byte n-gram at each position; it may reach into the next text."""
+def gram_buckets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The bucket of the four-byte n-gram at each position; beyond the end of its text it reads spaces."""
     folded = np.concatenate([FOLD[data], np.full(3, 32, np.uint8)]).astype(np.uint32)
     n = len(data)
-    gram = folded[:n] | folded[1 : n + 1] << np.uint32(8) | folded[2 : n + 2] << np.uint32(16) | folded[3 : n + 3] << np.uint32(24)
+    gram = folded[:n].copy()
+    for k in (1, 2, 3):
+        ahead = folded[k : n + k].copy()
+        last = (offsets[1:, None] - np.arange(1, k + 1)).ravel()  # from here, k bytes on is another text
+        ahead[last[last >= 0]] = 32
+        gram |= ahead << np.uint32(8 * k)
     return (gram * np.uint32(2654435761)) >> np.uint32(16)
 
 
@@ -58,7 +63,7 @@ class LanguageCodes:
         total = np.zeros((len(offsets) - 1, self.code.shape[1]), np.float64)
         full = np.flatnonzero(np.diff(offsets))
         if len(full):
-            buckets = gram_buckets(data)
+            buckets = gram_buckets(data, offsets)
             for bit in range(self.code.shape[1]):
                 total[full, bit] = np.add.reduceat(self.weights[bit][buckets], offsets[full], dtype=np.float64)
         return total / np.maximum(np.diff(offsets), 1)[:, None]
@@ -93,7 +98,7 @@ def learn_languages(examples: DataFrame, per_language: int = 2000) -> LanguageCo
         for batch in bt.slices(batches):
             data, offsets = bt.flat(batch.column("text"))
             row = np.array([languages.index(x) for x in batch.column("lang").to_pylist()])
-            np.add.at(total.reshape(-1), np.repeat(row, np.diff(offsets)) * BUCKETS + gram_buckets(data), 1)
+            np.add.at(total.reshape(-1), np.repeat(row, np.diff(offsets)) * BUCKETS + gram_buckets(data, offsets), 1)
         lang, bucket = np.nonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(lang.astype(np.int32)), pa.array(bucket.astype(np.int32)), pa.array(total[lang, bucket])], ["lang", "bucket", "n"])
 

@@ -29,6 +29,15 @@ def test_languages_of_held_out_rows(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_neighbours_do_not_change_a_text():
+    texts = ["a.", "", "mata", "é", "b", "", "Die tz.", "kilo pana"]
+    weights = np.random.default_rng(1).normal(size=(1, language.BUCKETS)).astype(np.float32)
+    model = language.LanguageCodes(["aa", "bb"], language.codewords(2), weights, np.ones(1), np.ones(1))
+    together = model.margins(*language.bt.flat(pa.array(texts)))
+    alone = [model.margins(*language.bt.flat(pa.array([t]))) for t in texts]
+    assert np.allclose(together, np.concatenate(alone))
+
+
 def test_wrong_bits_are_corrected():
     for n in (2, 4, 5, 12):
         code = language.codewords(n)
