@@ -22,6 +22,7 @@ from ..session import checkpointed
 from . import bytetext as bt
 from .components import smallest_reachable
 from .pieces import meet_in_buckets
+from .places import with_places
 
 # The five primes of XXH64.
 P1, P2, P3, P4, P5 = (np.uint64(p) for p in (
@@ -227,7 +228,11 @@ def near_copies(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col: str
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id names their group of near copies, in the same columns."""
-    groups = near_copies(docs, shingle, radius, id_col)
-    gone = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(gone.distinct(), id_col, "left_anti").select(*docs.columns)
+    """One row of each group of near copies, in the same columns: the one with the smallest id.
+
+    Rows that share an id or have none are told apart by their places, so each group keeps exactly one.
+    """
+    placed = with_places(docs, id_col, "_place")
+    groups = near_copies(placed, shingle, radius, "_place")
+    gone = groups.where(F.col("_place") != F.col("component_id")).select("_place")
+    return placed.join(gone, "_place", "left_anti").select(*docs.columns)

@@ -97,6 +97,13 @@ def test_near_copies(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(expected.values())
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c = "the old mill by the river", "seven ships left the harbour", "nobody has an id for this text"
+    rows = [(1, a), (2, a), (2, b), (3, b), (3, b), (None, a), (None, c), (None, c)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(((r.doc_id or 0, r.text) for r in kept.collect())) == [(0, c), (1, a), (2, b)]
+
+
 @pytest.mark.parametrize("piece", [3, 1000])
 def test_close_pairs_connect_like_all_pairs(spark, piece):
     rng = random.Random(2)
