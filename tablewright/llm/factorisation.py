@@ -114,12 +114,12 @@ def _narrow(docs: DataFrame, numbers: tuple[str, ...], *more: F.Column) -> DataF
 def learn_quality(examples: DataFrame, label: str, numbers: tuple[str, ...] = (), most: int = 4000) -> FactorisationMachine:
     """Fit a machine to rows with ``text``, a 0/1 ``label`` and the numeric columns ``numbers``.
 
-    At most about ``most`` rows are used, chosen by a hash of their text, and read by one task. A
+    At most about ``most`` texts are used, chosen by their hash, and read by one task. A
     text with many copies counts once for each label. Rows without a label teach nothing; without
     any row, every score is 0.5.
     """
     examples = examples.where(F.col(label).isNotNull())
-    share = min(1.0, most / max(examples.count(), 1))
+    share = min(1.0, most / max(examples.select(F.xxhash64("text"), label).distinct().count(), 1))
     chosen = examples.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).dropDuplicates(["text", label])
     columns = [f"number_{i}" for i in range(len(numbers))]
     n_inputs = WORD_BUCKETS + len(STRUCTURE) + len(numbers) + 1

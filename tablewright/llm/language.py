@@ -79,14 +79,14 @@ class LanguageCodes:
 
 
 def learn_languages(examples: DataFrame, per_language: int = 2000) -> LanguageCodes:
-    """Fit the classifiers to rows (text, lang), to about ``per_language`` rows of each language.
+    """Fit the classifiers to rows (text, lang), to about ``per_language`` different texts of each language.
 
-    The rows are chosen by a hash of the text, so the model is the same for any partitioning. A
+    The texts are chosen by a hash of the text, so the model is the same for any partitioning. A
     text with many copies counts once.
     Rows without a language or text teach nothing.
     """
     examples = examples.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
-    counts = {row.lang: row["count"] for row in examples.groupBy("lang").count().collect()}
+    counts = {row.lang: row.texts for row in examples.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts")).collect()}
     languages = sorted(counts)
     if not languages:
         return LanguageCodes([], np.zeros((0, 0)), np.zeros((0, BUCKETS)), np.ones(0), np.ones(0))

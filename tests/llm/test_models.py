@@ -92,6 +92,15 @@ def test_copies_of_a_text_teach_nothing_new(spark):
     assert np.array_equal(one, other)
 
 
+def test_copies_leave_room_for_other_texts(spark):
+    rows = [(t, lang, int(lang == "aa")) for t, lang in dict(sentences(120, 6)).items()]
+    once, often = (spark.createDataFrame(x, "text string, lang string, label int") for x in (rows, rows + rows[:1] * 2000))
+    one, other = (factorisation.learn_quality(x, "label", most=60).table for x in (once, often))
+    assert np.array_equal(one, other) and one.any()
+    one, other = (language.learn_languages(x, per_language=20).weights for x in (once, often))
+    assert np.array_equal(one, other) and one.any()
+
+
 def test_differencing_balances_better_than_its_largest_gap():
     rng = random.Random(5)
     for n in (0, 1, 3, 50, 400):
