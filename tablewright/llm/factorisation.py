@@ -111,16 +111,29 @@ def _narrow(docs: DataFrame, numbers: tuple[str, ...], *more: F.Column) -> DataF
     return docs.select("text", *[F.col(c).cast("double").alias(f"number_{i}") for i, c in enumerate(numbers)], *more)
 
 
-def learn_quality(examples: DataFrame, label: str, numbers: tuple[str, ...] = (), most: int = 4000) -> FactorisationMachine:
+def learn_quality(docs: DataFrame, label: str, numbers: tuple[str, ...] = (), most: int = 4000, labels: DataFrame | None = None, id_col: str = "doc_id") -> FactorisationMachine:
     """Fit a machine to rows with ``text``, a 0/1 ``label`` and the numeric columns ``numbers``.
 
+    The label is a column of ``docs``, or of the table ``labels``, which shares ``id_col`` with it;
+    then only ids and text hashes meet the labels, and texts are fetched for the sample alone.
     At most about ``most`` texts are used, chosen by their hash, and read by one task. A
     text with many copies counts once for each label. Rows without a label teach nothing; without
     any row, every score is 0.5.
     """
-    examples = examples.where(F.col(label).isNotNull())
-    share = min(1.0, most / max(examples.select(F.xxhash64("text"), label).distinct().count(), 1))
-    chosen = examples.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).dropDuplicates(["text", label])
+    hashed = F.xxhash64("text").alias("turn")
+    if labels is None:
+        known = docs.select(hashed, F.col(label).alias("label"))
+    else:
+        known = docs.select(F.col(id_col).alias("id"), hashed).join(labels.select(F.col(id_col).alias("id"), F.col(label).alias("label")), "id")
+    texts = known.where("label is not null").groupBy("turn", "label")
+    share = min(1.0, most / max(texts.count().count(), 1))
+    sampled = F.pmod("turn", F.lit(1_000_000)) < share * 1_000_000
+    if labels is None:
+        rows = _narrow(docs, numbers, F.col(label).cast("double").alias("label"), hashed).where(sampled & F.col("label").isNotNull())
+    else:
+        chosen = texts.agg(F.min("id").alias("id")).where(sampled).select("id", "turn", F.col("label").cast("double"))
+        rows = _narrow(docs, numbers, F.col(id_col).alias("id"), hashed).join(F.broadcast(chosen), ["id", "turn"]).drop("id")  # about ``most`` ids
+    rows = rows.dropDuplicates(["turn", "label"])
     columns = [f"number_{i}" for i in range(len(numbers))]
     n_inputs = WORD_BUCKETS + len(STRUCTURE) + len(numbers) + 1
 
@@ -135,7 +148,6 @@ def learn_quality(examples: DataFrame, label: str, numbers: tuple[str, ...] = ()
             table = FactorisationMachine.fit(x, np.concatenate(labels), n_inputs).table
             yield pa.RecordBatch.from_arrays([pa.array([table.tobytes()], pa.binary())], ["table"])
 
-    rows = _narrow(chosen, numbers, F.col(label).cast("double").alias("label"), F.xxhash64("text").alias("turn"))
     fitted = rows.repartition(1).sortWithinPartitions("turn", "label").drop("turn").mapInArrow(train, "table binary").collect()
     table = np.frombuffer(fitted[0].table, np.float32).reshape(n_inputs, -1) if fitted else np.zeros((n_inputs, 2), np.float32)
     return FactorisationMachine(table)

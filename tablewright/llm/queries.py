@@ -90,7 +90,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """The chance that each document is of good quality, by a model that has not seen the held-out third."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "n_chars")
     labels = read_table(spark, root, "labels").where(_fold(3) != 1).select("doc_id", "quality")
-    machine = learn_quality(docs.join(labels, "doc_id"), "quality", ("n_chars",))
+    machine = learn_quality(docs, "quality", ("n_chars",), labels=labels)
     scored = score_quality(docs, machine, ("n_chars",))
     return scored.select("doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

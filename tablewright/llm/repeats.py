@@ -30,8 +30,6 @@ from .suffixes import END, RunLengthIndex
 ANCHOR = 32
 INDEX_BYTES = 2 << 20
 PLACE_BITS = 24
-#: A span is one number while it travels: its start times this, plus the number of starts in it (negative for a settled copy).
-SPAN = 1 << 10
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -67,7 +65,11 @@ def _fragments(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nd
 
 
 def _anchored(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The fragments of each document. Copies inside one slice are settled here, so that a passage of most documents stays light."""
+    """The fragments of each document. Copies inside one slice are settled here, so that a passage of most documents stays light.
+
+    A span travels as one number: its start times twice the width, plus the number of starts in it
+    (negative for a settled copy), which is always below the width.
+    """
     for batch in bt.slices(batches):
         data, offsets = bt.flat(batch.column("text"))
         step = (1 << PLACE_BITS) - width
@@ -82,11 +84,11 @@ def _anchored(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
         again = np.zeros(len(order), bool)
         again[order[1:]] = body[order[1:]] == body[order[:-1]]
         anchor = np.where(again, bt.mix(body + start.astype(np.uint64)), anchor)  # settled rows need no company
-        columns = [anchor.view(np.int64), body.view(np.int64), doc, start * SPAN + np.where(again, -n, n)]
+        columns = [anchor.view(np.int64), body.view(np.int64), doc, start * 2 * width + np.where(again, -n, n)]
         yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["anchor", "body", "id", "span"])
 
 
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _settle(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """From rows in order of anchor, body, id and start: later copies, and first copies whose anchor has other bodies too."""
     names = ["anchor", "id", "start", "n", "copy"]
     held: list[np.ndarray] | None = None  # the last first copy; what follows decides whether it has company
@@ -98,8 +100,8 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         anchor, body, doc, span = (batch.column(c).to_numpy() for c in ("anchor", "body", "id", "span"))
-        start = (span + SPAN // 2) // SPAN
-        columns = [anchor, body, doc, start, (span - start * SPAN).astype(np.int32)]
+        start = (span + width) // (2 * width)
+        columns = [anchor, body, doc, start, (span - start * 2 * width).astype(np.int32)]
         done = columns[4] < 0
         yield rows(columns, done, True)
         columns = [c[~done] for c in columns]
@@ -161,7 +163,9 @@ def _compare(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
 
 
 def drop_repeated_passages(docs: DataFrame, width: int = 100, id_col: str = "doc_id", most: int = 5000) -> DataFrame:
-    """One row per row of ``docs``: id, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (binary, for a cut may part a character).
+    """Passages of ``width`` bytes (32 at least) and more that stand earlier go.
+
+    Returns one row per row of ``docs``: id, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (binary, for a cut may part a character).
 
     Ids are whole numbers. Rows with the same id are ordered by a hash of their text, and rows
     without an id come after all others, so of equal rows one stays whole. Null texts are empty.
@@ -170,12 +174,14 @@ def drop_repeated_passages(docs: DataFrame, width: int = 100, id_col: str = "doc
     Documents move once, by id, and before that once more if ids repeat or are missing. Besides them
     only hashes move, for one fragment in about 35 bytes.
     """
+    if width < ANCHOR:
+        raise ValueError(f"width must be {ANCHOR} bytes at least")
     placed = with_places(docs.select(F.col(id_col).cast("long").alias("name"), "text"), "name", "id")
     rows = placed.select("id", "text")  # from here on, the id is the place
     found = rows.mapInArrow(lambda b: _anchored(b, width), "anchor long, body long, id long, span long")
     settled = checkpointed(
         found.repartition("anchor").sortWithinPartitions("anchor", "body", "id", "span")
-        .mapInArrow(_settle, "anchor long, id long, start long, n int, copy boolean")
+        .mapInArrow(lambda b: _settle(b, width), "anchor long, id long, start long, n int, copy boolean")
     )
 
     texts = rows.repartition("id")  # both joins below read this one exchange

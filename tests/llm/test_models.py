@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tablewright.llm import factorisation, language, sharding
 from tests.llm import brute
@@ -83,6 +84,15 @@ def test_quality_of_held_out_rows(spark):
     assert factorisation.score_quality(docs, untaught).first().score == 0.5
 
 
+def test_labels_in_a_table_of_their_own(spark):
+    rows = [(i, t, int(lang == "aa"), len(t)) for i, (t, lang) in enumerate(dict(sentences(80, 8)).items())]
+    docs = spark.createDataFrame([*rows, (7, "another text under a known id", None, 3), (None, "no id", None, 1)], "doc_id long, text string, label int, size int")
+    together = factorisation.learn_quality(docs.where("label is not null or doc_id = 7").withColumn("label", F.coalesce("label", F.lit(rows[7][2]))), "label", ("size",))
+    labels = docs.where("label is not null").select("doc_id", F.col("label").alias("good"))
+    apart = factorisation.learn_quality(docs, "good", ("size",), labels=labels)
+    assert np.array_equal(together.table, apart.table) and apart.table.any()
+
+
 def test_copies_of_a_text_teach_nothing_new(spark):
     rows = [(t, lang, int(lang == "aa")) for t, lang in dict(sentences(60, 6)).items()]
     once, often = (spark.createDataFrame(x, "text string, lang string, label int") for x in (rows, rows + rows[:1] * 50))

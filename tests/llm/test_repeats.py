@@ -71,3 +71,20 @@ def test_table_loaded_twice_loses_the_second_load(spark):
     for row in once:
         rest.remove(row)
     assert len(rest) == len(rows) and all(len(kept) < 100 for _, _, kept in rest)
+
+
+@pytest.mark.parametrize("width", [32, 542, 543, 700])
+def test_other_widths(spark, width):
+    rng = random.Random(width)
+    texts = ["".join(rng.choices("abcdefgh ", k=3000)) for _ in range(8)]
+    for n in (width - 1, width, width + 1, 2 * width):
+        a, b = rng.sample(texts, 2)
+        texts.append(b[:500] + a[300 : 300 + n] + b[500:])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in drop_repeated_passages(docs, width).collect()}
+    assert got == plain(dict(enumerate(texts)), width)
+
+
+def test_width_below_an_anchor(spark):
+    with pytest.raises(ValueError, match="32"):
+        drop_repeated_passages(spark.createDataFrame([], "doc_id long, text string"), 31)
