@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import work_path
 from ..sources.tables import read_table
+from .alignment import align_tokenizers
 from .byte_pairs import decode_tokens, encode_texts, read_file
 from .decontaminate import benchmark_overlap
 from .factorisation import learn_quality, score_quality
@@ -23,6 +25,7 @@ from .repeats import drop_repeated_passages
 from .sharding import balanced_shards
 from .simhash import near_copies
 from .token_counts import count_tokens
+from .warc import NAME, read_archives, write_archives
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -111,3 +114,17 @@ def repeated_passages_dropped(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document stands earlier in the corpus, and a digest of the rest."""
     left = drop_repeated_passages(read_table(spark, root, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def tokenizers_aligned(spark: SparkSession, root: str, ranks: str | None = None, model: str | None = None) -> DataFrame:
+    """How byte-level BPE and SentencePiece tokens lie over each other in every document, and how usual its pairs are."""
+    return align_tokenizers(read_table(spark, root, "documents"), read_file(ranks or vocabulary(BYTE_RANKS)), read_file(model or vocabulary(PIECE_MODEL)))
+
+
+def pages_archived(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as its archive record tells it, after all pages were written to Zstandard archives in the shared folder."""
+    path = work_path(spark, "archives")
+    write_archives(read_table(spark, root, "pages"), path)
+    found = read_archives(spark, path, with_payload=False)
+    page_id, refers_to = (F.replace(F.col(c), F.lit(NAME)).try_cast("long").alias(name) for c, name in (("record_id", "page_id"), ("refers_to", "refers_to")))
+    return found.select(page_id, "payload_bytes", "payload_digest", "record_type", refers_to, "fault")
