@@ -37,8 +37,10 @@ BATCH_BYTES = 8 << 20
 
 
 def train_dictionary(pages: DataFrame, text_col: str, id_col: str, samples: int = 400, most: int = 16_384) -> bytes:
-    """A dictionary of about 100 KB, learnt on the driver from the first ``most`` characters of ``samples`` pages; empty if they are too few."""
-    chosen = pages.where(F.length(text_col) > 0).orderBy(F.xxhash64(id_col), id_col).limit(samples).select(F.substring(text_col, 1, most).alias("text"))
+    """A dictionary of about 100 KB, learnt on the driver from the first ``most`` characters of about ``samples`` pages; empty if they are too few."""
+    share = min(1.0, samples / max(pages.count(), 1))
+    chosen = pages.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 40)) < share * (1 << 40)).select(F.substring(text_col, 1, most).alias("text"))
+    chosen = chosen.where("text <> ''").limit(2 * samples)  # rows of one id come together
     try:
         return zstandard.train_dictionary(100_000, [r.text.encode() for r in chosen.collect()]).as_bytes()
     except (zstandard.ZstdError, ValueError):
