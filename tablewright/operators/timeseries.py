@@ -98,6 +98,7 @@ def average_true_range(df: DataFrame, by: list[str], order: str, tr: str = "true
     The recursion a_i = ((n - 1) a_(i-1) + TR_i) / n unrolls to a fixed linear
     combination, so the whole thing is one grouped aggregate:
     a_n = mean * r^(n-1) + sum_(i>=2) TR_i r^(n-i) / n with r = (n - 1) / n.
+    A series with fewer values has neither a last day nor an ATR.
     """
     r = (n - 1) / n
     recent = df.where(F.col(tr).isNotNull()).withColumn(
@@ -108,10 +109,11 @@ def average_true_range(df: DataFrame, by: list[str], order: str, tr: str = "true
         F.count("*").alias("_k"),
         F.avg(tr).alias("_mean"),
         F.sum(weight * F.col(tr)).alias("_tail"),
-        F.max(order).alias("last_" + order),
+        F.max(order).alias("_last"),
     )
-    atr = F.when(F.col("_k") == n, F.col("_mean") * F.lit(r ** (n - 1)) + F.col("_tail"))
-    return agg.select(*by, "last_" + order, atr.alias("atr"))
+    full = F.col("_k") == n
+    atr = F.when(full, F.col("_mean") * F.lit(r ** (n - 1)) + F.col("_tail"))
+    return agg.select(*by, F.when(full, F.col("_last")).alias("last_" + order), atr.alias("atr"))
 
 
 def running_totals(df: DataFrame, by: list[str], order: list[str], sum_col: str, factor_col: str) -> DataFrame:

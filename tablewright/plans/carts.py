@@ -9,6 +9,7 @@ from ..functions.strings import split_trim_tokens
 from ..operators import carts as ops
 from ..operators.aggregate import grouped_quantiles, with_group_columns
 from ..operators.matrix import matrix_multiply
+from ..operators.similar_sets import most_similar_sets
 from ..session import work_path
 from ..sources.tables import read_table
 
@@ -121,6 +122,23 @@ def user_word_interest(spark: SparkSession, root: str) -> DataFrame:
     return product.select(F.col("i").alias("user_id"), F.col("j").alias("word"), "value")
 
 
+def carted_together_job(spark: SparkSession, root: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """For each catalogue item, the ``k`` items most often put into a cart by the same users.
+
+    Similarity is the share of users who carted both among those who carted either. The lists are
+    also written with one JSON array per item, best first; the rows come from that table.
+    """
+    known = items(spark, root).select(F.col("id").alias("set"))
+    carted = events(spark, root).where(F.col("action") == "add").select(F.col("item_id").alias("set"), F.col("user_id").alias("member"))
+    best = most_similar_sets(carted.join(known, "set", "left_semi"), k)
+    pairs = best.select(F.col("set").alias("item_id"), F.col("rank").cast("int"), F.col("other").alias("other_id"), F.col("shared").alias("users"), "similarity")
+    out = out_dir or work_path(spark, "carted_together")
+    entry = F.struct("rank", "other_id", "users", "similarity")
+    lists = pairs.groupBy("item_id").agg(F.array_sort(F.collect_list(entry)).alias("others"))
+    lists.withColumn("others_json", F.to_json(F.transform("others", lambda e: e.dropFields("rank")))).write.parquet(out)
+    return spark.read.parquet(out).select("item_id", F.inline("others"))
+
+
 def price_update_job(spark: SparkSession, catalogue: DataFrame, changes: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Apply price changes (id, change_no, price) to the catalogue and write it anew.
 
@@ -208,3 +226,10 @@ FROM catalog_items GROUP BY cid"""
 USER_WORD_INTEREST_SQL = """WITH a AS (SELECT user_id, item_id, count(DISTINCT event_id) AS v FROM cart_events WHERE action = 'add' GROUP BY ALL),
 w AS (SELECT id, unnest(string_split(title, ' ')) AS word FROM catalog_items), b AS (SELECT id, word, count(*) AS v FROM w WHERE word <> '' GROUP BY ALL)
 SELECT user_id, word, sum(a.v * b.v)::BIGINT AS value FROM a JOIN b ON a.item_id = b.id GROUP BY ALL"""
+
+CARTED_TOGETHER_SQL = """WITH c AS (SELECT DISTINCT item_id, user_id FROM cart_events WHERE action = 'add' AND item_id IN (SELECT id FROM catalog_items)),
+n AS (SELECT item_id, count(*) AS n FROM c GROUP BY item_id),
+p AS (SELECT a.item_id, b.item_id AS other_id, count(*) AS users FROM c a JOIN c b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL),
+s AS (SELECT p.*, users / (x.n + y.n - users) AS similarity FROM p JOIN n x ON x.item_id = p.item_id JOIN n y ON y.item_id = other_id)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, other_id))::INT AS rank, other_id, users, similarity
+FROM s QUALIFY rank <= 10"""

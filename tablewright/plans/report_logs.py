@@ -112,7 +112,8 @@ def log_ingest_job(spark: SparkSession, root: str, ds: str | None = None, hh: st
 
     Fails before reading when a slot argument, the input or the mapping file is
     blank. Writes the routed rows into their tables' slot partitions and the line
-    counters per table and type; returns the routed rows read back.
+    counters per table and type into the slot's own partition, and returns the routed rows
+    read back. Other slots in ``out_dir`` stay as they are and are not read.
     """
     mapping_path = mapping_path if mapping_path is not None else root
     if not all_slots:
@@ -123,8 +124,10 @@ def log_ingest_job(spark: SparkSession, root: str, ds: str | None = None, hh: st
     routed = routed_rows(lines, type_routes(spark, root), None if all_slots else (ds, hh, mi))
     write_routed(routed, f"{out}/tables")
     written = read_routed(spark, f"{out}/tables")
-    counters = written.groupBy("table_name", "type", *SLOT).agg(F.count("*").alias("lines"))
-    counters.write.mode("overwrite").parquet(f"{out}/counters")
+    if not all_slots:
+        written = written.where((F.col("ds") == ds) & (F.col("hh") == hh) & (F.col("mi") == mi))
+    counters = written.groupBy(*SLOT, "table_name", "type").agg(F.count("*").alias("lines"))
+    parts.write_dynamic_partitions(counters, f"{out}/counters", SLOT)
     return written
 
 

@@ -47,6 +47,18 @@ def test_ingest_one_slot_rejects_blank_and_keeps_late_lines(spark, root, tmp_pat
     compare(out, root, sql)
 
 
+def test_ingest_slots_one_by_one(spark, root, tmp_path):
+    out = str(tmp_path / "slots")
+    slots = [("2024-03-01", "10", "05"), ("2024-03-01", "10", "10"), ("2024-03-01", "10", "05")]
+    for slot in slots:
+        rows = report_logs.log_ingest_job(spark, root, *slot, out_dir=out)
+        compare(rows, root, report_logs.LOG_INGEST_SQL + " WHERE (ds, hh, mi) = ({!r}, {!r}, {!r})".format(*slot))
+    both = report_logs.LOG_INGEST_SQL + " WHERE ds = '2024-03-01' AND hh = '10' AND mi IN ('05', '10')"
+    compare(report_logs.read_routed(spark, f"{out}/tables"), root, both)
+    counters = spark.read.schema("table_name string, type string, lines long, ds string, hh string, mi string").parquet(f"{out}/counters")
+    compare(counters, root, f"SELECT table_name, type, count(*) AS lines, ds, hh, mi FROM ({both}) GROUP BY ALL")
+
+
 def test_compact_layout(spark, root, tmp_path):
     import os
 
