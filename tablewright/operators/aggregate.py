@@ -5,14 +5,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
+
+#: A quantile sketch is off by at most one part in so many of its group's rows.
+SKETCH_ACCURACY = 10_000
+
+
+def near_quantiles(df: DataFrame, by: list[str], value: str, shares: list[float]) -> DataFrame:
+    """How often each value stands in its group (``by``, ``_v``, ``_n``), with values away from all ``shares`` put together.
+
+    A sketch, which combines on all tasks, brackets each share of a large group. Values between two
+    brackets count for the last value of the lower one, so running counts inside the brackets stay exact.
+    """
+    rows = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    margin = 4 / SKETCH_ACCURACY  # four times the sketch's largest error
+    ends = [*[max(s - margin, 0.0) for s in shares], *[min(s + margin, 1.0) for s in shares]]
+    sketch = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"), F.min("_v").alias("_min"), F.max("_v").alias("_max"), F.percentile_approx("_v", ends, SKETCH_ACCURACY).alias("_ends"))
+    small = F.col("_rows") <= SKETCH_ACCURACY
+    low = [F.when(small, F.col("_min")).otherwise(F.get("_ends", i)) for i in range(len(shares))]
+    high = [F.when(small, F.col("_max")).otherwise(F.get("_ends", len(shares) + i)) for i in range(len(shares))]
+    bounds = checkpointed(sketch.select(*by, "_min", F.array(*low).alias("_low"), F.array(*high).alias("_high")))
+    placed = with_group_columns(rows, bounds, by)
+    v, inside, below = F.col("_v"), F.lit(False), F.col("_min")
+    for i in range(len(shares)):
+        inside = inside | v.between(F.get("_low", i), F.get("_high", i))
+        below = F.greatest(below, F.when(F.get("_high", i) < v, F.get("_high", i)))
+    return placed.select(*by, F.when(inside, v).otherwise(below).alias("_v")).groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n"))
+
 
 def grouped_quantiles(df: DataFrame, by: list[str], value: str, shares: list[float], name: str = "quantiles") -> DataFrame:
     """``by`` and an array of the exact interpolated quantiles of ``value`` at ``shares``, per group with a value.
 
-    Equal values are counted on all tasks first. Running counts over the distinct values, which
-    Spark sorts on disk if need be, then show where each quantile lies, so no group is held in memory.
+    NaN counts as missing. Of a large group only the values near the quantiles are sorted: running
+    counts over them show where each quantile lies.
     """
-    counted = df.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).cast("double").alias("_v")).agg(F.count("*").alias("_n"))
+    counted = near_quantiles(df, by, value, shares)
     group = Window.partitionBy(*by)
     until = F.sum("_n").over(group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     placed = counted.withColumn("_until", until).withColumn("_last", F.sum("_n").over(group) - 1)

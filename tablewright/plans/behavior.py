@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import parse_timestamp
 from ..operators import logs
+from ..operators.histograms import HISTOGRAM, log_histogram, merged_percentiles
 from ..operators.joins import join_with_suffixes
 from ..operators.positions import global_positions
+from ..operators.udfs import reduce_groups
 from ..session import work_path
 from ..sources import partitions as parts
 from ..sources.tables import read_table
@@ -128,6 +130,18 @@ def ad_funnel_job(spark: SparkSession, root: str, out_dir: str | None = None) ->
 
 
 # Reference SQL (DuckDB dialect) for the behaviour jobs.
+def duration_percentile_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Median and slowest percentiles of durations per day and behaviour type, within 1% of the exact values.
+
+    One histogram per hour and type is written; the day's figures come from those alone.
+    """
+    out = out_dir or work_path(spark, "duration_histograms")
+    log = read_table(spark, root, "behavior_log")
+    reduce_groups(log, ["ds", "hh", "type"], "duration_ms", log_histogram(), HISTOGRAM, "durations").write.parquet(out)
+    days = merged_percentiles(spark.read.parquet(out), ["ds", "type"], "durations", [50, 95, 99])
+    return days.select("ds", "type", "n", F.col("least").cast("int").alias("shortest"), F.col("greatest").cast("int").alias("longest"), "p50", "p95", "p99")
+
+
 _KNOWN_TYPES = "type IN ('win', 'inview', 'click', 'land', 'dl_start', 'dl_finish', 'install')"
 
 DEVICE_COUNTS_SQL = """SELECT row_number() OVER (ORDER BY count DESC, device_id) AS position, device_id, count
