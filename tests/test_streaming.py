@@ -1,7 +1,7 @@
 import os
+import random
 import shutil
 
-
 from tablewright.plans import behavior, carts, report_logs
 from tablewright.streaming import behavior as sbehavior
 from tablewright.streaming import carts as scarts
@@ -79,3 +79,80 @@ def test_change_log_gives_the_current_rows_after_every_batch(spark, tmp_path):
             io.write_change_log(spark.createDataFrame(list(changes.items()), schema), batch, path, ["k"], compact_every=2)
         current |= changes
         assert {r.k: r.v for r in io.latest_rows(spark, path, schema, ["k"]).collect()} == current
+
+
+class Stored:
+    """A state variable kept in a dictionary; counts the characters written to it."""
+
+    written = 0
+
+    def __init__(self):
+        self.rows = {}
+
+    def updateValue(self, key, value):
+        Stored.written += len(str(value))
+        self.rows[key] = value
+
+    def update(self, value):
+        self.updateValue((), value)
+
+    def get(self):
+        return self.rows.get(())
+
+    def exists(self):
+        return () in self.rows
+
+    def containsKey(self, key):
+        return key in self.rows
+
+    def getValue(self, key):
+        return self.rows[key]
+
+    def removeKey(self, key):
+        self.rows.pop(key, None)
+
+    def keys(self):
+        return iter(self.rows)
+
+    def iterator(self):
+        return iter(self.rows.items())
+
+
+def replayed(events):
+    line = None
+    for ts, _, action, num in sorted(events, key=lambda e: e[:2]):
+        if action == "add":
+            line = [line[0] + 1, line[1], ts] if line else [1, ts, ts]
+        elif action == "set" and line:
+            line = [line[0] if num is None else num, line[1], ts]
+        elif action == "delete":
+            line = None
+    return line
+
+
+def cart_line():
+    line = scarts.CartLine()
+    line.deleted, line.events, line.effects = Stored(), Stored(), Stored()
+    return line
+
+
+def test_late_events_change_their_own_hour():
+    """Invented events of one cart line in any order, some delivered twice."""
+    for seed in range(40):
+        rng = random.Random(seed)
+        line, seen = cart_line(), {}
+        for _ in range(30):
+            batch = [(rng.randint(0, 6) * scarts.HOUR // 2, rng.randint(0, 60)) for _ in range(rng.randint(1, 4))]
+            batch = [seen.get(e[1], (*e, rng.choice(["add", "add", "add", "set", "set", "delete"][: 6 - seed % 2]), rng.choice([None, 0, 5]))) for e in batch]
+            batch = list({e[1]: e for e in batch}.values())
+            seen |= {e[1]: e for e in batch}
+            assert line.take(batch * rng.choice([1, 2])) == replayed(seen.values())
+
+
+def test_writes_do_not_grow_with_the_age_of_a_line():
+    line, sizes = cart_line(), []
+    for hour in range(400):
+        Stored.written = 0
+        line.take([(hour * scarts.HOUR + 5, hour, "add", None), (hour // 2 * scarts.HOUR + 9, 1000 + hour, "add", None)])
+        sizes.append(Stored.written)
+    assert max(sizes[-50:]) <= 1.3 * max(sizes[20:70])
