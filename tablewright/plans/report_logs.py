@@ -7,7 +7,11 @@ slot present, writing each slot's partitions as the per-slot job would.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import logs
@@ -136,6 +140,64 @@ def log_ingest_all_slots(spark: SparkSession, root: str) -> DataFrame:
     return log_ingest_job(spark, root, all_slots=True)
 
 
+class LineFaults:
+    """A table function: the faults of each line. A partition holds the lines of one file, and so of one slot."""
+
+    TIME = re.compile("[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}")
+
+    def __init__(self) -> None:
+        self.slot: tuple | None = None
+        self.start = ""
+
+    def eval(self, row: Row) -> Iterator[tuple]:
+        if self.slot != (row.ds, row.hh, row.mi):
+            self.slot = row.ds, row.hh, row.mi
+            self.start = f"{row.ds} {row.hh}:{row.mi}:00"
+        for fault, value in self.faults(row):
+            yield row.file_path, row.line_no, fault, value
+
+    def faults(self, row: Row) -> Iterator[tuple]:
+        fields = row.line.split("\t")
+        if not row.line or row.line.isspace():
+            yield "blank", None
+        elif len(fields) != logs.FIELD_COUNT:
+            yield "fields", row.line
+        else:
+            if not self.is_time(fields[0]):
+                yield "time", fields[0]
+            elif fields[0] < self.start:
+                yield "late", fields[0]
+            if not row.known_type:
+                yield "type", fields[2]
+            if not row.known_idea:
+                yield "idea", fields[4]
+
+    def is_time(self, text: str) -> bool:
+        try:
+            return bool(self.TIME.fullmatch(text) and datetime.fromisoformat(text))
+        except ValueError:
+            return False
+
+
+def log_fault_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every fault of every raw line, written to a quarantine table and read back.
+
+    Faults are ``blank``, ``fields`` (not 20 of them), ``time``, ``late`` (before the file's slot), ``type`` and
+    ``idea`` (unknown ones), with the text at fault. A line can have several.
+    """
+    lines = report_lines(spark, root).select("file_path", "line_no", "line", *SLOT)
+    lines = logs.with_fields(lines).withColumn("type", F.get("_f", 2)).withColumn("idea", F.get("_f", 4)).drop("_f")
+    types = type_routes(spark, root).select("type", F.lit(True).alias("known_type")).distinct()
+    ideas = logs.lookup_table(read_table(spark, root, "idea_mapping")).select(F.col("key").alias("idea"), F.lit(True).alias("known_idea"))
+    known = lines.join(types, "type", "left").join(ideas, "idea", "left").drop("type", "idea")
+    function = F.udtf(LineFaults, returnType="file_path string, line_no bigint, fault string, value string")
+    spark.udtf.register("line_faults", function)
+    found = spark.sql("SELECT * FROM line_faults(TABLE(SELECT * FROM {lines}) PARTITION BY file_path)", lines=known)
+    out = out_dir or work_path(spark, "log_faults")
+    found.write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def compact_routed_output(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Routed rows of every slot written with per-type writer buckets; the tables read back."""
     out = out_dir or work_path(spark, "routed_compact")
@@ -167,3 +229,14 @@ FROM ok LEFT JOIN type_routes r ON r.type = ok.f[3] GROUP BY ALL"""
 LOG_INGEST_SQL = _PARSED_CTE + """
 SELECT r.table_name, ok.f[1] AS log_time, ok.f[2] AS ip, ok.f[3] AS type, ds, hh, mi
 FROM ok JOIN type_routes r ON r.type = ok.f[3]"""
+
+LOG_FAULT_SQL = """WITH s AS (SELECT *, string_split(line, chr(9)) AS f FROM report_lines),
+p AS (SELECT *, NOT regexp_matches(line, '[^\\s\\x1c-\\x1f]') AS blank, len(f) = 20 AS whole, regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+        AND try_strptime(f[1], '%Y-%m-%d %H:%M:%S') IS NOT NULL AS timed FROM s),
+ideas AS (SELECT string_split(line, chr(9)) AS f FROM idea_mapping)
+SELECT file_path, line_no, 'blank' AS fault, NULL AS value FROM p WHERE blank
+UNION ALL SELECT file_path, line_no, 'fields', line FROM p WHERE NOT blank AND NOT whole
+UNION ALL SELECT file_path, line_no, 'time', f[1] FROM p WHERE NOT blank AND whole AND NOT timed
+UNION ALL SELECT file_path, line_no, 'late', f[1] FROM p WHERE whole AND timed AND f[1] < ds || ' ' || hh || ':' || mi || ':00'
+UNION ALL SELECT file_path, line_no, 'type', f[3] FROM p WHERE NOT blank AND whole AND f[3] NOT IN (SELECT type FROM type_routes)
+UNION ALL SELECT file_path, line_no, 'idea', f[5] FROM p WHERE NOT blank AND whole AND f[5] NOT IN (SELECT f[1] FROM ideas WHERE len(f) = 2)"""
