@@ -17,6 +17,7 @@ from ..functions.dates import parse_date
 from ..operators import timeseries as ts
 from ..operators.reshape import combine_first, pivot_unique, stack_columns
 from ..session import work_path
+from ..sources.delimited import read_regex_delimited
 from ..sources.tables import read_table
 
 FIELDS = ["open", "high", "low", "close", "volume"]
@@ -59,6 +60,17 @@ def load_daily_bars(spark: SparkSession, root: str, out_dir: str | None = None)
     return read.parquet(f"{out}/bars").select(*typed.columns).union(read.parquet(f"{out}/quarantine"))
 
 
+def price_text_import(spark: SparkSession, path: str, sep: str = "[ \t]+", positions: tuple[int, ...] = (0, 1, 5, 6)) -> DataFrame:
+    """Symbol, day, close and volume of price lines without a header, from the fields at ``positions``.
+
+    ``sep`` is a pattern. ``-`` stands for a missing number, and a day that is no date is null.
+    """
+    fields = read_regex_delimited(spark, path, sep, [f"f{i}" for i in range(max(positions) + 1)])
+    symbol, day, *numbers = [F.col(f"f{i}") for i in positions]
+    close, volume = [F.when(n != "-", n).cast("double") for n in numbers]
+    return fields.select(symbol.alias("symbol"), parse_date(day, "dd-MM-yyyy").alias("day"), close.alias("close"), volume.alias("volume"))
+
+
 def daily_returns(spark: SparkSession, root: str) -> DataFrame:
     r = ts.returns(bars(spark, root), BY, ORDER, "close")
     return r.select("symbol", "day", "close", "prev_close", "diff", "simple_return", "log_return", "gain")

@@ -11,6 +11,7 @@ from ..operators.aggregate import grouped_quantiles, with_group_columns
 from ..operators.reshape import flatten_array
 from ..operators.sets import repeated_keys
 from ..session import work_path
+from ..sources.json_io import filled_paths, json_table
 from ..sources.tables import read_table
 
 # Tags with their own indicator column, in column order.
@@ -22,6 +23,16 @@ def foods(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "foods")
 
 
+def json_schema_report(spark: SparkSession, texts: DataFrame, column: str, out_dir: str | None = None) -> DataFrame:
+    """Import JSON objects that come without a schema, and report the fields found and how often each is filled."""
+    table = json_table(texts, column)
+    if table.columns:
+        out = out_dir or work_path(spark, "json_import")
+        table.write.parquet(out)
+        table = spark.read.parquet(out)
+    return filled_paths(table)
+
+
 def nutrient_rows(f: DataFrame) -> DataFrame:
     """One row per nutrient element with its food id; description -> nutrient, group -> nutgroup."""
     flat = flatten_array(f, ["id"], "nutrients")

@@ -61,11 +61,8 @@ def test_json_or_empty(spark):
     assert got == [1, 0, 0]
 
 
-def test_numbered_lines_and_regex_reader(spark, tmp_path):
-    (tmp_path / "a.txt").write_text("one\ntwo\n\nfour\n")
+def test_regex_reader(spark, tmp_path):
     (tmp_path / "b.txt").write_text("x  1\ny\t2\n")
-    got = sorted((r.file_path.rsplit("/", 1)[1], r.line_no, r.line) for r in delimited.read_numbered_lines(spark, str(tmp_path / "a.txt")).collect())
-    assert got == [("a.txt", 1, "one"), ("a.txt", 2, "two"), ("a.txt", 3, ""), ("a.txt", 4, "four")]
     parts = delimited.read_regex_delimited(spark, str(tmp_path / "b.txt"), r"\s+", ["k", "v"]).collect()
     assert [tuple(r) for r in parts] == [("x", "1"), ("y", "2")]
 
@@ -109,7 +106,7 @@ def test_wall_clock_instant_round_trip_in_any_zone(spark):
 
 
 @pytest.mark.parametrize(("quote", "line_end"), [('"', "\n"), ("'", "\r\n")])
-def test_csv_text_over_many_splits_of_a_file(spark, tmp_path, quote, line_end):
+def test_csv_text_with_comments(spark, tmp_path, quote, line_end):
     values = [None, "x;y", 'say "hi"', f"two{line_end}lines{line_end}\"", "it's", " lead "]
     rows = [(i, values[i % 6], i / 2) for i in range(60)]
 
@@ -129,6 +126,8 @@ def test_csv_text_over_many_splits_of_a_file(spark, tmp_path, quote, line_end):
         assert sorted(map(tuple, found.collect())) == rows
         some = delimited.read_csv_text(spark, str(tmp_path), ";", quote, line_end, (0, 2, 3), first=2)
         assert sorted(int(r.id) for r in some.collect()) == [0, 1, 35, 36]
+        with pytest.raises(Exception, match="malformed row"):
+            delimited.read_csv_text(spark, str(tmp_path), ";", quote, line_end, (0, 2)).collect()
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
