@@ -25,8 +25,10 @@ def quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the lines that many of them share; ``n_chars`` follows the new text."""
-    cleaned = drop_shared_lines(docs).select(*docs.columns)
+    """Documents without the lines that many of them share; ``n_chars``, if there, follows the new text."""
+    cleaned = drop_shared_lines(docs, with_counts=False)
+    if "n_chars" not in docs.columns:
+        return cleaned
     return cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 

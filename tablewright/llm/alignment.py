@@ -203,4 +203,4 @@ def align_tokenizers(docs: DataFrame, ranks: bytes, model: bytes, id_col: str =
         found = sums if found is None else found.unionByName(sums)
     if blocks > 1:
         found = found.groupBy("_row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
-    return stored.drop("links").join(found, "_row").drop("_row")
+    return stored.join(found, "_row").select(id_col, "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from ..session import checkpointed
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until ``docs`` has no such column."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_places(docs: DataFrame, id_col: str, name: str) -> DataFrame:
     """``docs`` with the column ``name``, which differs in every row and follows the order of ids, then of text hashes.
 

@@ -22,7 +22,7 @@ from ..session import checkpointed
 from . import bytetext as bt
 from .components import smallest_reachable
 from .pieces import meet_in_buckets
-from .places import with_places
+from .places import unused_name, with_places
 
 # The five primes of XXH64.
 P1, P2, P3, P4, P5 = (np.uint64(p) for p in (
@@ -232,7 +232,8 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col:
 
     Rows that share an id or have none are told apart by their places, so each group keeps exactly one.
     """
-    placed = with_places(docs, id_col, "_place")
-    groups = near_copies(placed, shingle, radius, "_place")
-    gone = groups.where(F.col("_place") != F.col("component_id")).select("_place")
-    return placed.join(gone, "_place", "left_anti").select(*docs.columns)
+    place = unused_name(docs, "_place")
+    placed = with_places(docs, id_col, place)
+    groups = near_copies(placed, shingle, radius, place)
+    gone = groups.where(F.col(place) != F.col("component_id")).select(place)
+    return placed.join(gone, place, "left_anti").select(*docs.columns)
