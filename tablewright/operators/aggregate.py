@@ -114,14 +114,6 @@ def count_by_with_total(df: DataFrame, row_key: str, measures: dict[str, Column]
     return labelled.orderBy("_g", row_key).drop("_g")
 
 
-def share_of_group(df: DataFrame, by: list[str], value: str, name: str = "share") -> DataFrame:
-    """``value`` divided by its group's total (a window over already-aggregated rows)."""
-    from pyspark.sql import Window
-
-    total = F.sum(value).over(Window.partitionBy(*by))
-    return df.withColumn(name, F.try_divide(F.col(value), total))
-
-
 def value_counts(df: DataFrame, col: str, n: int | None = None) -> DataFrame:
     """Frequencies of ``col`` in descending order (ties by value), nulls dropped; top ``n`` when given."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("count"))

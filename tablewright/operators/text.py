@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,25 +69,28 @@ def lm_windows(stream: DataFrame, lanes: int, steps_len: int) -> DataFrame:
 def pair_counts(docs: DataFrame, text: str, train: Column, vocab: DataFrame, size: int) -> DataFrame:
     """How often each pair of neighbouring token ids (a, b) occurs in ``train`` documents and in the others.
 
-    Pairs are formed inside each row by zipping the word array with its own tail. They are counted
-    as words first, so the documents are read once and only distinct pairs meet the vocabulary.
+    The vocabulary goes to all tasks: it has at most ``size`` words. Words become ids where they
+    are read, so only counts of pairs of numbers are shuffled.
     """
-    words = docs.select(train.alias("_t"), split_ws(F.col(text)).alias("_w"))
-    pairs = words.select("_t", F.explode(F.arrays_zip(F.col("_w"), F.slice("_w", 2, 1 << 30))).alias("_p"))
-    pairs = pairs.select("_t", F.col("_p._w").alias("_a"), F.col("_p.1").alias("_b")).where("_a is not null and _b is not null")
-    counted = pairs.groupBy("_a", "_b").agg(F.count_if("_t").alias("train"), F.count_if(~F.col("_t")).alias("test"))
-    va = vocab.select(F.col("word").alias("_a"), F.col("token_id").alias("a"))
-    vb = vocab.select(F.col("word").alias("_b"), F.col("token_id").alias("b"))
-    ids = [F.coalesce(c, F.lit(size)).cast("int").alias(c) for c in ("a", "b")]
-    return counted.join(va, "_a", "left").join(vb, "_b", "left").groupBy(*ids).agg(F.sum("train").alias("train"), F.sum("test").alias("test"))
-
-
-def bigrams(tokens: DataFrame, key: str) -> DataFrame:
-    """Consecutive token pairs (a, b) within each document."""
-    w = Window.partitionBy(key).orderBy("position")
-    return tokens.withColumn("b", F.lead("token_id").over(w)).where(F.col("b").isNotNull()).select(
-        key, F.col("token_id").alias("a"), "b"
-    )
+    known = vocab.orderBy("token_id").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast((known["word"].combine_chunks(), known["token_id"].to_numpy()))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, ids = shared.value
+        for batch in batches:
+            lists = batch.column("_w")
+            place = pc.fill_null(pc.index_in(lists.flatten(), value_set=words), len(ids)).to_numpy()
+            token = np.append(ids, size)[place].astype(np.int64)
+            owner = np.repeat(np.arange(len(lists)), pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+            side = pc.fill_null(batch.column("_t"), False).to_numpy(zero_copy_only=False)[owner]
+            pair = ((side * (size + 1) + token)[:-1] * (size + 1) + token[1:])[owner[1:] == owner[:-1]]
+            pair, n = np.unique(pair, return_counts=True)
+            first, b = np.divmod(pair, size + 1)
+            train, a = np.divmod(first, size + 1)
+            yield pa.RecordBatch.from_arrays([*(pa.array(x.astype(np.int32)) for x in (a, b)), pa.array(n * train), pa.array(n * (1 - train))], ["a", "b", "train", "test"])
+
+    pairs = docs.select(train.alias("_t"), split_ws(F.col(text)).alias("_w")).mapInArrow(count, "a int, b int, train long, test long")
+    return pairs.groupBy("a", "b").agg(F.sum("train").alias("train"), F.sum("test").alias("test"))
 
 
 def bigram_perplexity(counts: DataFrame, vocab_ids: int) -> DataFrame:

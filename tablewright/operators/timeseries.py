@@ -8,6 +8,7 @@ partition, and the only shuffle is the one that clusters rows by ``by``.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -153,31 +154,31 @@ def linear_trend(df: DataFrame, by: list[str], t: str, y: str, prefix: str) -> D
 def ar_fit(df: DataFrame, by: list[str], order: str, value: str, n_lags: int = 5) -> DataFrame:
     """Per-series least-norm fit of ``n_lags`` lag coefficients on the latest values and the next-value forecast.
 
-    Only the last ``2 * n_lags`` non-null values of each series are needed, so
-    they are cut out with a window first and each group handed to NumPy holds at
-    most that many rows.
+    Only the last ``2 * n_lags`` non-null values of each series are needed. They are put into one
+    array per series, and NumPy solves the small systems of a whole batch at once.
     """
     need = 2 * n_lags
     recent = (
         df.where(F.col(value).isNotNull())
         .withColumn("_j", F.row_number().over(Window.partitionBy(*by).orderBy(F.col(order).desc())))
         .where(F.col("_j") <= need)
-        .select(*by, "_j", F.col(value).cast("double").alias("_v"))
+        .groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("_j", F.col(value).cast("double").alias("v")))).alias("_last"))
+        .select(*by, F.col("_last.v").alias("_last"))  # newest first
     )
-    key_fields = ", ".join(f"`{b}` {t}" for b, t in zip(by, [df.schema[b].dataType.simpleString() for b in by]))
-    schema = f"{key_fields}, coef array<double>, forecast double"
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        keys = {b: pdf[b].iloc[0] for b in by}
-        if len(pdf) < need:
-            return pd.DataFrame([{**keys, "coef": None, "forecast": None}])
-        c = pdf.sort_values("_j", ascending=False)["_v"].to_numpy()  # oldest first, newest last
-        m = len(c)
-        a = np.array([[c[m - 1 - i - j] for j in range(1, n_lags + 1)] for i in range(n_lags)])
-        b = np.array([c[m - 1 - i] for i in range(n_lags)])
-        x, *_ = np.linalg.lstsq(a, b, rcond=None)
-        forecast = float(sum(x[j - 1] * c[m - j] for j in range(1, n_lags + 1)))
-        return pd.DataFrame([{**keys, "coef": [float(v) for v in x], "forecast": forecast}])
-
-    fitted = recent.groupBy(*by).applyInPandas(fit, schema)
-    return fitted
+    keys = ", ".join(f"`{b}` {df.schema[b].dataType.simpleString()}" for b in by)
+    lag = np.arange(n_lags)[:, None] + np.arange(1, n_lags + 1)
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = pdf[by].copy()
+            out["coef"], out["forecast"] = None, np.nan
+            full = pdf["_last"].map(len).to_numpy() == need
+            if full.any():
+                values = np.stack(pdf["_last"][full].to_numpy())
+                x = (np.linalg.pinv(values[:, lag], rcond=n_lags * np.finfo(float).eps) @ values[:, :n_lags, None])[:, :, 0]
+                out.loc[full, "coef"] = pd.Series(list(x), index=out.index[full], dtype=object)
+                out.loc[full, "forecast"] = (x * values[:, :n_lags]).sum(axis=1)
+            yield out
+
+    fitted = recent.mapInPandas(fit, f"{keys}, coef array<double>, forecast double")
+    return fitted.withColumn("forecast", F.when(F.col("coef").isNotNull(), F.col("forecast")))

@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,14 +128,15 @@ def decode_image_records(df: DataFrame, key: str, record: str, label: str | None
     cols = [key] + ([label] if label else [])
     schema = ", ".join([f"{key} bigint"] + ([f"{label} int"] if label else []) + ["pixels array<float>"])
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            px = [((np.frombuffer(bytes(b), dtype=np.uint8).astype(np.float32) - offset) / scale) for b in pdf[record]]
-            out = pdf[cols].copy()
-            out["pixels"] = px
-            yield out
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            records = batch.column("_record")
+            data = np.frombuffer(b"".join(records.drop_null().to_pylist()), np.uint8)
+            ends = np.cumsum(pc.fill_null(pc.binary_length(records), 0).to_numpy())
+            pixels = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array((data.astype(np.float32) - offset) / scale, pa.float32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pixels], [*cols, "pixels"])
 
-    return df.select(*cols, record).mapInPandas(decode, schema)
+    return df.select(*[F.col(c).cast(t).alias(c) for c, t in zip(cols, ("bigint", "int"))], F.col(record).alias("_record")).mapInArrow(decode, schema)
 
 
 def conv_relu_pool(df: DataFrame, key: str, pixels: str, height: int, width: int, kernel: list[list[float]], bias: float = 0.0, pool: int = 2) -> DataFrame:

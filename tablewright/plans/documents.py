@@ -13,7 +13,6 @@ VOCAB_SIZE = 10000
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
-    """The documents table; text work is CPU-bound, so a few-split input is spread over all cores."""
     return read_table(spark, root, "documents")
 
 

@@ -23,7 +23,7 @@ def earliest_per_slot(records: DataFrame, routes: DataFrame, lateness: str = "1
     Unknown types and unparsable times are dropped. The watermark bounds state:
     a slot is forgotten once the stream is ``lateness`` past it.
     """
-    typed = records.join(F.broadcast(routes.select("type", "funnel_rank")), "type")
+    typed = records.join(routes.select("type", "funnel_rank"), "type")
     timed = typed.withColumn("ts", wall_clock_instant(parse_timestamp(F.col("log_time")))).where(F.col("ts").isNotNull())
     best = F.min(F.struct(F.col("ts"), F.col("funnel_rank"), F.col("type"), F.col("ip")))
     agg = timed.withWatermark("ts", lateness).groupBy("id", F.window("ts", "5 minutes")).agg(best.alias("_b"))

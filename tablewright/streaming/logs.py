@@ -21,7 +21,7 @@ def routed_by_event_time(lines: DataFrame, routes: DataFrame) -> DataFrame:
     rec = p.select(
         F.col("_ts").alias("ts"), logs.field(1).alias("log_time"), logs.field(2).alias("ip"), logs.field(3).alias("type")
     )
-    routed = rec.join(F.broadcast(routes.select("type", "table_name")), "type")
+    routed = rec.join(routes.select("type", "table_name"), "type")
     ds, hh, mi = slot_parts(F.col("ts"))
     return routed.withColumn("ds", ds).withColumn("hh", hh).withColumn("mi", mi)
 
