@@ -14,6 +14,9 @@ from ..functions.strings import split_ws
 from ..session import work_path
 from .positions import global_positions
 
+#: Documents whose words a task looks up together.
+ROWS = 500
+
 
 def number_words(docs: DataFrame, text: str) -> DataFrame:
     """Every different word with its ``number``: 0 for the most frequent one, ties in binary order."""
@@ -47,7 +50,7 @@ def mean_vectors(docs: DataFrame, words: DataFrame, key: str, text: str, block:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names, vectors = shared.value
-            for batch in batches:
+            for batch in (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS)):
                 lists = batch.column("_words")
                 place = pc.index_in(lists.flatten(), value_set=names)
                 owner = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())[place.is_valid().to_numpy(zero_copy_only=False)]
