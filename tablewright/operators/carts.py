@@ -100,6 +100,19 @@ def _slice_start(seconds: Column, unit: str) -> Column:
     return seconds - F.pmod(seconds, F.lit(SLICE_SECONDS[unit]))
 
 
+def _effects(events: DataFrame, keys: list[str], units: list[str]) -> DataFrame:
+    """What the events of each slice of the coarsest unit do to a line, merged from the finest unit upwards."""
+    ev = events.where(F.col("action").isin(ACTIONS)).withColumn("_slice", _slice_start(wall_clock_seconds(F.col("event_ts")), units[0]))
+    seg = _slice_summaries(ev, [*keys, "_slice"])
+    for unit in units[1:]:
+        seg = (seg.withColumn("_parent", _slice_start(F.col("_slice"), unit))
+               .groupBy(*keys, "_parent")
+               .agg(F.array_sort(F.collect_list(F.struct("_slice", *_FIELDS))).alias("_segs"))
+               .select(*keys, F.col("_parent").alias("_slice"), F.expr(_MERGE_SQL).alias("_m"))
+               .select(*keys, "_slice", *[F.col("_m." + f).alias(f) for f in _FIELDS]))
+    return seg
+
+
 def fold_cart_lines(events: DataFrame, owner: str = "user_id", item: str = "item_id",
                     slice_units: tuple[str, ...] = ("second", "hour")) -> DataFrame:
     """Current lines (owner, item, num, created, updated) from deduplicated events.
@@ -116,19 +129,36 @@ def fold_cart_lines(events: DataFrame, owner: str = "user_id", item: str = "item
     units = list(slice_units)
     if not units:
         raise ValueError("slice_units must name at least one unit")
-    ev = events.where(F.col("action").isin(ACTIONS)).withColumn("_slice", _slice_start(wall_clock_seconds(F.col("event_ts")), units[0]))
-    seg = _slice_summaries(ev, [owner, item, "_slice"])
-    for unit in units[1:]:
-        seg = (seg.withColumn("_parent", _slice_start(F.col("_slice"), unit))
-               .groupBy(owner, item, "_parent")
-               .agg(F.array_sort(F.collect_list(F.struct("_slice", *_FIELDS))).alias("_segs"))
-               .select(owner, item, F.col("_parent").alias("_slice"), F.expr(_MERGE_SQL).alias("_m"))
-               .select(owner, item, "_slice", *[F.col("_m." + f).alias(f) for f in _FIELDS]))
-    per_line = seg.groupBy(owner, item).agg(F.array_sort(F.collect_list(F.struct("_slice", *_FIELDS))).alias("_segs"))
+    per_line = _effects(events, [owner, item], units).groupBy(owner, item).agg(F.array_sort(F.collect_list(F.struct("_slice", *_FIELDS))).alias("_segs"))
     folded = per_line.select(owner, item, F.expr(_COMPOSE_SQL).alias("_s")).where("_s.present")
     return folded.select(owner, item, F.col("_s.num").alias("num"), F.col("_s.created").alias("created"), F.col("_s.updated").alias("updated"))
 
 
+# A line after each of its ordered slices, starting without one; an absent line has quantity 0.
+_HISTORY_SQL = """aggregate(_segs,
+  array(named_struct('slice', cast(null as bigint), 'lines', 0, 'num', 0L)),
+  (seen, s) -> concat(seen, array(CASE WHEN s.has_delete OR element_at(seen, -1).lines = 0
+    THEN named_struct('slice', s._slice, 'lines', IF(s.none_present, 1, 0), 'num', IF(s.none_present, cast(s.none_num as bigint), 0L))
+    ELSE named_struct('slice', s._slice, 'lines', 1, 'num', IF(s.some_has_set, 0L, element_at(seen, -1).num) + s.some_k) END)))"""
+
+
+def daily_line_changes(events: DataFrame) -> DataFrame:
+    """How each day changes a cart line: (user_id, item_id, day, lines, num), the last two as differences.
+
+    ``lines`` is 1 where the day leaves a line that was not there before, -1 where it takes one away.
+    Events must be distinct. Only days with events give rows.
+    """
+    keys = ["user_id", "item_id"]
+    lines = _effects(events, keys, ["second", "hour", "day"]).groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_slice", *_FIELDS))).alias("_segs"))
+    seen = lines.select(*keys, F.expr(_HISTORY_SQL).alias("_seen"))
+    steps = F.zip_with(
+        F.slice("_seen", F.lit(1), F.size("_seen") - 1), F.slice("_seen", F.lit(2), F.size("_seen") - 1),
+        lambda a, b: F.struct(b["slice"].alias("_start"), (b["lines"] - a["lines"]).alias("lines"), (b["num"] - a["num"]).alias("num")),
+    )
+    changes = seen.select(*keys, F.inline(steps)).where((F.col("lines") != 0) | (F.col("num") != 0))
+    return changes.select(*keys, F.date_from_unix_date((F.col("_start") / 86_400).cast("int")).alias("day"), "lines", "num")
+
+
 def cart_lines(events: DataFrame, items: DataFrame) -> DataFrame:
     """Current cart lines with item details; redelivered copies of an event id count once.
 

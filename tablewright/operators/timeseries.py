@@ -143,6 +143,34 @@ def walk_stats(df: DataFrame, by: list[str], order: list[str], move: str, k: int
     )
 
 
+def crossover_backtest(df: DataFrame, by: list[str], order: list[str], value: str, short: int = 5, long: int = 20) -> DataFrame:
+    """Per series: what holding it only after bars with a short mean above the long mean would have earned.
+
+    The short mean must exceed the long one by more than a billionth, so that rounding never trades.
+    ``worst_fall`` is the greatest loss from an earlier peak of the strategy, as a share of that peak.
+    """
+    w = _w(by, order)
+    v = F.col(value)
+    long_mean = F.avg(v).over(w.rowsBetween(1 - long, 0))
+    above = F.avg(v).over(w.rowsBetween(1 - short, 0)) - long_mean > long_mean * 1e-9
+    signalled = df.withColumn("_n", F.row_number().over(w)).withColumn("_signal", ((F.col("_n") >= long) & above).cast("int"))
+    held = F.lag("_signal", 1, 0).over(w)
+    until = w.rowsBetween(Window.unboundedPreceding, 0)
+    worth = (
+        signalled.withColumn("_trade", F.col("_signal") != held)
+        .withColumn("_step", F.when(held == 1, v / F.lag(v).over(w)).otherwise(1.0))
+        .withColumn("_worth", F.product("_step").over(until))
+        .withColumn("_peak", F.max("_worth").over(until))
+    )
+    return worth.groupBy(*by).agg(
+        F.count("*").alias("bars"),
+        F.count_if("_trade").alias("trades"),
+        (F.max_by("_worth", "_n") - 1).alias("strategy_return"),
+        (F.max_by(v, "_n") / F.min_by(v, "_n") - 1).alias("hold_return"),
+        F.max((F.col("_peak") - F.col("_worth")) / F.col("_peak")).alias("worst_fall"),
+    )
+
+
 def linear_trend(df: DataFrame, by: list[str], t: str, y: str, prefix: str) -> DataFrame:
     """Per-series least-squares line y = slope * t + intercept, as window columns."""
     wg = Window.partitionBy(*by)

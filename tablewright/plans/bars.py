@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import parse_date
 from ..operators import timeseries as ts
 from ..operators.reshape import combine_first, pivot_unique, stack_columns
+from ..operators.simulation import simulated_returns
 from ..session import work_path
 from ..sources.delimited import read_regex_delimited
 from ..sources.tables import read_table
@@ -309,6 +310,27 @@ def close_range_by_year(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def crossover_backtest_job(spark: SparkSession, root: str, short: int = 5, long: int = 20) -> DataFrame:
+    """Return, worst fall and trades of a moving-average rule on every symbol, beside buying and holding.
+
+    Bars whose close isn't a positive number are left out.
+    """
+    priced = bars(spark, root).where((F.col("close") > 0) & ~F.isnan("close"))
+    return ts.crossover_backtest(priced, BY, [*ORDER, "close"], "close", short, long)
+
+
+def price_risk_simulation_job(spark: SparkSession, root: str, paths: int = 10_000, steps: int = 21, seed: int = 7) -> DataFrame:
+    """The median return of a month per symbol, and the loss that one month in twenty exceeds.
+
+    Months are ``steps`` random daily returns, drawn with the mean and deviation of the symbol's past ones.
+    """
+    stats = _log_returns(spark, root).groupBy("symbol").agg(
+        F.count("*").alias("n"), F.avg("log_return").alias("mean"), F.stddev_pop("log_return").alias("deviation")
+    ).where(F.col("n") >= 2)
+    found = simulated_returns(stats, "symbol", "mean", "deviation", [0.5, 0.05], paths, steps, seed)
+    return found.select("symbol", "n", F.get("returns", 0).alias("median_return"), (-F.get("returns", 1)).alias("value_at_risk"))
+
+
 def missing_trading_days(spark: SparkSession, root: str) -> DataFrame:
     """Weekdays inside each symbol's active span without a bar; ``shared`` marks market-wide gaps.
 
@@ -524,3 +546,13 @@ w AS (SELECT symbol, sum(step) OVER (PARTITION BY symbol ORDER BY day ROWS UNBOU
       row_number() OVER (PARTITION BY symbol ORDER BY day) - 1 AS n FROM s),
 g AS (SELECT symbol, min(walk) AS lo, max(walk) AS hi, min(n) FILTER (WHERE abs(walk) >= 30) AS t FROM w GROUP BY symbol)
 SELECT count(*) AS walks, min(lo)::BIGINT AS lowest, max(hi)::BIGINT AS highest, count(t) AS crossed, avg(t) AS mean_crossing FROM g"""
+
+CROSSOVER_BACKTEST_SQL = _BARS_CTE + """,
+p AS (SELECT symbol, day, close, row_number() OVER w AS n, avg(close) OVER (w ROWS 4 PRECEDING) AS s, avg(close) OVER (w ROWS 19 PRECEDING) AS l
+  FROM b WHERE close > 0 AND NOT isnan(close) WINDOW w AS (PARTITION BY symbol ORDER BY day)),
+g AS (SELECT *, CASE WHEN n >= 20 AND s - l > l * 1e-9 THEN 1 ELSE 0 END AS signal FROM p),
+h AS (SELECT *, lag(signal, 1, 0) OVER w AS held, lag(close) OVER w AS prev FROM g WINDOW w AS (PARTITION BY symbol ORDER BY day)),
+v AS (SELECT *, product(CASE WHEN held = 1 THEN close / prev ELSE 1 END) OVER (PARTITION BY symbol ORDER BY day ROWS UNBOUNDED PRECEDING) AS worth FROM h),
+k AS (SELECT *, max(worth) OVER (PARTITION BY symbol ORDER BY day ROWS UNBOUNDED PRECEDING) AS peak FROM v)
+SELECT symbol, count(*) AS bars, count(*) FILTER (signal <> held) AS trades, arg_max(worth, n) - 1 AS strategy_return,
+  arg_max(close, n) / arg_min(close, n) - 1 AS hold_return, max((peak - worth) / peak) AS worst_fall FROM k GROUP BY symbol"""

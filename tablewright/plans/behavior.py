@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import parse_timestamp
+from ..functions.dates import parse_timestamp, wall_clock_seconds
 from ..operators import logs
+from ..operators.asof import latest_before
 from ..operators.histograms import HISTOGRAM, log_histogram, merged_percentiles
 from ..operators.joins import join_with_suffixes
 from ..operators.positions import global_positions
@@ -129,7 +130,6 @@ def ad_funnel_job(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return parts.read_partitioned(spark, table, schema).select("ds", *columns)
 
 
-# Reference SQL (DuckDB dialect) for the behaviour jobs.
 def duration_percentile_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Median and slowest percentiles of durations per day and behaviour type, within 1% of the exact values.
 
@@ -142,6 +142,28 @@ def duration_percentile_job(spark: SparkSession, root: str, out_dir: str | None
     return days.select("ds", "type", "n", F.col("least").cast("int").alias("shortest"), F.col("greatest").cast("int").alias("longest"), "p50", "p95", "p99")
 
 
+def install_attribution_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every app install with the last ad clicked on its device before it, and the installs credited to each idea.
+
+    Both are written as tables, ``installs`` and ``ideas``; the installs are returned. An install without
+    an earlier click keeps its row, without a click.
+    """
+    log = read_table(spark, root, "behavior_log").where(F.col("device_id").isNotNull()).withColumn("time", parse_timestamp(F.col("log_time"))).where(F.col("time").isNotNull())
+    installs = log.where(F.col("type") == "install").select(F.col("id").alias("install_id"), "device_id", "time").distinct()
+    clicks = log.where(F.col("type") == "click").select("device_id", "time", "id", "idea_id")
+    click = F.col("click")
+    credited = latest_before(installs, clicks, ["device_id"], "time", ["id", "idea_id"], "click").select(
+        "install_id", "device_id", F.col("time").alias("install_time"), click["id"].alias("click_id"), click["time"].alias("click_time"),
+        click["idea_id"].alias("idea_id"), (wall_clock_seconds(F.col("time")) - wall_clock_seconds(click["time"])).alias("seconds"),
+    )
+    out = out_dir or work_path(spark, "install_attribution")
+    credited.write.parquet(f"{out}/installs")
+    found = spark.read.schema(credited.schema).parquet(f"{out}/installs")
+    found.where(F.col("click_time").isNotNull()).groupBy("idea_id").agg(F.count("*").alias("installs")).write.parquet(f"{out}/ideas")
+    return found
+
+
+# Reference SQL (DuckDB dialect) for the behaviour jobs.
 _KNOWN_TYPES = "type IN ('win', 'inview', 'click', 'land', 'dl_start', 'dl_finish', 'install')"
 
 DEVICE_COUNTS_SQL = """SELECT row_number() OVER (ORDER BY count DESC, device_id) AS position, device_id, count
@@ -161,6 +183,13 @@ n AS (SELECT ds, idea_id, {', '.join(f"count(DISTINCT CASE WHEN type = '{t}' THE
 SELECT ds, idea_id, target, {', '.join(BEHAVIOR_TYPES)}, click / nullif(inview, 0) AS click_rate, install / nullif(click, 0) AS install_rate
 FROM n LEFT JOIN lk ON lk.key = n.idea_id"""
 
+INSTALL_ATTRIBUTION_SQL = """WITH b AS (SELECT *, try_strptime(log_time, '%Y-%m-%d %H:%M:%S') AS t FROM behavior_log WHERE device_id IS NOT NULL),
+i AS (SELECT DISTINCT id AS install_id, device_id, t AS install_time FROM b WHERE type = 'install' AND t IS NOT NULL),
+c AS (SELECT DISTINCT device_id, t, id, idea_id FROM b WHERE type = 'click' AND t IS NOT NULL)
+SELECT install_id, i.device_id, install_time, id AS click_id, t AS click_time, idea_id, date_diff('second', t, install_time) AS seconds
+FROM i LEFT JOIN c ON c.device_id = i.device_id AND t <= install_time
+QUALIFY row_number() OVER (PARTITION BY install_id, i.device_id, install_time ORDER BY t DESC NULLS LAST, id DESC NULLS LAST, idea_id DESC NULLS LAST) = 1"""
+
 # The wide-record job over every slot.
 BEHAVIOR_WIDE_SQL = """WITH t AS (SELECT DISTINCT b.*, r.funnel_rank, try_strptime(b.log_time, '%Y-%m-%d %H:%M:%S') AS ts
   FROM behavior_log b JOIN type_routes r USING (type)),

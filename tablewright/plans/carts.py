@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.strings import split_trim_tokens
@@ -10,8 +10,9 @@ from ..operators import carts as ops
 from ..operators.aggregate import grouped_quantiles, with_group_columns
 from ..operators.matrix import matrix_multiply
 from ..operators.similar_sets import most_similar_sets
+from ..operators.versions import version_changes
 from ..session import work_path
-from ..sources.tables import read_table
+from ..sources.tables import read_table, snapshot, table_path
 
 
 def events(spark: SparkSession, root: str) -> DataFrame:
@@ -154,6 +155,33 @@ def price_update_job(spark: SparkSession, catalogue: DataFrame, changes: DataFra
     return spark.read.schema(updated.schema).parquet(path)
 
 
+def catalog_diff_job(spark: SparkSession, old: DataFrame, new: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Save two versions of the catalogue as tables and list added, removed and changed items by id."""
+    out = out_dir or work_path(spark, "catalogue_versions")
+    return version_changes(snapshot(old, table_path(out, "catalogue_old")), snapshot(new, table_path(out, "catalogue_new")), "id")
+
+
+def open_carts_by_day_job(spark: SparkSession, root: str) -> DataFrame:
+    """Open carts, their lines and their worth at the end of every day, from the first event's day to the last's.
+
+    Each day's changes are summed by line, user and day in turn, and running totals give the figures. A line
+    that stays open for months is thus one change, not a row for each day.
+    """
+    ev = distinct_events(spark, root)
+    prices = items(spark, root).select(F.col("id").alias("item_id"), "price")
+    changes = ops.daily_line_changes(ev).join(prices, "item_id")
+    by_user = changes.groupBy("user_id", "day").agg(F.sum("lines").alias("lines"), F.sum(F.col("price") * F.col("num")).alias("cents"))
+    history = Window.partitionBy("user_id").orderBy("day")
+    left = F.sum("lines").over(history.rowsBetween(Window.unboundedPreceding, 0))
+    carts = by_user.withColumn("_left", left).withColumn("carts", (F.col("_left") > 0).cast("int") - (F.col("_left") > F.col("lines")).cast("int"))
+    by_day = carts.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("carts", "lines", "cents")])
+    span = events(spark, root).agg(F.to_date(F.min("event_ts")).alias("first"), F.to_date(F.max("event_ts")).alias("last"))
+    days = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    until = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row for each calendar day
+    total = {c: F.coalesce(F.sum(c).over(until), F.lit(0)).cast("bigint") for c in ("carts", "lines", "cents")}
+    return days.join(by_day, "day", "left").select("day", total["carts"].alias("carts"), total["lines"].alias("lines"), total["cents"].alias("total_cents"))
+
+
 def unknown_cart_items(spark: SparkSession, root: str) -> DataFrame:
     ev = distinct_events(spark, root)
     missing = ev.join(items(spark, root).select(F.col("id").alias("item_id")), "item_id", "left_anti")
@@ -227,6 +255,19 @@ USER_WORD_INTEREST_SQL = """WITH a AS (SELECT user_id, item_id, count(DISTINCT e
 w AS (SELECT id, unnest(string_split(title, ' ')) AS word FROM catalog_items), b AS (SELECT id, word, count(*) AS v FROM w WHERE word <> '' GROUP BY ALL)
 SELECT user_id, word, sum(a.v * b.v)::BIGINT AS value FROM a JOIN b ON a.item_id = b.id GROUP BY ALL"""
 
+OPEN_CARTS_BY_DAY_SQL = """WITH d AS (SELECT unnest(generate_series(min(event_ts)::DATE, max(event_ts)::DATE, INTERVAL 1 DAY))::DATE AS day FROM cart_events),
+e AS (SELECT DISTINCT day, event_id, user_id, item_id, action, num, event_ts FROM d JOIN cart_events ON event_ts < day + INTERVAL 1 DAY
+  WHERE action IN ('add', 'set', 'delete')),
+k AS (SELECT *, max(CASE WHEN action = 'delete' THEN (event_ts, event_id) END) OVER w AS last_del FROM e WINDOW w AS (PARTITION BY day, user_id, item_id)),
+a AS (SELECT *, min(CASE WHEN action = 'add' THEN (event_ts, event_id) END) OVER w AS first_add FROM k
+  WHERE last_del IS NULL OR (event_ts, event_id) > last_del WINDOW w AS (PARTITION BY day, user_id, item_id)),
+s AS (SELECT *, max(CASE WHEN action = 'set' AND num IS NOT NULL THEN (event_ts, event_id, num) END) OVER w AS last_set FROM a
+  WHERE (event_ts, event_id) >= first_add WINDOW w AS (PARTITION BY day, user_id, item_id)),
+f AS (SELECT day, user_id, item_id, coalesce(any_value(last_set)[3], 0)
+    + count(*) FILTER (action = 'add' AND (last_set IS NULL OR (event_ts, event_id) > (last_set[1], last_set[2]))) AS num FROM s GROUP BY ALL),
+t AS (SELECT day, count(DISTINCT user_id) AS carts, count(*) AS lines, sum(price * num) AS cents FROM f JOIN catalog_items ON id = item_id GROUP BY day)
+SELECT day, coalesce(carts, 0) AS carts, coalesce(lines, 0) AS lines, coalesce(cents, 0)::BIGINT AS total_cents FROM d LEFT JOIN t USING (day)"""
+
 CARTED_TOGETHER_SQL = """WITH c AS (SELECT DISTINCT item_id, user_id FROM cart_events WHERE action = 'add' AND item_id IN (SELECT id FROM catalog_items)),
 n AS (SELECT item_id, count(*) AS n FROM c GROUP BY item_id),
 p AS (SELECT a.item_id, b.item_id AS other_id, count(*) AS users FROM c a JOIN c b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL),

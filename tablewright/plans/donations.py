@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.aggregate import count_by_with_total, describe, global_stats, grouped_quantiles
 from ..operators.ordering import top_n, top_n_per_group
+from ..operators.versions import column_drift
 from ..session import work_path
 from ..sources.tables import read_table
 
@@ -243,6 +244,16 @@ def column_profile(spark: SparkSession, root: str, table: str = "donations") ->
 EXPORT_COLUMNS = ["donation_id", "cand_nm", "contbr_occupation", "contb_receipt_amt"]
 
 
+def feed_drift_job(spark: SparkSession, root: str, old_year: str = "11", new_year: str = "12") -> DataFrame:
+    """Compare the feed of one year with the year before, column by column: nulls, means and values never seen before.
+
+    Years are the last two digits of the receipt date; other rows are left out.
+    """
+    date = F.col("contb_receipt_dt")
+    rows = donations(spark, root).where(date.endswith(old_year) | date.endswith(new_year)).withColumn("_new", date.endswith(new_year))
+    return column_drift(rows.drop("donation_id", "contb_receipt_dt"), "_new")
+
+
 def export_csv(spark: SparkSession, root: str, sep: str = "|", null_text: str = "NULL", header: bool = True,
                columns: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
     """Write chosen donation columns as CSV with the given options and read them back with their types."""
@@ -380,6 +391,13 @@ SELECT donation_id, cand_nm, contb_receipt_amt, mean_contb_receipt_amt,
   CASE WHEN mean_contb_receipt_amt <> 0 THEN contb_receipt_amt / mean_contb_receipt_amt END AS ratio
 FROM donations LEFT JOIN m USING (cand_nm)"""
 
+_DRIFT_TEXTS = ["cand_nm", "contbr_nm", "contbr_city", "contbr_st", "contbr_zip", "contbr_employer", "contbr_occupation", "receipt_desc"]
+FEED_DRIFT_SQL = """WITH o AS (SELECT * FROM donations WHERE contb_receipt_dt LIKE '%11'), n AS (SELECT * FROM donations WHERE contb_receipt_dt LIKE '%12')
+SELECT 'contb_receipt_amt' AS column_name, (SELECT avg((contb_receipt_amt IS NULL)::INT) FROM o) AS old_nulls, (SELECT avg((contb_receipt_amt IS NULL)::INT) FROM n) AS new_nulls,
+  (SELECT avg(contb_receipt_amt) FROM o) AS old_mean, (SELECT avg(contb_receipt_amt) FROM n) AS new_mean, NULL AS unseen
+""" + "\n".join(f"""UNION ALL SELECT '{c}', (SELECT avg(({c} IS NULL)::INT) FROM o), (SELECT avg(({c} IS NULL)::INT) FROM n), NULL, NULL,
+  (SELECT avg(({c} NOT IN (SELECT {c} FROM o WHERE {c} IS NOT NULL))::INT) FROM n WHERE {c} IS NOT NULL)""" for c in _DRIFT_TEXTS)
+
 EXPORT_CSV_SQL = "SELECT donation_id, cand_nm, contbr_occupation, contb_receipt_amt FROM donations"
 
 

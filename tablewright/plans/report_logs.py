@@ -11,9 +11,10 @@ import re
 from collections.abc import Iterator
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import parse_timestamp
 from ..operators import logs
 from ..session import work_path
 from ..sources import partitions as parts
@@ -198,6 +199,34 @@ def log_fault_job(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return spark.read.parquet(out)
 
 
+def slot_alert_job(spark: SparkSession, root: str, before: int = 12, limit: int = 3) -> DataFrame:
+    """Slots in which a type has far fewer or far more routed lines than in the ``before`` slots ahead of it.
+
+    A slot stands out when it differs from their mean by more than ``limit`` population deviations. Every
+    type is judged in every five-minute slot of the log's span, so files that never came show up as low.
+    Lines are counted first; what follows handles one short row for each slot and type.
+    """
+    slot = parse_timestamp(F.concat(F.concat_ws(" ", "ds", F.concat_ws(":", "hh", "mi")), F.lit(":00")))
+    lines = report_lines(spark, root)
+    counts = logs.parsable(lines).groupBy(slot.alias("slot_start"), logs.field(3).alias("type")).agg(F.count("*").alias("lines"))
+    first, last = lines.agg(F.min(slot), F.max(slot)).first()
+    slots = F.sequence(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"), F.expr("interval 5 minutes"))
+    every = type_routes(spark, root).select("type").distinct().select("type", F.explode(slots).alias("slot_start"))
+    series = every.join(counts, ["type", "slot_start"], "left").withColumn("lines", F.coalesce("lines", F.lit(0)))
+    ahead = Window.partitionBy("type").orderBy("slot_start").rowsBetween(-before, -1)
+    # With whole numbers, a difference of exactly the limit is told from one above it:
+    # (before * lines - total)^2 > limit^2 * (before * squares - total^2).
+    whole = F.col("lines").cast("decimal(18,0)")
+    total, squares = F.sum(whole).over(ahead).cast("decimal(18,0)"), F.sum(whole * whole).over(ahead).cast("decimal(34,0)")
+    off = (whole * before - total).cast("decimal(18,0)")
+    judged = series.select(
+        "slot_start", "type", "lines", F.avg("lines").over(ahead).alias("expected"), F.stddev_pop("lines").over(ahead).alias("deviation"),
+        F.when(off < 0, "low").otherwise("high").alias("kind"),
+        ((F.count("*").over(ahead) == before) & (off * off > (squares * before - total * total) * limit**2)).alias("_alert"),
+    )
+    return judged.where("_alert").drop("_alert")
+
+
 def compact_routed_output(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Routed rows of every slot written with per-type writer buckets; the tables read back."""
     out = out_dir or work_path(spark, "routed_compact")
@@ -230,6 +259,16 @@ LOG_INGEST_SQL = _PARSED_CTE + """
 SELECT r.table_name, ok.f[1] AS log_time, ok.f[2] AS ip, ok.f[3] AS type, ds, hh, mi
 FROM ok JOIN type_routes r ON r.type = ok.f[3]"""
 
+SLOT_ALERT_SQL = _PARSED_CTE + """,
+c AS (SELECT strptime(ds || ' ' || hh || ':' || mi, '%Y-%m-%d %H:%M') AS slot_start, f[3] AS type, count(*) AS n FROM ok GROUP BY ALL),
+r AS (SELECT min(strptime(ds || ' ' || hh || ':' || mi, '%Y-%m-%d %H:%M')) AS a, max(strptime(ds || ' ' || hh || ':' || mi, '%Y-%m-%d %H:%M')) AS b FROM report_lines),
+g AS (SELECT type, unnest(generate_series(a, b, INTERVAL 5 MINUTE)) AS slot_start FROM type_routes, r),
+w AS (SELECT slot_start, type, coalesce(n, 0) AS lines, avg(coalesce(n, 0)) OVER p AS expected, stddev_pop(coalesce(n, 0)) OVER p AS deviation, count(*) OVER p AS k,
+  sum(coalesce(n, 0)) OVER p AS s, sum(coalesce(n, 0) * coalesce(n, 0)) OVER p AS q
+  FROM g LEFT JOIN c USING (type, slot_start) WINDOW p AS (PARTITION BY type ORDER BY slot_start ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING))
+SELECT slot_start, type, lines, expected, deviation, CASE WHEN lines < expected THEN 'low' ELSE 'high' END AS kind
+FROM w WHERE k = 12 AND (12 * lines - s) * (12 * lines - s) > 9 * (12 * q - s * s)"""
+
 LOG_FAULT_SQL = """WITH s AS (SELECT *, string_split(line, chr(9)) AS f FROM report_lines),
 p AS (SELECT *, NOT regexp_matches(line, '[^\\s\\x1c-\\x1f]') AS blank, len(f) = 20 AS whole, regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
         AND try_strptime(f[1], '%Y-%m-%d %H:%M:%S') IS NOT NULL AS timed FROM s),

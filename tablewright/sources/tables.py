@@ -29,9 +29,9 @@ def scan_tagged(inputs: list[tuple[DataFrame, object, str]], tag_col: str = "sou
 
 
 def snapshot(df: DataFrame, path: str) -> DataFrame:
-    """Save a typed table and load it back (Parquet keeps names, types and nesting)."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Save a typed table under a new path and load it back (Parquet keeps names, types and nesting)."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def date_range(spark: SparkSession, start: str, end: str, step: str = "1 day", name: str = "day") -> DataFrame:

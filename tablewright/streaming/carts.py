@@ -24,8 +24,6 @@ EVENT_SCHEMA = "event_id bigint, user_id bigint, item_id bigint, action string,
 LINE_SCHEMA = "user_id bigint, item_id bigint, present boolean, num int, created timestamp_ntz, updated timestamp_ntz"
 CART_COLUMNS = ["user_id", "item_id", "item_title", "item_price", "item_image", "num", "created", "updated"]
 HOUR = 3_600_000_000
-STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKS = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def effect_of(events: Iterable[tuple]) -> list:
@@ -118,15 +116,11 @@ def stream_cart_state(spark: SparkSession, root: str, out_dir: str | None = None
     out = out_dir or work_path(spark, "stream_cart")
     events = io.stream_table(spark, root, "cart_events", EVENT_SCHEMA, max_files)
     sink = f"{out}/changes"
-    before = spark.conf.get(STORE)
-    spark.conf.set(STORE, ROCKS)
-    try:
+    with io.rocksdb_state(spark):
         query = (
             cart_line_updates(events).writeStream.outputMode("update").option("checkpointLocation", f"{out}/checkpoint")
             .foreachBatch(lambda df, batch_id: io.write_change_log(df, batch_id, sink, ["user_id", "item_id"]))
             .trigger(availableNow=True).start()
         )
         io.run_to_end(query)
-    finally:
-        spark.conf.set(STORE, before)
     return current_cart(spark, sink, read_table(spark, root, "catalog_items"))

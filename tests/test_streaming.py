@@ -7,6 +7,8 @@ from tablewright.streaming import behavior as sbehavior
 from tablewright.streaming import carts as scarts
 from tablewright.streaming import io
 from tablewright.streaming import logs as slogs
+from tablewright.streaming import visits
+from tests.oracle import compare
 
 
 def _split_table(root, name, dest, parts, order=None):
@@ -156,3 +158,27 @@ def test_writes_do_not_grow_with_the_age_of_a_line():
         line.take([(hour * scarts.HOUR + 5, hour, "add", None), (hour // 2 * scarts.HOUR + 9, 1000 + hour, "add", None)])
         sizes.append(Stored.written)
     assert max(sizes[-50:]) <= 1.3 * max(sizes[20:70])
+
+
+def test_visits_grow_and_join_across_restarts(spark, root, tmp_path):
+    """Files are dealt by device, so that most visits get rows from several batches, in any order."""
+    src = _split_table(root, "behavior_log", str(tmp_path / "src"), 4, ["ip"])
+    out = str(tmp_path / "out")
+    for _ in range(4):
+        got = visits.stream_device_visits(spark, src, out_dir=out, max_files=1)
+    compare(got, root, visits.DEVICE_VISITS_SQL)
+
+
+def test_stretches_join_in_any_order():
+    import pandas as pd
+
+    rng = random.Random(5)
+    single = [(rng.randrange(60_000), rng.randrange(2)) for _ in range(80)]
+    pieces = [(t, t, 1, click) for t, click in single]
+    want = visits.joined_visits(pieces)
+    assert 1 < len(want) < 60 and sum(v[2] for v in want) == 80
+    assert all(b[0] - a[1] > visits.PAUSE for a, b in zip(want, want[1:]))
+    assert visits.joined_visits(visits.joined_visits(pieces[::2]) + visits.joined_visits(pieces[1::2])) == want
+    table = pd.DataFrame([(d, *p) for d in "ba" for p in pieces], columns=["device_id", "first", "last", "behaviours", "clicks"])
+    assert [tuple(r) for r in visits.joined_stretches(table).to_numpy().tolist()] == [(d, *v) for d in "ab" for v in want]
+    assert visits.joined_visits([(0, 0, 1, 0), (1800, 1800, 1, 1), (3601, 3601, 1, 0)]) == [(0, 1800, 2, 1), (3601, 3601, 1, 0)]
