@@ -86,7 +86,8 @@ def tall_r(df: DataFrame, cols: list[str], d: int, fan_in: int = 64) -> np.ndarr
         for pdf in batches:
             if len(pdf):
                 stack = _r_of(np.vstack([stack, _matrix(pdf, cols)]), d)
-        yield pd.DataFrame({"row": [list(map(float, r)) for r in stack]})
+        if len(stack):  # pandas takes a column without rows for numbers, not for lists
+            yield pd.DataFrame({"row": [list(map(float, r)) for r in stack]})
 
     partial = df.mapInPandas(local, "row array<double>")
     stacks = df.rdd.getNumPartitions()

@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.operators import matrix, vectors
 from tablewright.plans import vectors as jobs
@@ -106,6 +107,18 @@ def test_tall_r_in_levels(spark, fan_in):
     assert np.allclose(r.T @ r, x.T @ x) and np.allclose(r, np.triu(r))
 
 
+def _with_empty_partitions(spark):
+    x = np.random.default_rng(3).normal(size=(40, 4))
+    df = spark.createDataFrame([(i, r.tolist(), float(r.sum() + 1)) for i, r in enumerate(x)], "id int, v array<double>, y double")
+    return x, df.repartitionById(7, (F.col("id") % 2 * 5).cast("int"))
+
+
+def test_least_squares_with_empty_partitions(spark):
+    _, df = _with_empty_partitions(spark)
+    coef, rows = matrix.least_squares(df, "v", "y")
+    assert rows == 40 and np.allclose(coef, 1)
+
+
 def test_classification_metrics_small(spark):
     # made-up scores for the test
     df = spark.createDataFrame([([2.0, 1.0, 0.0], 0), ([0.0, 0.0, 3.0], 1)], "s array<double>, y int")
