@@ -119,6 +119,14 @@ def test_least_squares_with_empty_partitions(spark):
     assert rows == 40 and np.allclose(coef, 1)
 
 
+@pytest.mark.parametrize("fan_in", [2, 64])
+def test_tall_r_with_empty_partitions(spark, fan_in):
+    x, df = _with_empty_partitions(spark)
+    r = matrix.tall_r(df.select("v"), ["v"], 4, fan_in)
+    assert np.allclose(r.T @ r, x.T @ x)
+    assert np.array_equal(matrix.tall_r(df.where("id < 0").select("v"), ["v"], 4, fan_in), np.zeros((4, 4)))
+
+
 def test_classification_metrics_small(spark):
     # made-up scores for the test
     df = spark.createDataFrame([([2.0, 1.0, 0.0], 0), ([0.0, 0.0, 3.0], 1)], "s array<double>, y int")
