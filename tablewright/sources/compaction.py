@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+from operator import and_, or_
+
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..session import unsorted_writes
 from .partitions import read_partitioned
 
+MOST_WRITERS = 200  # up to so many, a shuffle writes rows straight to disk and holds none in memory
+
 
 def packed(sizes: list[int], target: int) -> list[int]:
     """A bin for each size, largest first into the first bin with room. A size above ``target`` has its own."""
@@ -38,6 +45,34 @@ def _bins(files: DataFrame, by: list[str], target: int) -> DataFrame:
     return files.groupBy(*by).applyInPandas(pack, f"{fields}, _bin int")
 
 
+def _rounds(gains: list[Row]) -> Iterator[list[Row]]:
+    """Partitions to merge in one go: with up to ``MOST_WRITERS`` merged files, or a single partition."""
+    chosen: list[Row] = []
+    for r in gains:
+        if chosen and sum(c.bins for c in chosen) + r.bins > MOST_WRITERS:
+            yield chosen
+            chosen = []
+        chosen.append(r)
+    if chosen:
+        yield chosen
+
+
+def _merge(table: DataFrame, path: str, by: list[str], target: int, gains: list[Row]) -> None:
+    """Put merged files in place of those of the partitions ``gains``. Each task writes one file as its rows come in."""
+    writers, first = [], 0
+    for r in gains:
+        here = reduce(and_, (F.col(c).eqNullSafe(F.lit(r[c])) for c in by))
+        writers.append((here, F.when(here, F.col("_bin") + first)))
+        first += r.bins
+    part = table.where(reduce(or_, (here for here, _ in writers)))
+    plan = _bins(_files(part, by), by, target).select("_path", F.coalesce(*(writer for _, writer in writers)).alias("_writer"))
+    # The paths of the files to merge are few beside the listing of the table, which Spark's driver holds anyway.
+    rows = part.withColumn("_path", F.col("_metadata.file_path")).join(F.broadcast(plan), "_path").drop("_path")
+    rows = rows.repartitionById(first, F.col("_writer")).drop("_writer")
+    with unsorted_writes(table.sparkSession):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+
+
 def merge_small_files(spark: SparkSession, path: str, schema: str | StructType, by: list[str], target: int = 128 << 20) -> DataFrame:
     """Merge the Parquet files within each partition of the table at ``path`` into files of up to ``target`` bytes.
 
@@ -58,16 +93,8 @@ def merge_small_files(spark: SparkSession, path: str, schema: str | StructType,
         if not gains:
             break
         rewritten |= {tuple(r[: len(by)]) for r in gains}
-        first, offsets = 0, []
-        for r in gains:
-            offsets.append((*r[: len(by)], first))
-            first += r.bins
-        kinds = ", ".join(f"`{c}` {table.schema[c].dataType.simpleString()}" for c in by)
-        starts = spark.createDataFrame(offsets, f"{kinds}, _first int")
-        writers = plan.join(starts, by).select("_path", (F.col("_first") + F.col("_bin")).alias("_writer"))
-        rows = table.withColumn("_path", F.col("_metadata.file_path")).join(writers, "_path").drop("_path")
-        rows = rows.repartitionById(first, F.col("_writer")).drop("_writer")
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+        for chosen in _rounds(gains):
+            _merge(table, path, by, target, chosen)
     after = state("files_after")
     report = [(*key, n, *after[key], key in rewritten) for key, (n, _) in before.items()]
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in read_partitioned(spark, path, schema).select(*by).schema)

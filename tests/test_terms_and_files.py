@@ -7,6 +7,7 @@ import pytest
 
 from tablewright.operators.terms import find_terms
 from tablewright.plans import report_logs
+from tablewright.sources import compaction
 from tablewright.sources.compaction import merge_small_files, packed
 from tests.oracle import compare
 
@@ -58,5 +59,15 @@ def test_small_files_become_few(spark, tmp_path, target):
     assert listing(path) == after
 
 
+def test_merge_in_rounds_with_a_null_partition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "MOST_WRITERS", 2)
+    schema, path = "k long, day string, hour int", str(tmp_path / "table")
+    rows = [(i, day, hour) for i in range(30) for day, hour in [("a", 1), ("a", None), (None, 1), ("b", 2), ("c", 3)]]
+    spark.createDataFrame(rows, schema).repartition(3).write.partitionBy("day", "hour").parquet(path)
+    report = merge_small_files(spark, path, schema, ["day", "hour"]).collect()
+    assert len(report) == 5 and all((r.files_before, r.files_after, r.rows, r.rewritten) == (3, 1, 30, True) for r in report)
+    assert sorted(map(tuple, spark.read.schema(schema).parquet(path).collect()), key=str) == sorted(rows, key=str)
+
+
 def test_log_faults(spark, root):
     compare(report_logs.log_fault_job(spark, root), root, report_logs.LOG_FAULT_SQL)
